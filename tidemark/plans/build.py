@@ -62,3 +62,43 @@ def profile_dim_customers(stored: DataFrame, run_id: str | None = None,
                           run_at: dt.datetime | None = None) -> DataFrame | None:
     return profile_table(stored, "dim_customers", DIM_CUSTOMERS_ROW_THRESHOLD, DIM_CUSTOMERS_QUALITY,
                          run_id, run_at)
+
+
+def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage, build and store every mart, then run the declared tests.
+
+    Parents are built before children: the staging and pivoted models are
+    published as views, dim_customers, fct_orders and customer_daily_orders
+    are written as new committed versions, and the declared tests run on
+    the stored tables.  dim_customers is profiled after it is written.  A
+    failing test does not undo the stored tables.  Returns the build report
+    ``(model, kind, row_count)`` and the test report.
+    """
+    from tidemark.plans import contracts, marts, staging
+    from tidemark.sources.raw import CUSTOMERS, ORDERS, PAYMENT, read_source
+    from tidemark.sources.sinks import materialize_table, publish_view
+
+    customers = publish_view(staging.stg_customers(read_source(spark, source_dir, CUSTOMERS)), "stg_customers")
+    orders = publish_view(staging.stg_orders(read_source(spark, source_dir, ORDERS)), "stg_orders")
+    payments = publish_view(staging.stg_payments(read_source(spark, source_dir, PAYMENT)), "stg_payments")
+    pivoted = publish_view(marts.orders_pivoted(payments), "orders_pivoted")
+    dim = materialize_table(marts.dim_customers(customers, orders, payments), "dim_customers", root)
+    profile_dim_customers(dim)
+    fct = materialize_table(marts.fct_orders_unsorted(orders, payments), "fct_orders", root)
+    daily = materialize_table(marts.customer_daily_orders(spark, orders), "customer_daily_orders", root)
+
+    built = [("stg_customers", "view", customers), ("stg_orders", "view", orders),
+             ("stg_payments", "view", payments), ("orders_pivoted", "view", pivoted),
+             ("dim_customers", "table", dim), ("fct_orders", "table", fct),
+             ("customer_daily_orders", "table", daily)]
+    report = None
+    for name, kind, df in built:
+        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("model"), F.lit(kind).alias("kind"), "row_count")
+        report = row if report is None else report.unionByName(row)
+    tests = contracts.run_column_tests({
+        "stg_customers": customers, "stg_orders": orders, "stg_payments": payments,
+        "dim_customers": dim, "fct_orders": fct,
+    })
+    test_report = materialize_table(tests, "test_reports/mart_contracts", root)
+    return report, test_report
