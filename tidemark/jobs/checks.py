@@ -150,3 +150,23 @@ def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
     a = table(spark, source_dir, "customers")
     b = first_row_per_group(a, ["id"], ["_etl_loaded_at"], descending=True)
     return generic.equality(a, b, compare_columns=["id", "first_name", "last_name", "email"])
+
+
+def check_suite(spark: SparkSession, source_dir: str, store_failures_as: str | None = None) -> DataFrame:
+    """The orders suite: unique ids, known customers, sane dates, accepted
+    statuses (a warning) and present customers (warn above 0, error above 100)."""
+    from tidemark.checks.suite import SuiteCheck, run_suite
+
+    orders = table(spark, source_dir, "shop_orders")
+    customers = table(spark, source_dir, "customers")
+    checks = [
+        SuiteCheck("validate_unique", orders, "unique", "id"),
+        SuiteCheck("validate_referential_integrity", orders, "referential_integrity", "user_id",
+                   dict(parent=customers, parent_model="customers", parent_column="id")),
+        SuiteCheck("validate_date_range", orders, "date_range", "order_date",
+                   dict(min_date=dt.date(1900, 1, 1), max_date=dt.date(2020, 1, 1))),
+        SuiteCheck("validate_accepted_values", orders, "accepted_values", "status",
+                   dict(values=ORDER_STATUSES), severity="warn"),
+        SuiteCheck("validate_not_null", orders, "not_null", "user_id", warn_if="> 0", error_if="> 100"),
+    ]
+    return run_suite(checks, store_failures_as)
