@@ -143,15 +143,6 @@ def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     return generic.unique_combination(table(spark, source_dir, "payments"), ["id", "_batched_at"])
 
 
-def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers against their latest version per id, over id, names and e-mail."""
-    from tidemark.operators.windows import first_row_per_group
-
-    a = table(spark, source_dir, "customers")
-    b = first_row_per_group(a, ["id"], ["_etl_loaded_at"], descending=True)
-    return generic.equality(a, b, compare_columns=["id", "first_name", "last_name", "email"])
-
-
 def check_suite(spark: SparkSession, source_dir: str, store_failures_as: str | None = None) -> DataFrame:
     """The orders suite: unique ids, known customers, sane dates, accepted
     statuses (a warning) and present customers (warn above 0, error above 100)."""

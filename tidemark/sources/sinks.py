@@ -75,3 +75,16 @@ def audit_rows(df: DataFrame, table_name: str, run_id: str, run_at, target: str)
         F.lit(n_cols).cast("int").alias("column_count"),
         estimated_size_mb(rows, n_cols).alias("estimated_size_mb"),
     )
+
+
+def append_audit(location: str, tables: list[tuple[str, DataFrame]], run_id: str, run_at, target: str) -> DataFrame:
+    """Append one audit row per profiled table for this run; return the whole history.
+
+    Rows of earlier runs are never rewritten, and appending a run id again
+    keeps one row per ``(run_id, table_name)``.
+    """
+    rows = None
+    for name, df in tables:
+        row = audit_rows(df, name, run_id, run_at, target)
+        rows = row if rows is None else rows.unionByName(row)
+    return append_history(rows, location, ["run_id", "table_name"])
