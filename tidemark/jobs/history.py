@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the loads newer than the stored snapshot into it (or build it) and commit a version."""
     loads = table(spark, source_dir, "customers")
-    target = stored_table(spark, "customer_snapshot")
+    # The stored snapshot belongs to one source folder.
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    target = stored_table(spark, f"customer_snapshot/{digest}")
     if target.exists():
         current = target.read()
         latest = current.agg(F.max("valid_from").alias("m")).first()["m"]
