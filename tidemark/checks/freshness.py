@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
+
 
 def freshness(sources: list[tuple[str, DataFrame, str]], as_of: dt.datetime, datepart: str = "day",
               interval: int = 1) -> DataFrame:
@@ -16,7 +18,7 @@ def freshness(sources: list[tuple[str, DataFrame, str]], as_of: dt.datetime, dat
     before ``as_of`` minus the interval, false for an empty or all-NULL
     column.  Each source is read once, by one global aggregate.
     """
-    threshold = F.timestamp_add(datepart.upper(), F.lit(-int(interval)), F.lit(as_of).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(datepart.upper(), F.lit(-int(interval)), ntz_literal(as_of))
     parts = []
     for name, df, column in sources:
         parts.append(df.agg(F.max(column).cast("timestamp_ntz").alias("most_recent")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.windows import neighbor
+from tidemark.functions.time import ntz_literal
 
 
 def _lit(v) -> Column:
@@ -211,7 +212,7 @@ def recency(df: DataFrame, field: str, datepart: str, interval: int, as_of: dt.d
     ``ignore_time_component`` dates are compared.  Empty or all-NULL
     groups pass.
     """
-    now = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    now = ntz_literal(as_of) if as_of is not None else F.localtimestamp()
     threshold = F.timestamp_add(datepart.upper(), F.lit(-int(interval)), now)
     agg = df.groupBy(*group_by).agg(F.max(field).alias("most_recent"))
     out = agg.select(*group_by, F.col("most_recent").cast("timestamp_ntz").alias("most_recent"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs._io import table
-from tidemark.jobs.marts import staged
+from tidemark.jobs.marts import staged_orders, staged_payments
 from tidemark.plans import attribution, history
 from tidemark.plans.marts import fct_orders_unsorted
 from tidemark.sources.sinks import stored_table
@@ -40,6 +40,6 @@ def subscription_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def first_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, orders, payments = staged(spark, source_dir)
+    orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     return attribution.first_touch_attribution(table(spark, source_dir, "visits_web"),
                                                fct_orders_unsorted(orders, payments))

@@ -12,29 +12,38 @@ from tidemark.sources.sinks import materialize_table as store_table
 from tidemark.sources.sinks import publish_view
 
 
+def staged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_view(staging.stg_customers(read_source(spark, source_dir, CUSTOMERS)), "stg_customers")
+
+
+def staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_view(staging.stg_orders(read_source(spark, source_dir, ORDERS)), "stg_orders")
+
+
+def staged_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_view(staging.stg_payments(read_source(spark, source_dir, PAYMENT)), "stg_payments")
+
+
 def staged(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three staging models over the raw sources, as views."""
-    customers = publish_view(staging.stg_customers(read_source(spark, source_dir, CUSTOMERS)), "stg_customers")
-    orders = publish_view(staging.stg_orders(read_source(spark, source_dir, ORDERS)), "stg_orders")
-    payments = publish_view(staging.stg_payments(read_source(spark, source_dir, PAYMENT)), "stg_payments")
-    return customers, orders, payments
+    return (staged_customers(spark, source_dir), staged_orders(spark, source_dir),
+            staged_payments(spark, source_dir))
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staged(spark, source_dir)[0]
+    return staged_customers(spark, source_dir)
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staged(spark, source_dir)[1]
+    return staged_orders(spark, source_dir)
 
 
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staged(spark, source_dir)[2]
+    return staged_payments(spark, source_dir)
 
 
 def orders_pivoted(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, payments = staged(spark, source_dir)
-    return publish_view(marts.orders_pivoted(payments), "orders_pivoted")
+    return publish_view(marts.orders_pivoted(staged_payments(spark, source_dir)), "orders_pivoted")
 
 
 def dim_customers(spark: SparkSession, source_dir: str, profile: bool = True) -> DataFrame:
@@ -49,20 +58,19 @@ def dim_customers(spark: SparkSession, source_dir: str, profile: bool = True) ->
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, orders, payments = staged(spark, source_dir)
+    orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     stored = store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")
     return marts.sort_fct_orders(stored)
 
 
 def customer_daily_orders(spark: SparkSession, source_dir: str,
                           start: dt.date = dt.date(2018, 1, 1), end: dt.date = dt.date(2018, 4, 1)) -> DataFrame:
-    _, orders, _ = staged(spark, source_dir)
+    orders = staged_orders(spark, source_dir)
     return store_table(marts.customer_daily_orders(spark, orders, start, end), "customer_daily_orders")
 
 
 def negative_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, payments = staged(spark, source_dir)
-    return marts.negative_payment_totals(payments)
+    return marts.negative_payment_totals(staged_payments(spark, source_dir))
 
 
 def mart_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,5 +163,5 @@ def materialize_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild fct_orders in full as a new committed version and read it back."""
-    _, orders, payments = staged(spark, source_dir)
+    orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     return store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")

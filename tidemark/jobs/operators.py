@@ -15,6 +15,7 @@ from tidemark.operators.ordering import with_row_position
 from tidemark.operators.values import column_values as top_values
 from tidemark.operators.values import single_value as first_cell
 from tidemark.operators.windows import first_row_per_group, neighbor
+from tidemark.functions.time import ntz_literal
 
 
 def filter_predicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def join_cross_scalar(spark: SparkSession, source_dir: str) -> DataFrame:
     one row), so it never passes through the driver.
     """
     o = table(spark, source_dir, "shop_orders")
-    mark = o.where(F.col("_etl_loaded_at") < F.lit(dt.datetime(2019, 1, 1))).agg(
+    mark = o.where(F.col("_etl_loaded_at") < ntz_literal(dt.datetime(2019, 1, 1))).agg(
         F.coalesce(F.max("order_date"), F.lit(FLOOR_DATE)).alias("max_order_date"))
     return o.crossJoin(F.broadcast(mark)).where(F.col("order_date") > F.col("max_order_date"))
 

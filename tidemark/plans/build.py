@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.checks.profile import model_stats, quality_report
 from tidemark.sources.sinks import append_history, table_location
+from tidemark.functions.time import ntz_literal
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def profile_table(df: DataFrame, table_name: str, row_threshold: int, quality: d
         quality_rows = quality_report(df, **quality).withColumn("check_name", F.concat(F.lit("quality:"), "check_name"))
         rows = stats_long.unionByName(quality_rows).select(
             F.lit(run_id).alias("run_id"),
-            F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+            ntz_literal(run_at).alias("run_at"),
             F.lit(table_name).alias("table_name"),
             "check_name", "metric", "outcome",
         )

@@ -60,38 +60,61 @@ def _report_row(df: DataFrame, t: ColumnTest, failures) -> DataFrame:
     )
 
 
+def _predicate(t: ColumnTest):
+    c = F.col(t.column)
+    return c.isNull() if t.test == "not_null" else (c.isNotNull() & ~c.isin(*t.values))
+
+
 def run_column_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
-    """``(test_name, model, column_name, failures, status)``, one row per test."""
+    """``(test_name, model, column_name, failures, status)``, one row per test.
+
+    Per model, the row-level tests and one ``unique`` test share a single
+    grouping on the unique column: each group carries its row count and
+    the count of failing rows per row-level test, so one shuffle answers
+    them all.  Further ``unique`` tests group on their own; relationships
+    are one anti join.
+    """
     parts = []
-    row_level = [t for t in tests if t.test in ("not_null", "accepted_values")]
-    for model in dict.fromkeys(t.model for t in row_level):
-        mine = [t for t in row_level if t.model == model]
-        aggs = []
-        for i, t in enumerate(mine):
-            c = F.col(t.column)
-            bad = c.isNull() if t.test == "not_null" else (c.isNotNull() & ~c.isin(*t.values))
-            aggs.append(F.count_if(bad).alias(f"f{i}"))
-        counts = models[model].agg(*aggs)
-        # One scan per model; the one-row result is fanned out into report rows.
-        parts.append(counts.select(F.inline(F.array(*[
-            F.struct(
-                F.lit(t.name).alias("test_name"), F.lit(t.model).alias("model"),
-                F.lit(t.column).alias("column_name"), F.col(f"f{i}").cast("bigint").alias("failures"),
-            ) for i, t in enumerate(mine)
-        ]))))
-    for t in tests:
-        if t.test == "unique":
+    for model in dict.fromkeys(t.model for t in tests):
+        mine = [t for t in tests if t.model == model]
+        row_level = [t for t in mine if t.test in ("not_null", "accepted_values")]
+        uniques = [t for t in mine if t.test == "unique"]
+        shared = uniques[0] if uniques else None
+        df = models[model]
+        aggs = [F.count_if(_predicate(t)).alias(f"f{i}") for i, t in enumerate(row_level)]
+        if shared is not None:
+            grouped = df.groupBy(shared.column).agg(F.count(F.lit(1)).alias("__n"), *aggs)
+            key = F.col(shared.column)
+            counts = grouped.agg(
+                F.count_if(key.isNotNull() & (F.col("__n") > 1)).alias("u"),
+                *[F.sum(f"f{i}").alias(f"f{i}") for i in range(len(row_level))],
+            )
+        elif aggs:
+            counts = df.agg(*aggs)
+        else:
+            counts = None
+        if counts is not None:
+            rows = [(t, F.col(f"f{i}")) for i, t in enumerate(row_level)]
+            if shared is not None:
+                rows.append((shared, F.col("u")))
+            parts.append(counts.select(F.inline(F.array(*[
+                F.struct(F.lit(t.name).alias("test_name"), F.lit(t.model).alias("model"),
+                         F.lit(t.column).alias("column_name"),
+                         F.coalesce(value, F.lit(0)).cast("bigint").alias("failures"))
+                for t, value in rows
+            ]))))
+        for t in uniques[1:]:
             repeated = (
-                models[t.model].where(F.col(t.column).isNotNull())
-                .groupBy(t.column).count().where(F.col("count") > 1)
+                df.where(F.col(t.column).isNotNull()).groupBy(t.column).count().where(F.col("count") > 1)
                 .agg(F.count(F.lit(1)).alias("n"))
             )
             parts.append(_report_row(repeated, t, F.col("n")))
-        elif t.test == "relationships":
-            child = models[t.model].where(F.col(t.column).isNotNull()).select(F.col(t.column).alias("k"))
-            parent = models[t.to_model].select(F.col(t.to_column).alias("k"))
-            orphans = child.join(parent, "k", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-            parts.append(_report_row(orphans, t, F.col("n")))
+        for t in mine:
+            if t.test == "relationships":
+                child = df.where(F.col(t.column).isNotNull()).select(F.col(t.column).alias("k"))
+                parent = models[t.to_model].select(F.col(t.to_column).alias("k"))
+                orphans = child.join(parent, "k", "left_anti").agg(F.count(F.lit(1)).alias("n"))
+                parts.append(_report_row(orphans, t, F.col("n")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

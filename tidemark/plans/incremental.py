@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
 from tidemark.operators.incremental import (
     FLOOR_DATE, RepeatedKeyError, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
@@ -64,10 +65,9 @@ def _visible_payment_sums(stg_payments: DataFrame, keys: DataFrame) -> DataFrame
     return joined.groupBy("order_id", "day").agg(F.sum("pay_sum").alias("paid"))
 
 
-def _groups_with_amount(rows: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Fact rows of order rows tagged with their replay ``day``: one per
-    ``(day, order_date, order_id, customer_id)`` with the amount visible that day."""
-    groups = rows.groupBy("day", "order_date", "order_id", "customer_id").agg(F.count(F.lit(1)).alias("k"))
+def _with_amount(groups: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Fact rows of order groups ``(day, order_date, order_id, customer_id, k)`` with the
+    amount visible on their day: k times the order's successful dollars."""
     paid = _visible_payment_sums(stg_payments, groups.select("order_id", "day").distinct())
     return groups.join(paid, ["order_id", "day"], "left").select(
         "day", "order_date", "order_id", "customer_id",
@@ -75,47 +75,19 @@ def _groups_with_amount(rows: DataFrame, stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def replay_batch(spark: SparkSession, current: DataFrame | None, stg_orders: DataFrame, stg_payments: DataFrame,
-                 days: list[dt.date]) -> tuple[DataFrame, dt.date | None, dt.date | None]:
-    """Target after replaying ``days`` on top of ``current`` (None: no target yet).
+def _groups(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "order_date", "order_id", "customer_id").agg(F.count(F.lit(1)).alias("k"))
 
-    Returns ``(target, last_day_applied, stop_day)``; ``stop_day`` is the day
-    whose change set repeated an order, which ends the replay.
+
+def apply_changes(slots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge day-tagged change rows into a target, as one refresh per day would.
+
+    Per order, the change of its latest day gives ``order_date`` and
+    ``amount``; existing rows keep their ``customer_id``; an order new to
+    the target takes the customer of its first change.  Both steps are
+    aggregates and equi-joins on ``order_id``.
     """
-    first, last = days[0], days[-1]
-    orders = stg_orders.withColumn("day", F.to_date("_etl_loaded_at")) \
-        .where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
-    if current is None:
-        # The first day is a full build of everything visible on it.
-        initial = orders.where(F.col("day") == F.lit(first))
-        slots = _groups_with_amount(initial, stg_payments).drop("day")
-        start_rows = orders.where(F.col("day") > F.lit(first))
-        mark_base = slots
-    else:
-        slots = current.select(*FACT_COLUMNS)
-        start_rows = orders
-        mark_base = current
-    mark0 = mark_base.agg(F.coalesce(F.max("order_date"), F.lit(FLOOR_DATE)).alias("mark0"))
-
-    # Mark before each day: the starting mark or the latest date loaded on an earlier day of the batch.
-    per_day = orders.groupBy("day").agg(F.max("order_date").alias("day_max"))
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select("day", F.max("day_max").over(earlier).alias("before")) \
-        .crossJoin(F.broadcast(mark0)) \
-        .select("day", F.greatest(F.col("before"), F.col("mark0")).alias("mark"))
-    # One row per day of the batch: bounded by the calendar, so broadcast.
-    candidates = start_rows.join(F.broadcast(marks), "day").where(F.col("order_date") > F.col("mark")) \
-        .drop("mark")
-    deltas = _groups_with_amount(candidates, stg_payments).checkpoint(eager=True)
-
-    # The first day whose change set holds an order twice stops the replay.
-    repeated = deltas.groupBy("day", "order_id").count().where(F.col("count") > 1)
-    stop_day = repeated.agg(F.min("day").alias("d")).first()["d"]
-    applied = [d for d in days if stop_day is None or d < stop_day]
-    if stop_day is not None:
-        deltas = deltas.where(F.col("day") < F.lit(stop_day))
-
-    per_order = deltas.groupBy("order_id").agg(
+    per_order = changes.groupBy("order_id").agg(
         F.max_by(F.struct("order_date", "amount"), "day").alias("latest"),
         F.min_by("customer_id", "day").alias("first_customer"),
     )
@@ -129,8 +101,44 @@ def replay_batch(spark: SparkSession, current: DataFrame | None, stg_orders: Dat
         F.col("latest.order_date").alias("order_date"), "order_id",
         F.col("first_customer").alias("customer_id"), F.col("latest.amount").alias("amount"),
     )
-    target = updated.unionByName(inserted).select(*FACT_COLUMNS)
-    return target, (applied[-1] if applied else None), stop_day
+    return updated.unionByName(inserted).select(*FACT_COLUMNS)
+
+
+def replay_changes(stg_orders: DataFrame, stg_payments: DataFrame, after: dt.date | None,
+                   start_mark: dt.date | None) -> tuple[DataFrame, DataFrame | None]:
+    """Change rows of every load day after ``after`` (all days if None).
+
+    Returns ``(changes, initial)``.  ``changes`` holds
+    ``(day, order_date, order_id, customer_id, amount)``: the fact rows a
+    refresh on ``day`` would merge.  When ``after`` is None the first load
+    day is a full build and is returned separately as ``initial``.
+
+    The mark before day ``L`` is the greatest order date loaded on an
+    earlier replayed day, or ``start_mark``; a per-day maximum (one row per
+    day) and a running maximum over those rows give it for every day at
+    once.
+    """
+    orders = stg_orders.withColumn("day", F.to_date("_etl_loaded_at")).where(F.col("day").isNotNull())
+    if after is not None:
+        orders = orders.where(F.col("_etl_loaded_at") >= ntz_literal(after + dt.timedelta(days=1)))
+    first_day = None
+    initial = None
+    if after is None:
+        first_day = orders.agg(F.min("day").alias("d")).first()["d"]
+        if first_day is None:
+            raise ValueError("no load days to replay")
+        initial = _with_amount(_groups(orders.where(F.col("day") == F.lit(first_day))), stg_payments).drop("day")
+    per_day = orders.groupBy("day").agg(F.max("order_date").alias("day_max"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_day.select(
+        "day",
+        F.coalesce(F.greatest(F.max("day_max").over(earlier), F.lit(start_mark).cast("date")),
+                   F.lit(FLOOR_DATE)).alias("mark"),
+    )
+    rows = orders if first_day is None else orders.where(F.col("day") > F.lit(first_day))
+    # One row per load day: bounded by the calendar, so broadcast.
+    candidates = rows.join(F.broadcast(marks), "day").where(F.col("order_date") > F.col("mark")).drop("mark")
+    return _with_amount(_groups(candidates), stg_payments), initial
 
 
 _STOPPED = "stopped"
@@ -140,30 +148,40 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
                       days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
     """Replay every load day of ``stg_orders`` through the incremental refresh.
 
-    Each batch of ``days_per_commit`` days commits one target version tagged
-    with its last day; a restart resumes after the last committed day.  A
-    day whose change set repeats an order stops the replay with the target
-    of the day before.
+    The change rows of all remaining days are computed once and
+    checkpointed; then each batch of ``days_per_commit`` days is merged
+    into the target and committed as one version tagged with its last day,
+    so a restart resumes after the last committed day.  A day whose change
+    set repeats an order stops the replay with the target of the day before.
     """
-    spark = stg_orders.sparkSession
     tag = target.tag()
     if tag and tag.endswith(_STOPPED):
         return target.read()
     done = dt.date.fromisoformat(tag) if tag else None
-    # Distinct load days: one row per calendar day, collected to plan the batches.
-    days = [r["d"] for r in stg_orders.select(F.to_date("_etl_loaded_at").alias("d")).distinct()
-            .where(F.col("d").isNotNull()).orderBy("d").collect()]
-    todo = [d for d in days if done is None or d > done]
-    for i in range(0, len(todo), days_per_commit):
-        batch = todo[i:i + days_per_commit]
-        current = target.read() if target.exists() else None
-        result, last_applied, stop_day = replay_batch(spark, current, stg_orders, stg_payments, batch)
-        if last_applied is not None:
-            target.write(result, tag=last_applied.isoformat() + (f"|{_STOPPED}" if stop_day else ""))
-        elif stop_day is not None and target.exists():
+    resumed = target.exists() and done is not None
+    current = target.read() if resumed else None
+    start_mark = high_water_mark(current, "order_date", FLOOR_DATE) if resumed else None
+    changes, initial = replay_changes(stg_orders, stg_payments, done if resumed else None, start_mark)
+    changes = changes.checkpoint(eager=True)
+    # Load days still to replay (one row per calendar day) and the first day that repeats an order.
+    days = [r["day"] for r in stg_orders.select(F.to_date("_etl_loaded_at").alias("day")).distinct()
+            .where(F.col("day").isNotNull() & (F.lit(done).isNull() | (F.col("day") > F.lit(done))))
+            .orderBy("day").collect()]
+    stop_day = changes.groupBy("day", "order_id").count().where(F.col("count") > 1) \
+        .agg(F.min("day").alias("d")).first()["d"]
+    if not days:
+        return target.read()
+    slots = current if resumed else initial
+    for i in range(0, len(days), days_per_commit):
+        batch = [d for d in days[i:i + days_per_commit] if stop_day is None or d < stop_day]
+        stopping = stop_day is not None and (not batch or batch[-1] < days[min(i + days_per_commit, len(days)) - 1])
+        if batch:
+            day_changes = changes.where((F.col("day") >= F.lit(batch[0])) & (F.col("day") <= F.lit(batch[-1])))
+            label = batch[-1].isoformat() + (f"|{_STOPPED}" if stopping else "")
+            target.write(apply_changes(slots, day_changes), tag=label)
+        elif target.exists():
             target.write(target.read(), tag=f"{stop_day.isoformat()}|{_STOPPED}")
-        if stop_day is not None:
+        if stopping:
             break
-    if not target.exists():
-        raise RepeatedKeyError("the first replayed day could not be applied")
+        slots = target.read()
     return target.read()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
 from tidemark.storage import VersionedTable, checkpoint_root, path_exists
 
 
@@ -69,7 +70,7 @@ def audit_rows(df: DataFrame, table_name: str, run_id: str, run_at, target: str)
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(run_id).alias("run_id"),
         F.lit(table_name).alias("table_name"),
-        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        ntz_literal(run_at).alias("run_at"),
         F.lit(target).alias("target"),
         rows.cast("bigint").alias("row_count"),
         F.lit(n_cols).cast("int").alias("column_count"),
