@@ -107,6 +107,14 @@ def dim_customers_profiled_run(spark: SparkSession, source_dir: str) -> DataFram
     return logged
 
 
+def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the raw orders source by its declared name, as models reference sources."""
+    from tidemark.sources.raw import register_sources
+
+    register_sources(spark, source_dir)
+    return spark.table(ORDERS.name)
+
+
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the raw files with their declared schemas, publish them, and count rows and missing keys."""
     from tidemark.sources.raw import ingest_report, register_sources

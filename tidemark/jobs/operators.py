@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs._io import table
 from tidemark.operators import generators, reshape, sets
+from tidemark.operators.aggregates import group_by_first
 from tidemark.operators.incremental import FLOOR_DATE
 from tidemark.operators.ordering import dev_limit as cap_rows
 from tidemark.operators.ordering import with_row_position
@@ -106,8 +107,9 @@ def join_cross_scalar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_grouped(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = table(spark, source_dir, "payments")
-    return p.groupBy("paymentmethod", "status").agg(
+    """Payment figures grouped by the first two columns of a projection."""
+    p = table(spark, source_dir, "payments").select("paymentmethod", "status", "amount", "created")
+    return group_by_first(p, 2).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("amount").alias("n_amount"),
         F.sum("amount").alias("sum_amount"), F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"), F.min("created").alias("first_created"),
