@@ -19,27 +19,36 @@ def _strip(c: Column, prefixes) -> Column:
     return c
 
 
+def _before(c: Column, delimiter: str) -> Column:
+    """Text before the first ``delimiter`` (all of it when absent)."""
+    return F.substring_index(c, delimiter, 1)
+
+
+def _after_first(c: Column, delimiter: str) -> Column:
+    """Text after the first ``delimiter``; ``''`` when absent."""
+    pos = F.instr(c, delimiter)
+    return F.when(pos > 0, F.substr(c, pos + F.lit(len(delimiter)))).otherwise(F.lit(""))
+
+
 def url_host(url: str | Column) -> Column:
     """Host of a URL: scheme prefixes removed, cut at the first ``/`` then ``?``; ports kept."""
-    stripped = _strip(col(url), HOST_PREFIXES)
-    return F.split_part(F.split_part(stripped, F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
+    return _before(_before(_strip(col(url), HOST_PREFIXES), "/"), "?")
 
 
 def url_path(url: str | Column) -> Column:
     """Path after the first ``/`` up to ``?``, without the leading slash.
 
-    With no ``/`` the whole text before ``?`` is returned, so a bare host
-    gives the host; ``host?query`` gives ``''``.
+    With no ``/`` the whole text is returned if it has no ``?`` (a bare host
+    gives the host), and ``''`` if it has one (``host?query``).
     """
     stripped = _strip(col(url), PATH_PREFIXES)
-    cut = F.coalesce(
-        F.nullif(F.instr(stripped, "/"), F.lit(0)),
-        F.instr(stripped, "?") - F.lit(1),
+    return (
+        F.when(F.instr(stripped, "/") > 0, _before(_after_first(stripped, "/"), "?"))
+        .when(F.instr(stripped, "?") > 0, F.lit(""))
+        .otherwise(stripped)
     )
-    return F.split_part(F.right(stripped, F.length(stripped) - cut), F.lit("?"), F.lit(1))
 
 
 def url_parameter(url: str | Column, name: str) -> Column:
     """Raw value after the first ``name=`` up to ``&``; NULL when absent or empty."""
-    after = F.split_part(col(url), F.lit(f"{name}="), F.lit(2))
-    return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
+    return F.nullif(_before(_after_first(col(url), f"{name}="), "&"), F.lit(""))

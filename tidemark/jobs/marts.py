@@ -74,15 +74,19 @@ def negative_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared column tests over the staged models and freshly built marts."""
+    """The declared column tests over the staged models and the marts' plans.
+
+    The marts are tested as plans, not stored first: each feeds exactly one
+    grouping of the report, so nothing is computed twice.  The nightly build
+    (``build_marts``) runs the same tests on the stored tables.
+    """
     from tidemark.plans.contracts import run_column_tests
 
     customers, orders, payments = staged(spark, source_dir)
-    dim = dim_customers(spark, source_dir, profile=False)
-    fct = store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")
     return run_column_tests({
         "stg_customers": customers, "stg_orders": orders, "stg_payments": payments,
-        "dim_customers": dim, "fct_orders": fct,
+        "dim_customers": marts.dim_customers(customers, orders, payments),
+        "fct_orders": marts.fct_orders_unsorted(orders, payments),
     })
 
 

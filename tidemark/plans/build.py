@@ -32,6 +32,7 @@ def profile_table(df: DataFrame, table_name: str, row_threshold: int, quality: d
     never fails the caller: errors are logged and give ``None``.
     """
     spark = df.sparkSession
+    fresh_run = run_id is None
     run_id = run_id or uuid.uuid4().hex
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
     try:
@@ -52,7 +53,7 @@ def profile_table(df: DataFrame, table_name: str, row_threshold: int, quality: d
             "check_name", "metric", "outcome",
         )
         history = append_history(rows, table_location(spark, "profiles/history"),
-                                 ["run_id", "table_name", "check_name"])
+                                 ["run_id", "table_name", "check_name"], check_existing=not fresh_run)
         return history.where(F.col("run_id") == run_id)
     except Exception as exc:  # profiling must not fail the build
         log.warning("profiling %s failed: %s", table_name, exc)

@@ -46,15 +46,16 @@ def store_failures(violations: DataFrame, check_name: str, root: str | None = No
     return materialize_table(violations, f"failures/{check_name}", root)
 
 
-def append_history(rows: DataFrame, location: str, key: list[str]) -> DataFrame:
+def append_history(rows: DataFrame, location: str, key: list[str], check_existing: bool = True) -> DataFrame:
     """Append rows to a history table, skipping keys it already holds.
 
     Earlier rows are never rewritten.  Only the key columns of the existing
-    history are read for the check, so the anti join moves little data.
+    history are read for the check, so the anti join moves little data; a
+    caller whose keys are new by construction (a fresh run id) can skip it.
     Returns the whole history afterwards.
     """
     spark = rows.sparkSession
-    if path_exists(spark, f"{location}/_SUCCESS"):
+    if check_existing and path_exists(spark, f"{location}/_SUCCESS"):
         existing = spark.read.parquet(location).select(*key)
         rows = rows.join(existing, [rows[k].eqNullSafe(existing[k]) for k in key], "left_anti")
     rows.dropDuplicates(key).write.mode("append").parquet(location)

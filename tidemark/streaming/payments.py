@@ -34,7 +34,7 @@ def order_totals(latest: DataFrame) -> DataFrame:
 
 def upsert_payment_batch(state: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     tag = state.tag()
-    if tag is not None and int(tag) >= batch_id:
+    if (tag is not None and int(tag) >= batch_id) or batch.isEmpty():
         return
     incoming = first_row_per_group(batch.select(*LATEST_COLUMNS), ["id"], ["_batched_at"], descending=True)
     if not state.exists():

@@ -48,7 +48,7 @@ def upsert_hourly_batch(target: VersionedTable, batch: DataFrame, batch_id: int)
     from tidemark.operators.incremental import merge_by_key
 
     tag = target.tag()
-    if tag is not None and int(tag) >= batch_id:
+    if (tag is not None and int(tag) >= batch_id) or batch.isEmpty():
         return
     rows = batch.select("window_start", "host", F.col("views").cast("bigint").alias("views"),
                         F.size("ids").cast("bigint").alias("visitors"))
