@@ -3,7 +3,6 @@ import hashlib
 import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tidemark import functions as fn
 

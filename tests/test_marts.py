@@ -5,7 +5,6 @@ import hashlib
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.plans import contracts, marts, staging
 from tidemark.plans.incremental import refresh_fct_orders

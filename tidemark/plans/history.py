@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.checks.generic import mutually_exclusive_ranges
 from tidemark.operators.windows import first_row_per_group, neighbor
 
 # Order statuses after normalisation.
@@ -94,7 +93,3 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
         "next_subscription_id", "next_valid_from", issue.alias("issue"),
     ).where(F.col("issue").isNotNull())
 
-
-def subscription_range_violations(subscriptions: DataFrame) -> DataFrame:
-    """The generic range check over subscription periods, for comparison."""
-    return mutually_exclusive_ranges(subscriptions, "valid_from", "valid_to", ["customer_id"])

@@ -8,25 +8,26 @@ orders take the new ``order_date`` and ``amount`` and keep their
 A stopped run leaves the previous version readable; rerunning completes it.
 
 Replay: apply that refresh once per load day, as if the loads had arrived
-one day at a time.  Rather than running one Spark job per day, a batch of
-days is resolved in closed form: the mark before day ``L`` is the greatest
+one day at a time.  Rather than running one refresh per day, the change rows
+of every day are computed at once: the mark before day ``L`` is the greatest
 order date loaded before ``L`` (or the starting target's mark), so an order
-row can only enter the change set of its own load day, and only if its
-date is past that mark.  Per batch this is a handful of joins and
-aggregates; each batch commits one version tagged with its last day, and a
-restart resumes after the last committed day.
+row can only enter the change set of its own load day, and only if its date
+is past that mark.  That is a per-day maximum, a running maximum over one
+row per day, a join and the usual aggregates.  The changes are then merged
+in batches of days; each batch commits one version tagged with its last
+day, and a restart resumes after the last committed day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ntz_literal
 from tidemark.operators.incremental import (
-    FLOOR_DATE, RepeatedKeyError, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
+    FLOOR_DATE, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
 from tidemark.storage import VersionedTable
