@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
+
 # Rows generated per partition of a series or calendar.
 ROWS_PER_PARTITION = 1_000_000
 
@@ -100,7 +102,7 @@ def date_spine(spark: SparkSession, datepart: str, start, end) -> DataFrame:
             months = {"month": 1, "quarter": 3, "year": 12}[datepart]
             value = F.add_months(first, F.col("k") * F.lit(months))
         return k.select(value.alias(name))
-    first_ts = F.lit(_as_datetime(start)).cast("timestamp_ntz")
+    first_ts = ntz_literal(_as_datetime(start))
     return k.select(
         F.timestamp_add(datepart.upper(), F.col("k") * F.lit(1), first_ts).cast("timestamp_ntz").alias(name)
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.storage import checkpointed
+
 # Full targets: runs against these see every row; other targets get a row cap.
 FULL_TARGETS = ("prod", "qa")
 
@@ -21,7 +23,7 @@ def with_row_position(df: DataFrame, order_by: list[Column], name: str = "row_po
     join of that tiny table adds the offsets.  No step runs the whole table
     through one task.
     """
-    tagged = df.orderBy(*order_by).withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = checkpointed(df.orderBy(*order_by).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
 from tidemark.operators.ordering import with_row_position
 
 
@@ -48,7 +51,8 @@ def single_value(result: DataFrame, default=None) -> DataFrame:
         return first
     value_type = first.schema["value"].dataType
     total = first.agg(F.count(F.lit(1)).alias("__n"))
-    fallback = total.where(F.col("__n") == 0).select(F.lit(default).cast(value_type).alias("value"))
+    literal = ntz_literal(default) if isinstance(default, dt.datetime) else F.lit(default)
+    fallback = total.where(F.col("__n") == 0).select(literal.cast(value_type).alias("value"))
     return first.unionByName(fallback)
 
 

@@ -30,7 +30,7 @@ from tidemark.operators.incremental import (
     FLOOR_DATE, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
-from tidemark.storage import VersionedTable
+from tidemark.storage import VersionedTable, checkpointed
 
 FACT_COLUMNS = ["order_date", "order_id", "customer_id", "amount"]
 FACT_KEY = ["order_id"]
@@ -48,7 +48,7 @@ def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_paymen
     current = target.read()
     mark = high_water_mark(current, "order_date", FLOOR_DATE)
     delta = fct_orders_unsorted(rows_after_mark(stg_orders, "order_date", mark), stg_payments)
-    delta = delta.checkpoint(eager=True)  # computed once, read by the key check, the size check and the merge
+    delta = checkpointed(delta)  # computed once, read by the key check, the size check and the merge
     assert_unique_keys(delta, FACT_KEY)
     merged = merge_by_key(current, delta, FACT_KEY, FACT_UPDATES, delta_rows=delta.count())
     target.write(merged)
@@ -163,7 +163,7 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
     current = target.read() if resumed else None
     start_mark = high_water_mark(current, "order_date", FLOOR_DATE) if resumed else None
     changes, initial = replay_changes(stg_orders, stg_payments, done if resumed else None, start_mark)
-    changes = changes.checkpoint(eager=True)
+    changes = checkpointed(changes)
     # Load days still to replay (one row per calendar day) and the first day that repeats an order.
     days = [r["day"] for r in stg_orders.select(F.to_date("_etl_loaded_at").alias("day")).distinct()
             .where(F.col("day").isNotNull() & (F.lit(done).isNull() | (F.col("day") > F.lit(done))))

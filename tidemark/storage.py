@@ -49,6 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder, lineage cut.
+
+    Makes sure the session has a checkpoint folder first (see
+    ``checkpoint_root``).  Reliable checkpoints survive the loss of an
+    executor, unlike local ones.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder unique to this run, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import cents_to_dollars
 from tidemark.operators.windows import first_row_per_group
 from tidemark.plans.marts import MONEY, SUCCESS
-from tidemark.storage import VersionedTable
+from tidemark.storage import VersionedTable, checkpointed
 
 LATEST_COLUMNS = ["id", "orderid", "status", "amount", "_batched_at"]
 
@@ -44,10 +44,9 @@ def upsert_payment_batch(state: VersionedTable, batch: DataFrame, batch_id: int)
         return
     current = state.read_part("latest")
     old = current.select("id", F.col("_batched_at").alias("__old_at"), F.col("orderid").alias("__old_order"))
-    changed = (
+    changed = checkpointed(
         incoming.join(old, "id", "left")
         .where(F.col("__old_at").isNull() | (F.col("_batched_at") > F.col("__old_at")))
-        .checkpoint(eager=True)
     )
     touched_orders = changed.select(F.col("orderid")).unionByName(
         changed.select(F.col("__old_order").alias("orderid"))).where(F.col("orderid").isNotNull()).distinct()

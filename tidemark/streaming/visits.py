@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.web import url_host
-from tidemark.storage import VersionedTable
+from tidemark.storage import VersionedTable, checkpointed
 
 EVENT_TIME = "__event_time"
 
@@ -53,7 +53,7 @@ def upsert_hourly_batch(target: VersionedTable, batch: DataFrame, batch_id: int)
     rows = batch.select("window_start", "host", F.col("views").cast("bigint").alias("views"),
                         F.size("ids").cast("bigint").alias("visitors"))
     if target.exists():
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         rows = merge_by_key(target.read(), rows, ["window_start", "host"], ["views", "visitors"],
                             delta_rows=rows.count())
     target.write(rows, tag=str(batch_id))
