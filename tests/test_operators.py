@@ -142,3 +142,17 @@ def test_dev_limit(spark):
     df = spark.range(250).withColumnRenamed("id", "k")
     assert dev_limit(df, "dev", [F.col("k")], cap=100).count() == 100
     assert dev_limit(df, "prod", [F.col("k")], cap=100).count() == 250
+
+
+def test_bucketed_carry_forward_equals_plain_window(spark):
+    from tidemark.operators.windows import carry_forward
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = 1 if rnd.random() < 0.5 else rnd.choice([None, 2, 3])
+        rows.append((i, key, rnd.randrange(0, 60), rnd.choice([None, None, None, rnd.randrange(1000)])))
+    df = spark.createDataFrame(rows, "id int, k int, t int, v int")
+    plain = carry_forward(df, ["k"], ["t", "id"], "v", "cf")
+    bucketed = carry_forward(df, ["k"], ["t", "id"], "v", "cf", bucket=F.floor(F.col("t") / 9))
+    assert _rows(plain) == _rows(bucketed)

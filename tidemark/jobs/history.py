@@ -43,3 +43,13 @@ def first_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     return attribution.first_touch_attribution(table(spark, source_dir, "visits_web"),
                                                fct_orders_unsorted(orders, payments))
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.order_status_history(table(spark, source_dir, "shop_orders"))
+
+
+def sessionized_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tidemark.plans.sessions import sessionize
+
+    return sessionize(table(spark, source_dir, "visits_web"))

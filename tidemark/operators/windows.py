@@ -108,3 +108,47 @@ def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column])
     """
     w = Window.partitionBy(*_cols(partition_by)).orderBy(*order_by)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+
+def carry_forward(
+    df: DataFrame,
+    partition_by: list[str],
+    order_by: list[str],
+    value: str,
+    name: str,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` at or before each row of its partition.
+
+    ``order_by`` names columns in ascending order.  With a ``bucket``
+    (non-decreasing along ``order_by``, never NULL) the running value is
+    computed per ``(partition, bucket)``; rows before the first non-NULL
+    value of their bucket take the last non-NULL value of the nearest
+    earlier bucket, found through a summary of one row per bucket, so a hot
+    partition is spread over many tasks.
+    """
+    parts = _cols(partition_by)
+    order = [F.col(c) for c in order_by]
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    if bucket is None:
+        w = Window.partitionBy(*parts).orderBy(*order).rowsBetween(*upto)
+        return df.withColumn(name, F.last(F.col(value), ignorenulls=True).over(w))
+    b = "__bucket"
+    keyed = df.withColumn(b, bucket)
+    w = Window.partitionBy(*parts, F.col(b)).orderBy(*order).rowsBetween(*upto)
+    keyed = keyed.withColumn("__local", F.last(F.col(value), ignorenulls=True).over(w))
+    keys = list(partition_by)
+    renamed = {k: f"__k{i}" for i, k in enumerate(keys)}
+    # One row per (partition, bucket): the bucket's last non-NULL value (NULL if none) ...
+    ordering = F.when(F.col(value).isNotNull(), F.struct(*order))
+    summary = keyed.groupBy(*[F.col(k).alias(renamed[k]) for k in keys], F.col(b).alias("__sb")).agg(
+        F.max_by(F.col(value), ordering).alias("__bucket_last"))
+    # ... and the last non-NULL value of all earlier buckets.
+    earlier = Window.partitionBy(*[F.col(renamed[k]) for k in keys]).orderBy("__sb") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*[renamed[k] for k in keys], "__sb",
+                             F.last("__bucket_last", ignorenulls=True).over(earlier).alias("__earlier"))
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(b) == F.col("__sb")]
+    joined = keyed.join(summary, cond, "left")
+    return joined.select(*df.columns, F.coalesce(F.col("__local"), F.col("__earlier")).alias(name))

@@ -93,3 +93,28 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
         "next_subscription_id", "next_valid_from", issue.alias("issue"),
     ).where(F.col("issue").isNotNull())
 
+
+
+def order_status_history(orders: DataFrame) -> DataFrame:
+    """Validity intervals of each order's normalised status from its repeated loads.
+
+    Loads are de-duplicated on ``(id, _etl_loaded_at)``; a new interval
+    starts at the first load and at every load whose normalised status
+    (trimmed, lower-cased, NULL outside the accepted list) differs from the
+    previous load's.  ``valid_to`` is the next interval's start, NULL (and
+    ``is_current`` true) for the latest.  Windows are per order, whose loads
+    are few.
+    """
+    clean = F.lower(F.trim(F.col("status")))
+    versions = orders.select(
+        "id", F.when(clean.isin(*ORDER_STATUSES), clean).alias("status"), "_etl_loaded_at",
+    ).dropDuplicates(["id", "_etl_loaded_at"])
+    w = Window.partitionBy("id").orderBy("_etl_loaded_at")
+    changes = versions.where(F.col("id").isNotNull()).select(
+        "*", F.lag("status").over(w).alias("__prev"), F.lag(F.lit(1)).over(w).isNull().alias("__first"),
+    ).where(F.col("__first") | ~F.col("status").eqNullSafe(F.col("__prev")))
+    nxt = F.lead("_etl_loaded_at").over(w)
+    return changes.select(
+        "id", "status", F.col("_etl_loaded_at").alias("valid_from"), nxt.alias("valid_to"),
+        nxt.isNull().alias("is_current"),
+    )
