@@ -59,3 +59,32 @@ def test_first_touch_attribution(spark):
         "order_date date, order_id bigint, customer_id bigint, amount decimal(28,2)")
     got = _rows(attribution.first_touch_attribution(visits, facts))
     assert got == [("ads", 1, Decimal("0.00")), ("mail", 1, Decimal("10.00")), (None, 1, Decimal("4.50"))]
+
+
+def test_sessions_split_on_gaps_over_thirty_minutes(spark):
+    from tidemark.plans.sessions import sessionize
+
+    rows = [
+        (1, 7, T(2019, 1, 1, 23, 40), "https://A.test/x"), (2, 7, T(2019, 1, 2, 0, 10), "b.test/y"),   # 30 min: same
+        (3, 7, T(2019, 1, 2, 0, 41), "c.test/"), (3, 7, T(2019, 1, 2, 0, 41), "c.test/"),                # re-delivered
+        (4, 7, T(2019, 1, 2, 0, 41), "d.test/"), (5, 8, T(2019, 1, 2, 0, 0), None),
+        (6, None, T(2019, 1, 2, 0, 0), "e.test/"),
+    ]
+    visits = spark.createDataFrame(rows, "visit_id bigint, customer_id bigint, visited_at timestamp_ntz, page_url string")
+    got = _rows(sessionize(visits))
+    assert got == [
+        (7, T(2019, 1, 1, 23, 40), T(2019, 1, 2, 0, 10), 2, "a.test"),
+        (7, T(2019, 1, 2, 0, 41), T(2019, 1, 2, 0, 41), 2, "c.test"),
+        (8, T(2019, 1, 2, 0, 0), T(2019, 1, 2, 0, 0), 1, None),
+    ]
+
+
+def test_order_status_history_collapses_repeats(spark):
+    df = spark.createDataFrame(
+        [(1, "placed", T(2019, 1, 1)), (1, " Placed", T(2019, 1, 2)), (1, "shipped", T(2019, 1, 3)),
+         (1, "shipped", T(2019, 1, 3)), (2, "cancelled", T(2019, 1, 1)), (2, None, T(2019, 1, 5))],
+        "id bigint, status string, _etl_loaded_at timestamp_ntz")
+    assert _rows(history.order_status_history(df)) == [
+        (1, "placed", T(2019, 1, 1), T(2019, 1, 3), False), (1, "shipped", T(2019, 1, 3), None, True),
+        (2, None, T(2019, 1, 1), None, True),
+    ]
