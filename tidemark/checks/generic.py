@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.windows import neighbor
 from tidemark.functions.time import ntz_literal
+from tidemark.operators.windows import neighbor
 
 
 def _lit(v) -> Column:
@@ -64,7 +64,10 @@ def _grouped_counts(a: DataFrame, b: DataFrame, group_by: list[str]) -> DataFram
     ca = a.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count_a"))
     cb = b.groupBy(*[F.col(g).alias(f"__b_{g}") for g in group_by]).agg(F.count(F.lit(1)).alias("count_b"))
     if not group_by:
-        return ca.crossJoin(cb)  # both sides are single-row aggregates
+        # Two one-row counts side by side: a union and one aggregate, no join.
+        both = ca.select("count_a", F.lit(None).cast("bigint").alias("count_b")).unionByName(
+            cb.select(F.lit(None).cast("bigint").alias("count_a"), "count_b"))
+        return both.agg(F.max("count_a").alias("count_a"), F.max("count_b").alias("count_b"))
     cond = [ca[g] == cb[f"__b_{g}"] for g in group_by]  # NULL keys never match
     joined = ca.join(cb, cond, "full")
     return joined.select(*[F.coalesce(F.col(g), F.col(f"__b_{g}")).alias(g) for g in group_by],

@@ -78,7 +78,10 @@ def quality_report(
             df.groupBy(duplicate_check).count().where(F.col("count") > 1)
             .agg(F.count(F.lit(1)).alias("dup_values"))
         )
-        stats = stats.crossJoin(repeated)  # both sides are single-row aggregates
+        # Two one-row results side by side: a union and one aggregate, no join.
+        stats = stats.withColumn("dup_values", F.lit(None).cast("bigint")).unionByName(
+            repeated, allowMissingColumns=True)
+        stats = stats.agg(*[F.max(c).alias(c) for c in stats.columns])
 
     n = F.col("n")
     checks = [F.struct(

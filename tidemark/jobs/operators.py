@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
 from tidemark.jobs._io import table
 from tidemark.operators import generators, reshape, sets
 from tidemark.operators.aggregates import group_by_first
@@ -16,7 +17,6 @@ from tidemark.operators.ordering import with_row_position
 from tidemark.operators.values import column_values as top_values
 from tidemark.operators.values import single_value as first_cell
 from tidemark.operators.windows import first_row_per_group, neighbor
-from tidemark.functions.time import ntz_literal
 
 
 def filter_predicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,13 +97,14 @@ def join_full_outer(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_cross_scalar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders dated after the latest order date of loads before 2019-01-01.
 
-    The scalar is a one-row aggregate joined to every row (a broadcast of
-    one row), so it never passes through the driver.
+    The scalar is one aggregate value fetched to the driver; comparing every
+    row with it is then a plain literal filter that reaches the Parquet scan.
     """
     o = table(spark, source_dir, "shop_orders")
     mark = o.where(F.col("_etl_loaded_at") < ntz_literal(dt.datetime(2019, 1, 1))).agg(
-        F.coalesce(F.max("order_date"), F.lit(FLOOR_DATE)).alias("max_order_date"))
-    return o.crossJoin(F.broadcast(mark)).where(F.col("order_date") > F.col("max_order_date"))
+        F.max("order_date").alias("m")).first()["m"]
+    mark = FLOOR_DATE if mark is None else mark
+    return o.where(F.col("order_date") > F.lit(mark)).withColumn("max_order_date", F.lit(mark))
 
 
 def agg_grouped(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,14 +146,18 @@ def column_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def single_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders loaded within one day before the latest load."""
+    """Orders loaded within one day before the latest load.
+
+    The latest load time is one scalar (or the default when the table is
+    empty), fed to the filter as a literal.
+    """
     o = table(spark, source_dir, "shop_orders")
     loaded = o.agg(F.max("_etl_loaded_at").alias("latest")).where(F.col("latest").isNotNull())
-    latest = first_cell(loaded, default=dt.datetime(1900, 1, 1))
-    joined = o.crossJoin(F.broadcast(latest))
-    lower = F.col("value") - F.expr("INTERVAL 1 DAY")
-    return joined.where((F.col("_etl_loaded_at") >= lower) & (F.col("_etl_loaded_at") <= F.col("value"))) \
-        .select("id", "_etl_loaded_at")
+    latest = first_cell(loaded, default=dt.datetime(1900, 1, 1)).first()["value"]
+    upper = ntz_literal(latest)
+    lower = ntz_literal(latest - dt.timedelta(days=1))
+    return o.where((F.col("_etl_loaded_at") >= lower) & (F.col("_etl_loaded_at") <= upper)).select(
+        "id", "_etl_loaded_at")
 
 
 def deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
