@@ -97,3 +97,18 @@ def test_negative_totals_and_declared_tests(spark, shop):
     failing = {r.test_name: r.failures for r in report.collect() if r.status != "pass"}
     assert failing == {"unique__stg_orders__order_id": 1, "relationships__stg_orders__customer_id": 1,
                        "accepted_values__stg_orders__status": 1}
+
+
+def test_dim_customers_options(shop):
+    c, o, p = shop
+    got = {r.customer_id: r for r in marts.dim_customers(c, o, p, distinct_orders=True, successful_only=True).collect()}
+    assert (got[1].number_of_orders, got[1].lifetime_value) == (2, Decimal("12.50"))
+
+
+def test_incremental_lookback_picks_up_late_orders(spark, shop):
+    _, o, p = shop
+    target = VersionedTable(spark, new_run_dir(spark, "lookback"))
+    refresh_fct_orders(target, o, p)
+    late = spark.createDataFrame([(13, 2, D(2018, 1, 3), "placed", T(2018, 1, 5))], o.schema)
+    got = _rows(refresh_fct_orders(target, o.unionByName(late), p, lookback_days=1))
+    assert 13 in [r[1] for r in got]

@@ -156,3 +156,15 @@ def test_bucketed_carry_forward_equals_plain_window(spark):
     plain = carry_forward(df, ["k"], ["t", "id"], "v", "cf")
     bucketed = carry_forward(df, ["k"], ["t", "id"], "v", "cf", bucket=F.floor(F.col("t") / 9))
     assert _rows(plain) == _rows(bucketed)
+
+
+def test_star_through_alias_and_distinct_pivot(spark):
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([(1, "y")], "id int, v string")
+    joined = a.alias("a").join(b.alias("b"), F.col("a.id") == F.col("b.id"))
+    picked = joined.select(*reshape.star_columns(b, exclude=["ID"], relation_alias="b", prefix="b_"))
+    assert [tuple(r) for r in picked.collect()] == [("y",)] and picked.columns == ["b_v"]
+    df = spark.createDataFrame([("S", "red"), ("S", "red"), ("M", "blue")], "size string, color string")
+    out = reshape.pivot(df, ["size"], "color", ["red", "blue"], agg="count", then_value=F.col("color"),
+                        else_value=None, distinct=True)
+    assert _rows(out) == [("M", 0, 1), ("S", 1, 0)]

@@ -39,7 +39,12 @@ def at_least_one(df: DataFrame, column: str, group_by: list[str] = ()) -> DataFr
 
     Ungrouped, an empty table or an all-NULL column gives one row.
     """
-    counted = df.groupBy(*group_by).agg(F.count(column).alias("n_filled"))
+    if not group_by:
+        # Ungrouped, one non-NULL value settles it: stop each scan task at the first one.
+        found = df.select(column).where(F.col(column).isNotNull()).limit(1)
+        counted = found.agg(F.count(F.lit(1)).alias("n_filled"))
+    else:
+        counted = df.groupBy(*group_by).agg(F.count(column).alias("n_filled"))
     return counted.where(F.col("n_filled") == 0).select(*group_by, F.col("n_filled").cast("bigint"))
 
 

@@ -72,24 +72,30 @@ def quality_report(
         aggs += [F.min(d).alias("d_min"), F.max(d).alias("d_max")]
         after = d > F.lit(as_of) if as_of is not None else d > F.current_date()
         aggs.append(F.count_if(after).alias("d_future"))
-    stats = df.agg(*aggs)
     if duplicate_check:
-        repeated = (
-            df.groupBy(duplicate_check).count().where(F.col("count") > 1)
-            .agg(F.count(F.lit(1)).alias("dup_values"))
+        # One grouping on the duplicate column answers every check: each group
+        # carries its partial counts, and the final aggregate adds them up.
+        grouped = df.groupBy(duplicate_check).agg(*aggs)
+        combine = [F.sum("n").alias("n")]
+        combine += [F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(null_check_columns))]
+        if date_range_check:
+            combine += [F.min("d_min").alias("d_min"), F.max("d_max").alias("d_max"),
+                        F.sum("d_future").alias("d_future")]
+        combine.append(F.count_if(F.col("n") > 1).alias("dup_values"))
+        stats = grouped.agg(*combine).select(
+            F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+            *[F.coalesce(F.col(f"null_{i}"), F.lit(0)).alias(f"null_{i}") for i in range(len(null_check_columns))],
+            *(["d_min", "d_max", F.coalesce(F.col("d_future"), F.lit(0)).alias("d_future")]
+              if date_range_check else []),
+            "dup_values",
         )
-        # Two one-row results side by side: a union and one aggregate, no join.
-        stats = stats.withColumn("dup_values", F.lit(None).cast("bigint")).unionByName(
-            repeated, allowMissingColumns=True)
-        stats = stats.agg(*[F.max(c).alias(c) for c in stats.columns])
+    else:
+        stats = df.agg(*aggs)
 
     n = F.col("n")
-    checks = [F.struct(
-        F.lit("row_count").alias("check_name"),
-        n.cast("double").alias("metric"),
-        F.when(n > 0, "pass").otherwise("error").alias("outcome"),
-        (n > 0).alias("counts_as_pass"),
-    )]
+    rows: list[tuple[str, Column, Column, Column]] = [
+        ("row_count", n.cast("double"), F.when(n > 0, "pass").otherwise("error"), n > 0),
+    ]
     for i, c in enumerate(null_check_columns):
         nulls = F.col(f"null_{i}")
         share = F.try_divide(nulls, n)
@@ -98,37 +104,23 @@ def quality_report(
             .when(share < F.lit(NULL_ERROR_SHARE), "warn")
             .otherwise("error")
         )
-        checks.append(F.struct(
-            F.lit(f"null:{c}").alias("check_name"),
-            nulls.cast("double").alias("metric"),
-            outcome.alias("outcome"),
-            (outcome != "error").alias("counts_as_pass"),
-        ))
+        rows.append((f"null:{c}", nulls.cast("double"), outcome, outcome != "error"))
     if duplicate_check:
         dups = F.col("dup_values")
-        checks.append(F.struct(
-            F.lit(f"duplicate:{duplicate_check}").alias("check_name"),
-            dups.cast("double").alias("metric"),
-            F.when(dups > 0, "warn").otherwise("pass").alias("outcome"),
-            (dups == 0).alias("counts_as_pass"),
-        ))
+        rows.append((f"duplicate:{duplicate_check}", dups.cast("double"),
+                     F.when(dups > 0, "warn").otherwise("pass"), dups == 0))
     if date_range_check:
-        checks.append(F.struct(
-            F.lit(f"date_range:{date_range_check}").alias("check_name"),
-            F.datediff(F.col("d_max"), F.col("d_min")).cast("double").alias("metric"),
-            F.when(F.col("d_future") > 0, "warn").otherwise("pass").alias("outcome"),
-            F.lit(True).alias("counts_as_pass"),
-        ))
-    # The summary is computed from the same row with higher-order functions,
-    # so the table is scanned once.
-    arr = F.array(*checks)
-    n_pass = F.size(F.filter(arr, lambda x: x["counts_as_pass"]))
-    summary = F.struct(
-        F.lit("summary").alias("check_name"),
-        (n_pass * F.lit(100.0) / F.size(arr)).cast("double").alias("metric"),
-        F.when(F.exists(arr, lambda x: x["outcome"] == "error"), "error")
-        .when(F.exists(arr, lambda x: x["outcome"] == "warn"), "warn")
-        .otherwise("pass").alias("outcome"),
-        F.lit(True).alias("counts_as_pass"),
-    )
-    return stats.select(F.inline(F.concat(arr, F.array(summary)))).select("check_name", "metric", "outcome")
+        rows.append((f"date_range:{date_range_check}",
+                     F.datediff(F.col("d_max"), F.col("d_min")).cast("double"),
+                     F.when(F.col("d_future") > 0, "warn").otherwise("pass"), F.lit(True)))
+    # The summary is computed from the same row, so the table is scanned once.
+    n_pass = sum((F.coalesce(ok, F.lit(False)).cast("int") for _, _, _, ok in rows), F.lit(0))
+    any_error = F.greatest(*[(o == "error").cast("int") for _, _, o, _ in rows], F.lit(0)) == 1
+    any_warn = F.greatest(*[(o == "warn").cast("int") for _, _, o, _ in rows], F.lit(0)) == 1
+    rows.append(("summary", (n_pass * F.lit(100.0) / F.lit(len(rows))).cast("double"),
+                 F.when(any_error, "error").when(any_warn, "warn").otherwise("pass"), F.lit(True)))
+    arr = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), metric.alias("metric"), outcome.alias("outcome"))
+        for name, metric, outcome, _ in rows
+    ])
+    return stats.select(F.inline(arr))

@@ -15,12 +15,24 @@ def filtered_columns(df: DataFrame, exclude: list[str] = ()) -> list[str]:
     return [c for c in df.columns if c.lower() not in drop]
 
 
+def star_columns(df: DataFrame, exclude: list[str] = (), prefix: str = "", suffix: str = "",
+                 relation_alias: str | None = None) -> list[Column]:
+    """The select list of ``star``: every column of ``df`` in order except
+    ``exclude`` (any case), renamed prefix + name + suffix.
+
+    With ``relation_alias`` each column is referenced as ``alias.name``, so
+    the list can be used in a select over a join where ``df`` was aliased.
+    """
+    ref = (lambda c: F.col(f"{relation_alias}.`{c}`")) if relation_alias else (lambda c: F.col(f"`{c}`"))
+    return [ref(c).alias(f"{prefix}{c}{suffix}") for c in filtered_columns(df, exclude)]
+
+
 def star(df: DataFrame, exclude: list[str] = (), prefix: str = "", suffix: str = "") -> DataFrame:
     """All columns in order except ``exclude`` (any case), renamed prefix+name+suffix.
 
     Excluding every column is legal and gives a table with no columns.
     """
-    return df.select(*[F.col(c).alias(f"{prefix}{c}{suffix}") for c in filtered_columns(df, exclude)])
+    return df.select(*star_columns(df, exclude, prefix, suffix))
 
 
 def nullcheck_table(df: DataFrame) -> DataFrame:
@@ -71,7 +83,14 @@ def pivot(df: DataFrame, group_by: list[str], column: str, values: list, agg: st
             name = slugify_text(name)
         expr = F.when(_COMPARE[cmp](c, F.lit(v)), then_col).otherwise(else_col)
         if distinct:
-            aggregate = F.count_distinct(expr) if agg == "count" else _AGGS[agg](F.expr(f"DISTINCT {expr}"))
+            if agg == "count":
+                aggregate = F.count_distinct(expr)
+            elif agg == "sum":
+                aggregate = F.sum_distinct(expr)
+            elif agg in ("min", "max"):
+                aggregate = _AGGS[agg](expr)  # distinct does not change min or max
+            else:
+                raise ValueError("distinct pivots support count, sum, min and max")
         else:
             aggregate = _AGGS[agg](expr)
         aggs.append(aggregate.alias(name))

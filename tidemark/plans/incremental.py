@@ -40,13 +40,20 @@ DAYS_PER_COMMIT = 31
 
 
 def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
-                       full_refresh: bool = False) -> DataFrame:
-    """Refresh the stored fact table and return the committed result."""
+                       full_refresh: bool = False, lookback_days: int = 0) -> DataFrame:
+    """Refresh the stored fact table and return the committed result.
+
+    ``lookback_days`` moves the mark back so orders that arrive late, or on
+    the mark's own day, are picked up too; their rows are then updated by
+    the merge.  The default of 0 selects strictly after the mark.
+    """
     if full_refresh or not target.exists():
         target.write(fct_orders_unsorted(stg_orders, stg_payments))
         return target.read()
     current = target.read()
     mark = high_water_mark(current, "order_date", FLOOR_DATE)
+    if lookback_days:
+        mark = mark - dt.timedelta(days=lookback_days)
     delta = fct_orders_unsorted(rows_after_mark(stg_orders, "order_date", mark), stg_payments)
     delta = checkpointed(delta)  # computed once, read by the key check, the size check and the merge
     assert_unique_keys(delta, FACT_KEY)

@@ -55,14 +55,21 @@ def payments_per_order(stg_payments: DataFrame, successful_only: bool) -> DataFr
     )
 
 
-def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame,
+                  distinct_orders: bool = False, successful_only: bool = False) -> DataFrame:
     """One row per staged customer row with first and latest order date,
-    order-payment pair count and lifetime value over payments of any status.
-
-    An order without payments counts as one pair; a customer with no orders
-    gets NULL dates and zero figures.
+    order count and lifetime value.
+
+    By default the count is of order-payment pairs (an order without
+    payments counts once; each payment row of an order counts) and the
+    value sums payments of any status.  ``distinct_orders`` counts distinct
+    order ids instead, and ``successful_only`` sums only payments whose
+    status is exactly ``'success'``.  A customer with no orders gets NULL
+    dates and zero figures.
     """
-    per_order = payments_per_order(stg_payments, successful_only=False)
+    per_order = payments_per_order(stg_payments, successful_only=successful_only)
+    count = (F.count_distinct("order_id") if distinct_orders
+             else F.sum(F.coalesce(F.col("n_payments"), F.lit(1))))
     per_customer = (
         stg_orders.select("order_id", "customer_id", "order_date")
         .join(per_order, "order_id", "left")
@@ -70,7 +77,7 @@ def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame, stg_payments:
         .agg(
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("most_recent_order_date"),
-            F.sum(F.coalesce(F.col("n_payments"), F.lit(1))).alias("number_of_orders"),
+            count.alias("number_of_orders"),
             F.sum("amount").alias("lifetime_value"),
         )
     )

@@ -51,6 +51,6 @@ def upsert_payment_batch(state: VersionedTable, batch: DataFrame, batch_id: int)
     touched_orders = changed.select(F.col("orderid")).unionByName(
         changed.select(F.col("__old_order").alias("orderid"))).where(F.col("orderid").isNotNull()).distinct()
     latest = current.join(changed.select("id"), "id", "left_anti").unionByName(changed.select(*LATEST_COLUMNS))
-    recomputed = order_totals(latest.join(touched_orders, "orderid", "left_semi"))
+    recomputed = order_totals(latest.where(F.col("orderid").isNotNull()).join(touched_orders, "orderid", "left_semi"))
     totals = state.read_part("orders").join(touched_orders, "orderid", "left_anti").unionByName(recomputed)
     state.write_parts({"latest": latest, "orders": totals}, tag=str(batch_id))
