@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, data_dir
 from tidemark.jobs import reference_sql
-from tidemark.storage import VersionedTable, new_run_dir
+from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
 
@@ -30,17 +30,30 @@ def test_payments_upsert_over_many_batches(spark, scale):
     src = data_dir(scale)
     feed = _split(f"{src}/payments.parquet", 5, "_batched_at")
     run = new_run_dir(spark, "test-pay")
-    state = VersionedTable(spark, f"{run}/state")
+    state = payments.PaymentState(spark, f"{run}/state", buckets=8)
     writer = (parquet_stream(spark, feed, max_files_per_trigger=1).writeStream
-              .foreachBatch(lambda df, b: payments.upsert_payment_batch(state, df, b))
+              .foreachBatch(lambda df, b: state.apply(df, b))
               .option("checkpointLocation", f"{run}/ck"))
     run_until_caught_up(writer)
-    assert state.current_version() >= 5
-    assert_matches_sql(state.read_part("orders"), reference_sql("payments_stream_upsert"), src)
+    assert state.applied() >= 4
+    assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
     # A replayed batch id is recognised and skipped.
-    before = state.current_version()
-    payments.upsert_payment_batch(state, spark.read.parquet(feed), 0)
-    assert state.current_version() == before
+    state.apply(spark.read.parquet(feed), 0)
+    assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
+
+
+def test_payments_replay_after_partial_apply_counts_once(spark):
+    """A batch whose totals were written but whose completion mark was not is applied again safely."""
+    src = data_dir("odd")
+    feed = _split(f"{src}/payments.parquet", 3, "_batched_at")
+    files = sorted(os.listdir(feed))
+    state = payments.PaymentState(spark, new_run_dir(spark, "test-pay-replay"), buckets=4)
+    for i, name in enumerate(files):
+        state.apply(spark.read.parquet(os.path.join(feed, name)), i)
+    from tidemark.storage import write_text
+    write_text(spark, f"{state.root}/_applied", str(len(files) - 2))   # pretend the last mark was lost
+    state.apply(spark.read.parquet(os.path.join(feed, files[-1])), len(files) - 1)
+    assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
 
 
 @pytest.mark.parametrize("scale", ["odd"])
@@ -48,13 +61,12 @@ def test_hourly_counts_over_many_batches(spark, scale):
     src = data_dir(scale)
     feed = _split(f"{src}/visits_web.parquet", 4, "_loaded_at")
     run = new_run_dir(spark, "test-hourly")
-    target = VersionedTable(spark, f"{run}/table")
     counts = visits.hourly_host_counts(visits.dedupe_visits(parquet_stream(spark, feed, max_files_per_trigger=1)))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, b: visits.upsert_hourly_batch(target, df, b))
+              .foreachBatch(lambda df, b: visits.upsert_hourly_batch(f"{run}/hourly", df, b))
               .option("checkpointLocation", f"{run}/ck"))
     run_until_caught_up(writer)
-    assert_matches_sql(target.read(), reference_sql("visits_hourly_stream"), src)
+    assert_matches_sql(visits.hourly_table(spark, f"{run}/hourly"), reference_sql("visits_hourly_stream"), src)
 
 
 def test_dedupe_restart_adds_nothing(spark):

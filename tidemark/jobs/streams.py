@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.raw import table_path
-from tidemark.storage import VersionedTable, new_run_dir
+from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
 
@@ -22,24 +22,25 @@ def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "
 
 
 def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "10 days") -> DataFrame:
-    """Hourly views and visitors per host, upserted per micro-batch into a versioned table."""
+    """Hourly views and visitors per host, upserted per micro-batch into a day-partitioned table."""
     run = new_run_dir(spark, "visits_hourly_stream")
-    target = VersionedTable(spark, f"{run}/table")
     counts = visits.hourly_host_counts(
         visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web")), lateness))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: visits.upsert_hourly_batch(target, df, batch_id))
+              .foreachBatch(lambda df, batch_id: visits.upsert_hourly_batch(f"{run}/hourly", df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))
     run_until_caught_up(writer)
-    return target.read()
+    return visits.hourly_table(spark, f"{run}/hourly")
 
 
 def payments_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful dollars per order over the latest version of each streamed payment."""
     run = new_run_dir(spark, "payments_stream_upsert")
-    state = VersionedTable(spark, f"{run}/state")
-    writer = (parquet_stream(spark, table_path(source_dir, "payments")).writeStream
-              .foreachBatch(lambda df, batch_id: payments.upsert_payment_batch(state, df, batch_id))
+    source = table_path(source_dir, "payments")
+    # Size the state's buckets from the feed (a Parquet row count reads only footers).
+    state = payments.PaymentState(spark, f"{run}/state", payments.buckets_for(spark.read.parquet(source).count()))
+    writer = (parquet_stream(spark, source).writeStream
+              .foreachBatch(lambda df, batch_id: state.apply(df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))
     run_until_caught_up(writer)
-    return state.read_part("orders")
+    return state.totals()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.web import url_host
-from tidemark.storage import VersionedTable, checkpointed
+from tidemark.storage import checkpointed, path_exists, read_text, write_text
 
 EVENT_TIME = "__event_time"
 
@@ -43,17 +43,47 @@ def hourly_host_counts(deduped: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("views"), F.collect_set("customer_id").alias("ids"))
 
 
-def upsert_hourly_batch(target: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Replace the changed windows of the stored hourly table; skip a batch already committed."""
-    from tidemark.operators.incremental import merge_by_key
+def upsert_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Replace the changed windows of the stored hourly table.
 
-    tag = target.tag()
-    if (tag is not None and int(tag) >= batch_id) or batch.isEmpty():
+    The table is partitioned by the window's month.  A batch carries the
+    current totals of the windows it changed, which with the lateness
+    allowance lie in the last days, so only one or two month partitions are
+    read and rewritten (dynamic partition overwrite).  The table holds one
+    row per hour and host, so a month partition stays small however large
+    the feed grows.  Replacing totals is idempotent, so a replayed batch
+    writes the same values again.
+    """
+    spark = batch.sparkSession
+    if batch_id <= _applied(spark, path):
+        return
+    # The batch is computed once (its stateful aggregation included) and saved;
+    # every later step reads the saved rows.
+    rows = checkpointed(batch.select(
+        "window_start", "host", F.col("views").cast("bigint").alias("views"),
+        F.size("ids").cast("bigint").alias("visitors"),
+        F.trunc(F.to_date("window_start"), "month").alias("window_month")))
+    if rows.isEmpty():
+        write_text(spark, f"{path}/_applied", str(batch_id))
         return
-    rows = batch.select("window_start", "host", F.col("views").cast("bigint").alias("views"),
-                        F.size("ids").cast("bigint").alias("visitors"))
-    if target.exists():
-        rows = checkpointed(rows)
-        rows = merge_by_key(target.read(), rows, ["window_start", "host"], ["views", "visitors"],
-                            delta_rows=rows.count())
-    target.write(rows, tag=str(batch_id))
+    months = [r["window_month"] for r in rows.select("window_month").distinct().collect()]  # months touched
+    present = [m for m in months if path_exists(spark, f"{path}/table/window_month={m.isoformat()}")]
+    if present:
+        # Read only the touched months' folders, so no listing of the whole table is needed.
+        stored = spark.read.option("basePath", f"{path}/table").parquet(
+            *[f"{path}/table/window_month={m.isoformat()}" for m in present])
+        kept = stored.join(rows.select("window_start", "host"), ["window_start", "host"], "left_anti")
+        rows = checkpointed(kept.select(*rows.columns).unionByName(rows))  # saved before its source is replaced
+    (rows.repartition("window_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_month").parquet(f"{path}/table"))
+    write_text(spark, f"{path}/_applied", str(batch_id))
+
+
+def _applied(spark, path: str) -> int:
+    text = read_text(spark, f"{path}/_applied")
+    return int(text) if text else -1
+
+
+def hourly_table(spark, path: str) -> DataFrame:
+    """The stored hourly counts: ``(window_start, host, views, visitors)``."""
+    return spark.read.parquet(f"{path}/table").select("window_start", "host", "views", "visitors")
