@@ -175,28 +175,6 @@ class VersionedTable:
     def _tag_path(self, version: int) -> str:
         return f"{self.root}/_tags/{_VERSION_PREFIX}{version:06d}"
 
-    def write_parts(self, parts: dict[str, DataFrame], tag: str | None = None) -> int:
-        """Commit several DataFrames as one version (``v=<n>/<part>``), all or nothing.
-
-        Each part is written by Spark; the version's own ``_SUCCESS`` marker
-        is written last, so a version counts only once every part exists.
-        """
-        version = (self.current_version() or 0) + 1
-        while path_exists(self.spark, self.version_path(version)):
-            version += 1
-        if tag is not None:
-            write_text(self.spark, self._tag_path(version), tag)
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{self.version_path(version)}/{name}")
-        write_text(self.spark, f"{self.version_path(version)}/_SUCCESS", "")
-        return version
-
-    def read_part(self, part: str, version: int | None = None) -> DataFrame:
-        version = self.current_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.version_path(version)}/{part}")
-
     def tag(self, version: int | None = None) -> str | None:
         version = self.current_version() if version is None else version
         if version is None:
