@@ -23,6 +23,7 @@ def column_list(df: DataFrame) -> str:
 
 
 def estimated_size_mb(row_count: Column, column_count: int) -> Column:
+    """Rough size in MB: rows times columns times 100 bytes."""
     return (row_count * F.lit(column_count) * F.lit(BYTES_PER_CELL) / F.lit(1024 * 1024)).cast("double")
 
 

@@ -19,5 +19,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a SQL statement of their result."""
     folder = resources.files("tidemark.jobs").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -12,6 +12,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One table of the source folder, as stored."""
     return read_table(spark, source_dir, name)
 
 

@@ -10,21 +10,25 @@ from tidemark.jobs._io import broadcast_if_small, table
 
 
 def cents_to_dollars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment amounts in dollars next to the raw cents."""
     p = table(spark, source_dir, "payments")
     return p.select("id", "amount", fn.cents_to_dollars("amount").alias("amount_dollars"))
 
 
 def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A hashed key of customer, day and status for each order load."""
     o = table(spark, source_dir, "shop_orders")
     return o.select("id", fn.surrogate_key("user_id", "order_date", "status").alias("order_key"))
 
 
 def safe_add(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A NULL-safe sum of three numeric columns of each page view."""
     v = table(spark, source_dir, "visits_web")
     return v.select("visit_id", fn.safe_add("duration_ms", "customer_id", "visit_id").alias("total"))
 
 
 def safe_subtract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A NULL-safe difference of subscription figures."""
     s = table(spark, source_dir, "subscriptions")
     return s.select("subscription_id",
                     fn.safe_subtract("fee_cents", F.col("customer_id") % 1000, F.lit(0)).cast("bigint").alias("diff"))
@@ -41,6 +45,7 @@ def safe_divide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def width_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment amounts placed in ten equal buckets of 0 to 1,000 dollars."""
     p = table(spark, source_dir, "payments")
     return p.select("id", "amount", fn.width_bucket("amount", 0, 100000, 10).cast("bigint").alias("bucket"))
 
@@ -68,16 +73,19 @@ def haversine_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host of each page URL."""
     v = table(spark, source_dir, "visits_web")
     return v.select("visit_id", fn.url_host("page_url").alias("host"))
 
 
 def url_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path of each page URL."""
     v = table(spark, source_dir, "visits_web")
     return v.select("visit_id", fn.url_path("page_url").alias("path"))
 
 
 def url_parameter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values of the utm_source, utm_medium and id parameters of each page URL."""
     v = table(spark, source_dir, "visits_web")
     return v.select(
         "visit_id",
@@ -88,5 +96,6 @@ def url_parameter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slugify(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store names as safe identifiers."""
     s = table(spark, source_dir, "stores")
     return s.select("store_id", fn.slugify("store_name").alias("slug"))

@@ -15,6 +15,7 @@ from tidemark.sources.sinks import stored_table
 
 
 def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of each order with a clean status."""
     return history.latest_orders(table(spark, source_dir, "shop_orders"))
 
 
@@ -36,20 +37,24 @@ def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subscription_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription periods that are invalid or run into the next period."""
     return history.subscription_overlaps(table(spark, source_dir, "subscriptions"))
 
 
 def first_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order revenue credited to the source of the first tagged visit of each customer."""
     orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     return attribution.first_touch_attribution(table(spark, source_dir, "visits_web"),
                                                fct_orders_unsorted(orders, payments))
 
 
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods during which each order kept one status."""
     return history.order_status_history(table(spark, source_dir, "shop_orders"))
 
 
 def sessionized_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of logged-in page views, split by 30 minutes of inactivity."""
     from tidemark.plans.sessions import sessionize
 
     return sessionize(table(spark, source_dir, "visits_web"))

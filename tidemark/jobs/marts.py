@@ -13,14 +13,17 @@ from tidemark.sources.sinks import publish_view
 
 
 def staged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged customers, published as the view ``stg_customers``."""
     return publish_view(staging.stg_customers(read_source(spark, source_dir, CUSTOMERS)), "stg_customers")
 
 
 def staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders, published as the view ``stg_orders``."""
     return publish_view(staging.stg_orders(read_source(spark, source_dir, ORDERS)), "stg_orders")
 
 
 def staged_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payments in dollars, published as the view ``stg_payments``."""
     return publish_view(staging.stg_payments(read_source(spark, source_dir, PAYMENT)), "stg_payments")
 
 
@@ -31,18 +34,22 @@ def staged(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged customers view."""
     return staged_customers(spark, source_dir)
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged orders view."""
     return staged_orders(spark, source_dir)
 
 
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged payments view."""
     return staged_payments(spark, source_dir)
 
 
 def orders_pivoted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful payment dollars per order and method, as a view."""
     return publish_view(marts.orders_pivoted(staged_payments(spark, source_dir)), "orders_pivoted")
 
 
@@ -58,6 +65,7 @@ def dim_customers(spark: SparkSession, source_dir: str, profile: bool = True) ->
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the order fact table; return it newest first."""
     orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     stored = store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")
     return marts.sort_fct_orders(stored)
@@ -65,11 +73,13 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_daily_orders(spark: SparkSession, source_dir: str,
                           start: dt.date = dt.date(2018, 1, 1), end: dt.date = dt.date(2018, 4, 1)) -> DataFrame:
+    """Build and store daily order counts per customer over a calendar."""
     orders = staged_orders(spark, source_dir)
     return store_table(marts.customer_daily_orders(spark, orders, start, end), "customer_daily_orders")
 
 
 def negative_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments sum below zero; empty means the data test passes."""
     return marts.negative_payment_totals(staged_payments(spark, source_dir))
 
 
@@ -91,6 +101,7 @@ def mart_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the nightly build and return the row count of every model."""
     from tidemark.plans.build import build_marts as build
 
     report, _ = build(spark, source_dir)
@@ -141,6 +152,7 @@ def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime =
 
 
 def model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statistics of the orders table."""
     from tidemark.checks.profile import model_stats as stats
     from tidemark.jobs._io import table
 
@@ -148,6 +160,7 @@ def model_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality report of the orders table."""
     from tidemark.checks.profile import quality_report as report
     from tidemark.jobs._io import table
 

@@ -33,15 +33,18 @@ def filter_predicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views without agent, URL and load time, columns renamed."""
     v = table(spark, source_dir, "visits_web")
     return reshape.star(v, exclude=["USER_AGENT", "Page_URL", "_loaded_at"], prefix="w_", suffix="_v")
 
 
 def nullcheck_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with empty strings as NULL."""
     return reshape.nullcheck_table(table(spark, source_dir, "customers"))
 
 
 def base_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with lower-cased column names."""
     return reshape.lowercase_columns(table(spark, source_dir, "shop_orders"))
 
 
@@ -55,6 +58,7 @@ def pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unpivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription plan and dates as (field_name, value) rows."""
     s = table(spark, source_dir, "subscriptions")
     return reshape.unpivot(s, exclude=["subscription_id", "customer_id"], remove=["fee_cents"])
 
@@ -75,18 +79,21 @@ def date_spine(spark: SparkSession, source_dir: str, end: dt.date = dt.date(2020
 
 
 def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders left-joined to their payments."""
     o = table(spark, source_dir, "shop_orders").select("id", "user_id", "order_date")
     p = table(spark, source_dir, "payments").select("orderid", "amount")
     return o.join(p, o["id"] == p["orderid"], "left").select("id", "user_id", "order_date", "orderid", "amount")
 
 
 def join_anti(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments whose order does not exist."""
     p = table(spark, source_dir, "payments")
     o = table(spark, source_dir, "shop_orders").select(F.col("id").alias("order_id"))
     return p.where(F.col("orderid").isNotNull()).join(o, F.col("orderid") == F.col("order_id"), "left_anti")
 
 
 def join_full_outer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web and app row counts per customer side by side."""
     w = table(spark, source_dir, "visits_web").groupBy("customer_id").agg(F.count(F.lit(1)).alias("web_rows"))
     a = table(spark, source_dir, "visits_app").groupBy(F.col("customer_id").alias("app_customer_id")) \
         .agg(F.count(F.lit(1)).alias("app_rows"))
@@ -118,11 +125,13 @@ def agg_grouped(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_having(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with more than 100 order loads."""
     o = table(spark, source_dir, "shop_orders")
     return o.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 100)
 
 
 def agg_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sessions and customers per visit day."""
     v = table(spark, source_dir, "visits_web")
     return v.groupBy(F.to_date("visited_at").alias("visit_day")).agg(
         F.count_distinct("session_id").alias("n_sessions"),
@@ -132,6 +141,7 @@ def agg_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_conditional(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditional payment sums and counts per order."""
     p = table(spark, source_dir, "payments")
     return p.groupBy("orderid").agg(
         F.sum(F.when(F.col("status") == "success", F.col("amount")).otherwise(F.lit(0))).alias("success_cents"),
@@ -141,6 +151,7 @@ def agg_conditional(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five commonest methods of successful payments, or a default."""
     p = table(spark, source_dir, "payments")
     return top_values(p, "paymentmethod", max_records=5, default=["none"], where="status = 'success'")
 
@@ -176,35 +187,41 @@ def window_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def window_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next period start of each subscription and a last-period flag."""
     s = table(spark, source_dir, "subscriptions").select("subscription_id", "customer_id", "valid_from", "valid_to")
     order = [F.col("valid_from").asc_nulls_last(), F.col("valid_to").asc_nulls_last(), F.col("subscription_id")]
     return neighbor(s, ["customer_id"], order, "valid_from", "next_valid_from", "next", last_flag="is_last")
 
 
 def sort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders numbered in a total order, newest first."""
     o = table(spark, source_dir, "shop_orders").select("id", "order_date", "_etl_loaded_at")
     order = [F.col("order_date").desc_nulls_first(), F.col("id").asc(), F.col("_etl_loaded_at").asc()]
     return with_row_position(o, order, "row_pos")
 
 
 def dev_limit(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """The first 100 orders outside production targets, all orders in production."""
     o = table(spark, source_dir, "shop_orders")
     return cap_rows(o, target, [F.col("id").asc(), F.col("_etl_loaded_at").asc()], cap=100)
 
 
 def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web views and app events in one table."""
     web = table(spark, source_dir, "visits_web")
     app = table(spark, source_dir, "visits_app")
     return sets.union_relations([("visits_web", web), ("visits_app", app)])
 
 
 def union_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer sightings from web and app by position."""
     web = table(spark, source_dir, "visits_web").select("customer_id", F.col("visited_at").alias("seen_at"))
     app = table(spark, source_dir, "visits_app").select("customer_id", "occurred_at")
     return web.union(app)
 
 
 def except_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web customers never seen in the app."""
     web = table(spark, source_dir, "visits_web").select("customer_id")
     app = table(spark, source_dir, "visits_app").select("customer_id")
     return sets.except_distinct(web, app)

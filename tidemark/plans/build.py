@@ -62,6 +62,7 @@ def profile_table(df: DataFrame, table_name: str, row_threshold: int, quality: d
 
 def profile_dim_customers(stored: DataFrame, run_id: str | None = None,
                           run_at: dt.datetime | None = None) -> DataFrame | None:
+    """Profile the stored dim_customers as its build requires."""
     return profile_table(stored, "dim_customers", DIM_CUSTOMERS_ROW_THRESHOLD, DIM_CUSTOMERS_QUALITY,
                          run_id, run_at)
 

@@ -46,6 +46,7 @@ def relations_by_prefix(spark: SparkSession, schema: str, prefix: str, exclude:
 
 
 def union_tables(spark: SparkSession, names: list[str], source_column_name: str | None = SOURCE_COLUMN) -> DataFrame:
+    """Union the named catalog tables with an origin column."""
     if not names:
         raise ValueError("no table matches the pattern")
     return union_relations([(n, spark.table(n)) for n in names], source_column_name=source_column_name)
@@ -59,4 +60,5 @@ def union_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern: st
 
 def union_by_prefix(spark: SparkSession, schema: str, prefix: str, exclude: str = "",
                     descending: bool = False) -> DataFrame:
+    """All tables of a schema starting with ``prefix`` as one table."""
     return union_tables(spark, relations_by_prefix(spark, schema, prefix, exclude, descending))

@@ -50,6 +50,7 @@ SHOP_SOURCES = (CUSTOMERS, ORDERS, PAYMENT)
 
 
 def table_path(source_dir: str, table: str) -> str:
+    """Path of one table in a source folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 

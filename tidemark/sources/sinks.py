@@ -16,14 +16,17 @@ from tidemark.storage import VersionedTable, checkpoint_root, path_exists
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """Folder of the stored tables under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidemark/warehouse"
 
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder of one stored table."""
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
 
 
 def stored_table(spark: SparkSession, name: str, root: str | None = None) -> VersionedTable:
+    """A stored table as a versioned table."""
     return VersionedTable(spark, table_location(spark, name, root))
 
 

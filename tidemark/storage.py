@@ -75,11 +75,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return []
@@ -97,6 +99,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 text file, or None when missing."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return None
