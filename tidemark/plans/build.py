@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,13 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     orders = publish_view(staging.stg_orders(read_source(spark, source_dir, ORDERS)), "stg_orders")
     payments = publish_view(staging.stg_payments(read_source(spark, source_dir, PAYMENT)), "stg_payments")
     pivoted = publish_view(marts.orders_pivoted(payments), "orders_pivoted")
-    dim = materialize_table(marts.dim_customers(customers, orders, payments), "dim_customers", root)
-    profile_dim_customers(dim)
-    fct = materialize_table(marts.fct_orders_unsorted(orders, payments), "fct_orders", root)
-    daily = materialize_table(marts.customer_daily_orders(spark, orders), "customer_daily_orders", root)
+    # The three tables are independent: their write jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        dim_f = pool.submit(materialize_table, marts.dim_customers(customers, orders, payments), "dim_customers", root)
+        fct_f = pool.submit(materialize_table, marts.fct_orders_unsorted(orders, payments), "fct_orders", root)
+        daily_f = pool.submit(materialize_table, marts.customer_daily_orders(spark, orders),
+                              "customer_daily_orders", root)
+        dim, fct, daily = dim_f.result(), fct_f.result(), daily_f.result()
 
     built = [("stg_customers", "view", customers), ("stg_orders", "view", orders),
              ("stg_payments", "view", payments), ("orders_pivoted", "view", pivoted),
@@ -103,5 +107,10 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
         "stg_customers": customers, "stg_orders": orders, "stg_payments": payments,
         "dim_customers": dim, "fct_orders": fct,
     })
-    test_report = materialize_table(tests, "test_reports/mart_contracts", root)
+    # Profiling the stored dimension and storing the test report are independent too.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profiled = pool.submit(profile_dim_customers, dim)
+        stored_tests = pool.submit(materialize_table, tests, "test_reports/mart_contracts", root)
+        profiled.result()
+        test_report = stored_tests.result()
     return report, test_report
