@@ -72,3 +72,13 @@ def test_refresh_rejects_repeated_keys_and_keeps_target(spark):
     with pytest.raises(RepeatedKeyError):
         refresh_fct_orders(target, orders, payments)
     assert [tuple(r)[1] for r in target.read().collect()] == [1]
+
+
+def test_replay_job_resumes_and_matches_loops(spark):
+    from tidemark.jobs.marts import fct_orders_replay
+
+    src = data_dir("sf0.001")
+    first = [tuple(r) for r in fct_orders_replay(spark, src).collect()]
+    again = [tuple(r) for r in fct_orders_replay(spark, src).collect()]
+    expected = brute_replay(pd.read_parquet(f"{src}/shop_orders.parquet"), pd.read_parquet(f"{src}/payments.parquet"))
+    assert not bag_diff(first, expected) and not bag_diff(again, expected)

@@ -190,3 +190,19 @@ def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild fct_orders in full as a new committed version and read it back."""
     orders, payments = staged_orders(spark, source_dir), staged_payments(spark, source_dir)
     return store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")
+
+
+def fct_orders_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the order facts by replaying every load day through the incremental refresh.
+
+    The target is kept per source folder, so running the job again resumes
+    after the last committed day (and finds nothing left to do).
+    """
+    import hashlib
+
+    from tidemark.plans.incremental import replay_fct_orders
+    from tidemark.sources.sinks import stored_table
+
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    target = stored_table(spark, f"fct_orders_replay/{digest}")
+    return replay_fct_orders(target, staged_orders(spark, source_dir), staged_payments(spark, source_dir))
