@@ -72,13 +72,18 @@ def neighbor(
         shift(F.col("__edge_value")).over(ws).alias("__across"),
         F.lead(F.lit(1)).over(ws).isNull().alias("__last_bucket"),
     )
+    # Only the edge rows need the neighbouring bucket; the rest pass through
+    # without moving, so the join shuffles about one row per key and bucket.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(b) == F.col("__sb")]
-    joined = keyed.join(summary, cond, "left")
-    return joined.select(
+    edges = keyed.where(F.col("__edge") | F.col("__end")).join(summary, cond, "left").select(
         *df.columns,
         F.when(F.col("__edge"), F.col("__across")).otherwise(F.col(name)).alias(name),
-        *([(F.col("__end") & F.col("__last_bucket")).alias(last_flag)] if last_flag else []),
+        *([F.when(F.col("__end"), F.coalesce(F.col("__last_bucket"), F.lit(True))).otherwise(F.lit(False))
+           .alias(last_flag)] if last_flag else []),
     )
+    inner = keyed.where(~(F.col("__edge") | F.col("__end"))).select(
+        *df.columns, F.col(name), *([F.lit(False).alias(last_flag)] if last_flag else []))
+    return inner.unionByName(edges)
 
 
 def first_row_per_group(df: DataFrame, partition_by: list[str], order_by: list[str],
@@ -149,6 +154,9 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*[renamed[k] for k in keys], "__sb",
                              F.last("__bucket_last", ignorenulls=True).over(earlier).alias("__earlier"))
+    # Only rows with no value yet in their bucket need the earlier buckets.
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(b) == F.col("__sb")]
-    joined = keyed.join(summary, cond, "left")
-    return joined.select(*df.columns, F.coalesce(F.col("__local"), F.col("__earlier")).alias(name))
+    lacking = keyed.where(F.col("__local").isNull()).join(summary, cond, "left").select(
+        *df.columns, F.col("__earlier").alias(name))
+    found = keyed.where(F.col("__local").isNotNull()).select(*df.columns, F.col("__local").alias(name))
+    return found.unionByName(lacking)
