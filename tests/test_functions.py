@@ -75,3 +75,17 @@ def test_slugify(spark):
     got = [r[0] for r in spark.createDataFrame(names, "s string").select(fn.slugify("s")).collect()]
     assert got == ["_saltmarsh_plaza_4_", "_247_ashford_vale", "", "", "zo_caf"]
     assert [fn.slugify_text(n[0]) for n in names] == got
+
+
+def test_hour_start_ignores_daylight_saving(spark):
+    from tidemark.functions.time import hour_start
+
+    df = spark.createDataFrame([(dt.datetime(2019, 3, 10, 2, 30),), (dt.datetime(2019, 11, 3, 1, 45),), (None,)],
+                               "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(hour_start("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2019, 3, 10, 2), dt.datetime(2019, 11, 3, 1), None]

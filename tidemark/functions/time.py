@@ -18,3 +18,14 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the hour of a ``timestamp_ntz`` value, from its wall-clock fields.
+
+    ``date_trunc`` reads the value as an instant in the session time zone,
+    which folds hours together on daylight-saving days; building the result
+    from year, month, day and hour involves no time zone at all.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

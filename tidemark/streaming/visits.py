@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import hour_start
 from tidemark.functions.web import url_host
 from tidemark.storage import checkpointed, path_exists, read_text, write_text
 
@@ -38,7 +39,7 @@ def hourly_host_counts(deduped: DataFrame) -> DataFrame:
     """
     return deduped.groupBy(
         F.window(EVENT_TIME, "1 hour").alias("__window"),
-        F.date_trunc("hour", F.col("visited_at")).cast("timestamp_ntz").alias("window_start"),
+        hour_start("visited_at").alias("window_start"),
         F.lower(url_host("page_url")).alias("host"),
     ).agg(F.count(F.lit(1)).alias("views"), F.collect_set("customer_id").alias("ids"))
 
