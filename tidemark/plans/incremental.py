@@ -21,6 +21,7 @@ day, and a restart resumes after the last committed day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tidemark.operators.incremental import (
     FLOOR_DATE, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
-from tidemark.storage import VersionedTable, checkpointed
+from tidemark.storage import VersionedTable, checkpointed, path_exists
 
 FACT_COLUMNS = ["order_date", "order_id", "customer_id", "amount"]
 FACT_KEY = ["order_id"]
@@ -156,35 +157,48 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
                       days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
     """Replay every load day of ``stg_orders`` through the incremental refresh.
 
-    The change rows of all remaining days are computed once and
-    checkpointed; then each batch of ``days_per_commit`` days is merged
-    into the target and committed as one version tagged with its last day,
-    so a restart resumes after the last committed day.  A day whose change
-    set repeats an order stops the replay with the target of the day before.
+    The change rows of all remaining days are computed once and written as
+    Parquet partitioned by batch number, so each batch reads only its own
+    rows; then each batch of ``days_per_commit`` days is merged into the
+    target and committed as one version tagged with its last day, so a
+    restart resumes after the last committed day.  A day whose change set
+    repeats an order stops the replay with the target of the day before.
     """
+    spark = stg_orders.sparkSession
     tag = target.tag()
     if tag and tag.endswith(_STOPPED):
         return target.read()
     done = dt.date.fromisoformat(tag) if tag else None
     resumed = target.exists() and done is not None
-    current = target.read() if resumed else None
-    start_mark = high_water_mark(current, "order_date", FLOOR_DATE) if resumed else None
-    changes, initial = replay_changes(stg_orders, stg_payments, done if resumed else None, start_mark)
-    changes = checkpointed(changes)
-    # Load days still to replay (one row per calendar day) and the first day that repeats an order.
+    # Load days still to replay: one row per calendar day, collected to plan the batches.
     days = [r["day"] for r in stg_orders.select(F.to_date("_etl_loaded_at").alias("day")).distinct()
             .where(F.col("day").isNotNull() & (F.lit(done).isNull() | (F.col("day") > F.lit(done))))
             .orderBy("day").collect()]
-    stop_day = changes.groupBy("day", "order_id").count().where(F.col("count") > 1) \
-        .agg(F.min("day").alias("d")).first()["d"]
     if not days:
         return target.read()
+    current = target.read() if resumed else None
+    start_mark = high_water_mark(current, "order_date", FLOOR_DATE) if resumed else None
+    changes, initial = replay_changes(stg_orders, stg_payments, done if resumed else None, start_mark)
+
+    # Batch number of every day (one row per day, so broadcast), and the change rows by batch.
+    day_batches = spark.createDataFrame([(d, i // days_per_commit) for i, d in enumerate(days)],
+                                        "day date, batch int")
+    changes_path = f"{target.root}/_replay_changes/{uuid.uuid4().hex[:12]}"
+    changes.join(F.broadcast(day_batches), "day").write.partitionBy("batch").parquet(changes_path)
+    all_changes = spark.read.parquet(changes_path)
+    stop_day = all_changes.groupBy("day", "order_id").count().where(F.col("count") > 1) \
+        .agg(F.min("day").alias("d")).first()["d"]
+
     slots = current if resumed else initial
-    for i in range(0, len(days), days_per_commit):
+    for number, i in enumerate(range(0, len(days), days_per_commit)):
         batch = [d for d in days[i:i + days_per_commit] if stop_day is None or d < stop_day]
         stopping = stop_day is not None and (not batch or batch[-1] < days[min(i + days_per_commit, len(days)) - 1])
         if batch:
-            day_changes = changes.where((F.col("day") >= F.lit(batch[0])) & (F.col("day") <= F.lit(batch[-1])))
+            part = f"{changes_path}/batch={number}"
+            day_changes = (spark.read.parquet(part) if path_exists(spark, part)
+                           else all_changes.drop("batch").limit(0))
+            if stopping:
+                day_changes = day_changes.where(F.col("day") < F.lit(stop_day))
             label = batch[-1].isoformat() + (f"|{_STOPPED}" if stopping else "")
             target.write(apply_changes(slots, day_changes), tag=label)
         elif target.exists():
