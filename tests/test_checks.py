@@ -176,3 +176,24 @@ def test_model_stats_and_quality_report(spark):
     assert report["summary"] == (80.0, "warn")
     exact = spark.createDataFrame([(i, None if i < 5 else i) for i in range(100)], "id int, n int")
     assert {r.check_name: r.outcome for r in quality_report(exact, ["n"]).collect()}["null:n"] == "error"
+
+
+def test_suite_stores_each_checks_rows(spark):
+    from tidemark.sources.sinks import stored_table
+
+    orders = spark.createDataFrame([(1, None), (1, 5), (2, None)], "id int, user_id int")
+    checks = [SuiteCheck("ids", orders, "unique", "id"), SuiteCheck("users", orders, "not_null", "user_id")]
+    report = {r.check_name: r.failures for r in run_suite(checks, store_failures_as="suite_test").collect()}
+    assert report == {"ids": 1, "users": 2}
+    assert stored_table(spark, "failures/suite_test/users").read().count() == 2
+    assert stored_table(spark, "failures/suite_test/ids").read().count() == 1
+
+
+def test_freshness_on_empty_and_stale_sources(spark):
+    from tidemark.checks.freshness import freshness
+
+    loads = spark.createDataFrame([(dt.datetime(2019, 12, 30, 12),)], "t timestamp_ntz")
+    empty = loads.where("t is null")
+    got = {r.source_table: (r.most_recent, r.stale) for r in freshness(
+        [("a", loads, "t"), ("b", empty, "t")], as_of=dt.datetime(2020, 1, 2)).collect()}
+    assert got == {"a": (dt.datetime(2019, 12, 30, 12), True), "b": (None, False)}
