@@ -237,7 +237,8 @@ def relationships_where(df: DataFrame, column: str, to: DataFrame, field: str,
     """Non-NULL child keys missing from the parent after filtering both sides:
     ``(id, right_id)`` with ``right_id`` always NULL."""
     child = df.where(F.expr(from_condition)).where(F.col(column).isNotNull()).select(F.col(column).alias("id"))
-    parent = to.where(F.expr(to_condition)).select(F.col(field).alias("__parent")).where(F.col("__parent").isNotNull())
+    parent = to.where(F.expr(to_condition)).select(F.col(field).alias("__parent")) \
+        .where(F.col("__parent").isNotNull()).distinct()
     orphans = child.join(parent, child["id"] == parent["__parent"], "left_anti")
     return orphans.select("id", F.lit(None).cast(child.schema["id"].dataType).alias("right_id"))
 

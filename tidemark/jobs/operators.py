@@ -88,7 +88,7 @@ def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_anti(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments whose order does not exist."""
     p = table(spark, source_dir, "payments")
-    o = table(spark, source_dir, "shop_orders").select(F.col("id").alias("order_id"))
+    o = table(spark, source_dir, "shop_orders").select(F.col("id").alias("order_id")).distinct()
     return p.where(F.col("orderid").isNotNull()).join(o, F.col("orderid") == F.col("order_id"), "left_anti")
 
 

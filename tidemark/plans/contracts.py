@@ -112,7 +112,7 @@ def run_column_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> Data
         for t in mine:
             if t.test == "relationships":
                 child = df.where(F.col(t.column).isNotNull()).select(F.col(t.column).alias("k"))
-                parent = models[t.to_model].select(F.col(t.to_column).alias("k"))
+                parent = models[t.to_model].select(F.col(t.to_column).alias("k")).distinct()
                 orphans = child.join(parent, "k", "left_anti").agg(F.count(F.lit(1)).alias("n"))
                 parts.append(_report_row(orphans, t, F.col("n")))
     report = parts[0]
