@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
                 if out is None:
                     name = f"{TaskContext.get().taskAttemptId()}-{number}.warc.gz"
                     raw = store.open_output_stream(f"{root}/{name}", compression=None)
-                    out, written = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=1, mtime=0), 0
+                    out, written = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6, mtime=0), 0
                 written += out.write(page_record(*(value.as_py() for value in row), date))
                 if written >= archive_bytes:
                     out.close(), raw.close()
