@@ -22,11 +22,14 @@ from tidemark.llm.words import WORD
 from tidemark.storage import checkpointed
 
 #: Documents whose chances one task settles together.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 
 #: Documents of a source that land together; two more may be open from the flight.
 LANDING_ROWS = 12
 
+#: A document of more than so many times the mean size is a giant.
+_GIANT = 4
+
 _SURE = 1e-9
 
 
@@ -51,6 +54,26 @@ def targets(sizes: Sequence[float], weights: Sequence[float], most_repeats: floa
         full.update(above)
 
 
+def settle_giants(sizes: Sequence[int], chances: Sequence[float], rng: random.Random) -> list[float]:
+    """The chances after documents far longer than the others are taken or left.
+
+    A giant would stay open to the end, and no few others could make up for it.
+    So each is decided by its chance, and all the others' chances move together to
+    keep the expected words.  Where they can't, the giant is decided the other way.
+    """
+    settled, limit = np.array(chances, float), _GIANT * sum(sizes) / max(1, len(sizes))
+    still_open = [i for i, c in enumerate(chances) if 0 < c < 1]
+    others = [i for i in still_open if sizes[i] <= limit]
+    before = words = sum(sizes[i] * chances[i] for i in others)
+    most = before / max((chances[i] for i in others), default=1)
+    for i in sorted((i for i in still_open if sizes[i] > limit), key=lambda i: -sizes[i]):
+        ways = [(way, words + sizes[i] * (chances[i] - way)) for way in ((1.0, 0.0) if rng.random() < chances[i] else (0.0, 1.0))]
+        settled[i], words = min(ways, key=lambda way: max(0.0, -way[1], way[1] - most))
+    if before:
+        settled[others] = np.clip(settled[others] * words / before, 0, 1)
+    return settled.tolist()
+
+
 def _step(chance: list[float], direction: Sequence[float]) -> float:
     """How far the chances can move along the direction before one is 0 or 1."""
     return min(((1 - c) / d if d > 0 else -c / d) for c, d in zip(chance, direction) if d)
@@ -103,7 +126,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Sources in code point
     order, null last, have ``weights`` in turn.  Returns ``doc_id``, ``source``,
     ``size`` (words of the text; 0 for null), ``source_size``, ``target`` (of the
-    source) and ``copies``.  Reruns agree.  Repeated rows count as documents of
+    source) and ``copies``.  Chances are settled in blocks of about ``block_rows``
+    documents, which together should be far longer than any one.  Reruns agree.  Repeated rows count as documents of
     their own.  There are as many rows of sources on the driver as there are
     sources, but no documents.
     """
@@ -123,6 +147,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int
         rows = rows.iloc[rng.sample(range(len(rows)), len(rows))]
         sizes, chance, last = rows["size"].tolist(), rows["chance"].tolist(), rows["blocks"].iloc[0] == 1
         flying = max(0, len(rows) - LANDING_ROWS) if last else len(rows)
+        chance = settle_giants(sizes, chance, rng)
         chance = settle(sizes[:flying], chance[:flying], rng) + chance[flying:]
         return rows.assign(chance=land(sizes, chance) if last else chance)
 

@@ -111,10 +111,10 @@ def kth_largest(values: DataFrame, k: int) -> float | None:
     return low
 
 
-def _scored(docs: DataFrame, good_ids: DataFrame, k: int | None, seed: int) -> tuple[DataFrame, np.ndarray, float]:
+def _scored(docs: DataFrame, good_ids: DataFrame, k: int | None, seed: int, prior_tokens: int) -> tuple[DataFrame, np.ndarray, float]:
     """Each document's ``log_weight`` and ``key``, the ratios behind them, and the smallest key kept."""
     good = good_ids.select("doc_id").distinct().withColumn("good", F.lit(True))
-    ratios = fit(docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left"))
+    ratios = fit(docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left"), prior_tokens=prior_tokens)
     weight = docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
     scored = checkpointed(weight.withColumn("key", F.col("log_weight") + gumbel(F.col("doc_id"), seed)))
     if k is None:
@@ -123,7 +123,7 @@ def _scored(docs: DataFrame, good_ids: DataFrame, k: int | None, seed: int) -> t
     return scored, ratios, cut if cut is not None else -np.inf if k else np.inf
 
 
-def resample(docs: DataFrame, good_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, good_ids: DataFrame, k: int | None = None, seed: int = 0, prior_tokens: int = PRIOR_TOKENS) -> DataFrame:
     """``doc_id``, ``log_weight`` and ``kept`` of each document: k of them are kept.
 
     ``good_ids`` names documents (``doc_id``) known to be good; it is broadcast,
@@ -132,13 +132,13 @@ def resample(docs: DataFrame, good_ids: DataFrame, k: int | None = None, seed: i
     the number of good documents.  Null and empty texts have weight 1.  Rows that
     tie with the last one kept are kept too.
     """
-    scored, _, cut = _scored(docs, good_ids, k, seed)
+    scored, _, cut = _scored(docs, good_ids, k, seed, prior_tokens)
     return scored.select("doc_id", "log_weight", (F.col("key") >= cut).alias("kept"))
 
 
-def resampled(docs: DataFrame, good_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resampled(docs: DataFrame, good_ids: DataFrame, k: int | None = None, seed: int = 0, prior_tokens: int = PRIOR_TOKENS) -> DataFrame:
     """The rows of ``docs`` that ``resample`` keeps, with all their columns."""
-    _, ratios, cut = _scored(docs, good_ids, k, seed)
+    _, ratios, cut = _scored(docs, good_ids, k, seed, prior_tokens)
     return docs.where(log_weight(F.col("text"), ratios) + gumbel(F.col("doc_id"), seed) >= cut)
 
 

@@ -80,7 +80,7 @@ def _spelled(items: Sequence) -> tuple[set[str] | None, Query]:
                 exact = once | {""}
             elif least == most and once is not None:
                 exact = {"".join(p) for p in product(once, repeat=least)} if len(once) ** least <= _MOST_STRINGS else None
-            inner = inner if least else []
+            inner = (inner if once is None else _required(once)) if least else []
         if exact is not None and len(strings) * len(exact) <= _MOST_STRINGS:
             strings = {a + b for a in strings for b in exact}
             continue
