@@ -87,7 +87,7 @@ def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether the rules keep it."""
     checked = quality_rules.apply_rules(read_table(spark, source_dir, "documents"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return checked.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("rejected_by").isNull())
+    return checked.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("rejected_by").isNull()).drop("rejected_by")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
