@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, data_dir
-from tidemark.jobs import reference_sql
+from tidemark.jobs import reference_sql, streams
 from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
@@ -42,20 +42,51 @@ def test_payments_upsert_over_many_batches(spark, scale):
     assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
 
 
-def test_payments_replay_after_partial_apply_counts_once(spark):
-    """A batch whose totals were written but whose completion mark was not is applied again safely."""
+@pytest.mark.parametrize("writes", [1, 2])
+def test_payments_batch_stopped_after_a_write_runs_again(spark, monkeypatch, writes):
+    """A batch stopped before its commit leaves the tables as they were, and counts once when it runs again."""
     src = data_dir("odd")
     feed = _split(f"{src}/payments.parquet", 3, "_batched_at")
-    files = sorted(os.listdir(feed))
+    batches = [spark.read.parquet(os.path.join(feed, name)) for name in sorted(os.listdir(feed))]
     state = payments.PaymentState(spark, new_run_dir(spark, "test-pay-replay"), buckets=4)
-    for i, name in enumerate(files):
-        state.apply(spark.read.parquet(os.path.join(feed, name)), i)
-    from tidemark.storage import write_text
-    write_text(spark, f"{state.root}/_applied", str(len(files) - 2))   # pretend the last mark was lost
-    state.apply(spark.read.parquet(os.path.join(feed, files[-1])), len(files) - 1)
+    for i, batch in enumerate(batches[:-1]):
+        state.apply(batch, i)
+    before, done, write = sorted(map(str, state.totals().collect())), [], state.write
+
+    def stopped(*args):
+        write(*args)
+        done.append(args[0])
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        return {}
+
+    monkeypatch.setattr(state, "write", stopped)
+    with pytest.raises(RuntimeError):
+        state.apply(batches[-1], len(batches) - 1)
+    assert sorted(map(str, state.totals().collect())) == before
+    monkeypatch.undo()
+    state.apply(batches[-1], len(batches) - 1)
     assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
 
 
+@pytest.mark.parametrize("job", [streams.payments_stream_upsert, streams.visits_hourly_stream, streams.visits_stream_dedupe])
+def test_a_stream_job_goes_on_in_its_location(spark, job):
+    src, location = data_dir("sf0.001"), new_run_dir(spark, "test-location")
+    for _ in range(2):  # the second run finds nothing new
+        assert_matches_sql(job(spark, src, location=location), reference_sql(job.__name__), src)
+
+
+def test_hourly_counts_follow_the_wall_clock_in_a_half_hour_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        found = streams.visits_hourly_stream(spark, data_dir("sf0.001"))
+        assert found.count() == found.select("window_start", "host").distinct().count()
+        assert_matches_sql(found, reference_sql("visits_hourly_stream"), data_dir("sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_hourly_counts_over_many_batches(spark, scale):
     src = data_dir(scale)

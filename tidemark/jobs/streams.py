@@ -1,4 +1,8 @@
-"""Streaming jobs: run a stream over a source folder until caught up, return its stored result."""
+"""Streaming jobs: run a stream over a source folder until caught up, return its stored result.
+
+``location`` is the folder of a job's stored result and checkpoint.  A job that is
+given the same one again goes on where it stopped; without it, it starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,15 @@ from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
 
+# Files read into one micro-batch, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 1000
+
 
-def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "10 days") -> DataFrame:
+def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "10 days",
+                         location: str | None = None) -> DataFrame:
     """Append de-duplicated page views to a Parquet sink (exactly once via its log)."""
-    run = new_run_dir(spark, "visits_stream_dedupe")
-    stream = visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web")), lateness)
+    run = location or new_run_dir(spark, "visits_stream_dedupe")
+    stream = visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness)
     columns = [c for c in stream.columns if c != visits.EVENT_TIME]
     writer = (stream.select(*columns).writeStream.format("parquet").outputMode("append")
               .option("path", f"{run}/table").option("checkpointLocation", f"{run}/checkpoint"))
@@ -21,11 +29,12 @@ def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "
     return spark.read.parquet(f"{run}/table")
 
 
-def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "10 days") -> DataFrame:
-    """Hourly views and visitors per host, upserted per micro-batch into a day-partitioned table."""
-    run = new_run_dir(spark, "visits_hourly_stream")
+def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "10 days",
+                         location: str | None = None) -> DataFrame:
+    """Hourly views and visitors per host, upserted per micro-batch into a table partitioned by month."""
+    run = location or new_run_dir(spark, "visits_hourly_stream")
     counts = visits.hourly_host_counts(
-        visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web")), lateness))
+        visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: visits.upsert_hourly_batch(f"{run}/hourly", df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))
@@ -33,13 +42,13 @@ def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "
     return visits.hourly_table(spark, f"{run}/hourly")
 
 
-def payments_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def payments_stream_upsert(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Successful dollars per order over the latest version of each streamed payment."""
-    run = new_run_dir(spark, "payments_stream_upsert")
+    run = location or new_run_dir(spark, "payments_stream_upsert")
     source = table_path(source_dir, "payments")
     # Size the state's buckets from the feed (a Parquet row count reads only footers).
     state = payments.PaymentState(spark, f"{run}/state", payments.buckets_for(spark.read.parquet(source).count()))
-    writer = (parquet_stream(spark, source).writeStream
+    writer = (parquet_stream(spark, source, FILES_PER_BATCH).writeStream
               .foreachBatch(lambda df, batch_id: state.apply(df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))
     run_until_caught_up(writer)

@@ -1,8 +1,7 @@
 """Payments stream: latest version per payment, successful dollars per order.
 
-State lives in two bucketed Parquet tables under one folder, and each
-micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite), so the work per batch follows the batch, not the table:
+State lives in two tables, and each micro-batch writes new versions of only the
+buckets it touches, so the work per batch follows the batch, not the table:
 
 * ``latest``  -- the latest version of every payment id, bucketed by id.
 * ``totals``  -- per order: successful payment count, count of non-NULL
@@ -10,23 +9,19 @@ overwrite), so the work per batch follows the batch, not the table:
   additively: a batch adds the contributions of new versions and subtracts
   those of the versions they replace.
 
-A batch first computes its change set (new versions and per-order deltas)
-from the current state and saves it under ``changes/batch_id=<n>``; only
-then does it apply it.  Replaying a batch reuses the saved change set;
-rewriting ``latest`` is idempotent, and each totals row remembers the last
-batch applied to it, so a replayed batch is never counted twice.
+Both tables switch to the new buckets in one commit (see ``StreamTables``), so a
+batch that was stopped runs again from the state before it and counts once.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import first_row_per_group
 from tidemark.plans.marts import MONEY, SUCCESS
-from tidemark.storage import checkpointed, path_exists, read_text, write_text
+from tidemark.storage import checkpointed, read_text, write_text
+from tidemark.streaming.state import StreamTables
 
 LATEST_COLUMNS = ["id", "orderid", "status", "amount", "_batched_at"]
 # Buckets of the state tables when none are given; a batch rewrites only the buckets it touches.
@@ -57,11 +52,11 @@ def order_totals(latest: DataFrame) -> DataFrame:
     )
 
 
-class PaymentState:
+class PaymentState(StreamTables):
     """The bucketed state of the payments stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark, self.root = spark, root.rstrip("/")
+        super().__init__(spark, root)
         # The bucket count is fixed when the state is created and kept with it.
         stored = read_text(spark, f"{self.root}/_buckets")
         if stored:
@@ -70,37 +65,11 @@ class PaymentState:
             self.buckets = buckets or DEFAULT_BUCKETS
             write_text(spark, f"{self.root}/_buckets", str(self.buckets))
 
-    @property
-    def latest_path(self) -> str:
-        return f"{self.root}/latest"
-
-    @property
-    def totals_path(self) -> str:
-        return f"{self.root}/totals"
-
-    def changes_path(self, batch_id: int) -> str:
-        return f"{self.root}/changes/batch_id={batch_id}"
-
-    def applied(self) -> int:
-        text = read_text(self.spark, f"{self.root}/_applied")
-        return int(text) if text else -1
-
-    def _read(self, path: str, buckets: list[int]) -> DataFrame | None:
-        # Dynamic partition overwrites leave no _SUCCESS marker at the table root;
-        # the folder exists once the first batch has committed.
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col("bucket").isin(*buckets))
-
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        """Replace only the buckets present in ``df``; rows are clustered by bucket
-        first so each bucket is written as one file."""
-        (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-
     def totals(self) -> DataFrame:
         """The per-order table: ``(orderid, success_amount, n_payments)``."""
-        t = self.spark.read.parquet(self.totals_path)
+        t = self.read("totals")
+        if t is None:
+            t = self.spark.createDataFrame([], "orderid bigint, n_payments bigint, n_amount bigint, sum_cents bigint")
         return t.where(F.col("n_payments") > 0).select(
             "orderid",
             F.when(F.col("n_amount") > 0, (F.col("sum_cents").cast("decimal(38,0)") / F.lit(100)))
@@ -108,90 +77,43 @@ class PaymentState:
             F.col("n_payments").cast("bigint").alias("n_payments"),
         )
 
-    def _compute_changes(self, batch: DataFrame, batch_id: int) -> bool:
-        """Save the batch's change set; False for an empty batch (nothing saved)."""
+    def _touched(self, table: str, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of the buckets that ``rows`` fall into."""
+        buckets = [str(r["bucket"]) for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` values
+        return self.read(table, buckets)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch; a batch at or below the last committed one is skipped."""
+        if batch_id <= self.applied():
+            return
         incoming = first_row_per_group(batch.select(*LATEST_COLUMNS), ["id"], ["_batched_at"], descending=True)
         incoming = checkpointed(incoming.withColumn("bucket", _bucket("id", self.buckets)))
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return False
-        stored = self._read(self.latest_path, touched)
+        if incoming.isEmpty():
+            self.commit(batch_id, {})
+            return
+        stored = self._touched("latest", incoming)
         if stored is None:
-            changed = incoming.select(*LATEST_COLUMNS, F.lit(None).cast("bigint").alias("old_orderid"),
-                                      F.lit(None).cast("string").alias("old_status"),
-                                      F.lit(None).cast("bigint").alias("old_amount"), "bucket")
-        else:
-            old = stored.select("id", F.col("_batched_at").alias("old_at"), F.col("orderid").alias("old_orderid"),
-                                F.col("status").alias("old_status"), F.col("amount").alias("old_amount"))
-            changed = incoming.join(old, "id", "left").where(
-                F.col("old_at").isNull() | (F.col("_batched_at") > F.col("old_at"))
-            ).select(*LATEST_COLUMNS, "old_orderid", "old_status", "old_amount", "bucket")
-            changed = checkpointed(changed)  # read by the row write and by both contribution sides
+            stored = incoming.drop("bucket").limit(0)
+        old = stored.select("id", F.col("_batched_at").alias("old_at"), F.col("orderid").alias("old_orderid"),
+                            F.col("status").alias("old_status"), F.col("amount").alias("old_amount"))
+        # Read by the row write and by both sides of the contributions.
+        changed = checkpointed(incoming.join(old, "id", "left").where(
+            F.col("old_at").isNull() | (F.col("_batched_at") > F.col("old_at"))))
+        kept = stored.join(changed.select("id"), "id", "left_anti").withColumn("bucket", _bucket("id", self.buckets))
+        latest = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket"))
 
         def contribution(order, status, amount, sign):
             ok = (F.col(status) == F.lit(SUCCESS)) & F.col(order).isNotNull()
             return changed.where(ok).select(
-                F.col(order).alias("orderid"), F.lit(sign).alias("d_n"),
-                (F.col(amount).isNotNull().cast("int") * F.lit(sign)).alias("d_na"),
-                (F.coalesce(F.col(amount), F.lit(0)) * F.lit(sign)).alias("d_sum"))
+                F.col(order).alias("orderid"), F.lit(sign).cast("bigint").alias("n_payments"),
+                (F.col(amount).isNotNull().cast("bigint") * F.lit(sign)).alias("n_amount"),
+                (F.coalesce(F.col(amount), F.lit(0)) * F.lit(sign)).alias("sum_cents"))
 
+        sums = [F.sum(c).alias(c) for c in ("n_payments", "n_amount", "sum_cents")]
         deltas = contribution("orderid", "status", "amount", 1).unionByName(
-            contribution("old_orderid", "old_status", "old_amount", -1)
-        ).groupBy("orderid").agg(F.sum("d_n").alias("d_n"), F.sum("d_na").alias("d_na"),
-                                 F.sum("d_sum").alias("d_sum"))
+            contribution("old_orderid", "old_status", "old_amount", -1)).groupBy("orderid").agg(*sums)
         deltas = checkpointed(deltas.withColumn("bucket", _bucket("orderid", self.buckets)))
-        order_buckets = [r["bucket"] for r in deltas.select("bucket").distinct().collect()]
-        path = self.changes_path(batch_id)
-        changed.select(*LATEST_COLUMNS, "bucket").write.mode("overwrite").parquet(f"{path}/rows")
-        deltas.write.mode("overwrite").parquet(f"{path}/deltas")
-        # The touched buckets travel with the change set, so applying it needs no scan to find them.
-        write_text(self.spark, f"{path}/_DONE", json.dumps({"ids": touched, "orders": order_buckets}))
-        return True
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch; a batch at or below the applied mark is skipped."""
-        if batch_id <= self.applied():
-            return
-        path = self.changes_path(batch_id)
-        if not path_exists(self.spark, f"{path}/_DONE"):
-            if not self._compute_changes(batch, batch_id):
-                write_text(self.spark, f"{self.root}/_applied", str(batch_id))
-                return
-        rows = self.spark.read.parquet(f"{path}/rows")
-        deltas = self.spark.read.parquet(f"{path}/deltas")
-        touched = json.loads(read_text(self.spark, f"{path}/_DONE"))
-
-        # Latest versions: replace the changed ids in the buckets they live in.
-        stored = self._read(self.latest_path, touched["ids"])
-        if stored is None:
-            self._overwrite(rows, self.latest_path)
-        else:
-            # The new rows read the very buckets they replace, so they are saved first.
-            keep = stored.join(rows.select("id"), "id", "left_anti").select(*LATEST_COLUMNS, "bucket")
-            self._overwrite(checkpointed(keep.unionByName(rows)), self.latest_path)
-
-        # Totals: add the deltas to the orders they touch, unless this batch already did.
-        current = self._read(self.totals_path, touched["orders"])
-        if current is None:
-            merged = deltas.select(
-                "orderid", F.col("d_n").alias("n_payments"), F.col("d_na").alias("n_amount"),
-                F.col("d_sum").alias("sum_cents"), F.lit(batch_id).cast("bigint").alias("last_batch"), "bucket")
-            self._overwrite(merged, self.totals_path)
-        else:
-            fresh = deltas.join(current.where(F.col("last_batch") >= batch_id).select("orderid"), "orderid",
-                                "left_anti")
-            merged = (
-                current.select("orderid", "n_payments", "n_amount", "sum_cents", "last_batch")
-                .join(fresh.select("orderid", "d_n", "d_na", "d_sum"), "orderid", "full")
-                .select(
-                    "orderid",
-                    (F.coalesce("n_payments", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias("n_payments"),
-                    (F.coalesce("n_amount", F.lit(0)) + F.coalesce("d_na", F.lit(0))).alias("n_amount"),
-                    (F.coalesce("sum_cents", F.lit(0)) + F.coalesce("d_sum", F.lit(0))).alias("sum_cents"),
-                    F.when(F.col("d_n").isNotNull(), F.lit(batch_id)).otherwise(F.col("last_batch"))
-                    .cast("bigint").alias("last_batch"),
-                    _bucket("orderid", self.buckets).alias("bucket"),
-                )
-            )
-            self._overwrite(checkpointed(merged), self.totals_path)  # saved before its source is replaced
-        write_text(self.spark, f"{self.root}/_applied", str(batch_id))
+        current = self._touched("totals", deltas)
+        totals = deltas.drop("bucket") if current is None else current.unionByName(deltas.drop("bucket"))
+        totals = totals.groupBy("orderid").agg(*sums).withColumn("bucket", _bucket("orderid", self.buckets))
+        self.commit(batch_id, {"latest": self.write("latest", latest, "bucket"), "totals": self.write("totals", totals, "bucket")})

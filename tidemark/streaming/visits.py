@@ -1,7 +1,7 @@
 """Page-view streams: de-duplication and hourly counts per host.
 
 Event time is ``visited_at``.  Watermarks need an instant type, so a
-``timestamp`` copy of the wall-clock ``timestamp_ntz`` column drives the
+``timestamp`` copy of the wall-clock ``timestamp_ntz`` column, read as UTC, drives the
 watermark while outputs keep the original type.
 """
 
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import hour_start
+from tidemark.functions.time import as_utc, hour_start
 from tidemark.functions.web import url_host
-from tidemark.storage import checkpointed, path_exists, read_text, write_text
+from tidemark.storage import checkpointed
+from tidemark.streaming.state import StreamTables
 
 EVENT_TIME = "__event_time"
 
@@ -24,7 +25,7 @@ def dedupe_visits(stream: DataFrame, lateness: str = "10 days") -> DataFrame:
     plus the allowance, so state stays bounded by the allowance window.
     """
     return (
-        stream.withColumn(EVENT_TIME, F.col("visited_at").cast("timestamp"))
+        stream.withColumn(EVENT_TIME, as_utc("visited_at"))
         .withWatermark(EVENT_TIME, lateness)
         .dropDuplicatesWithinWatermark(["visit_id"])
     )
@@ -49,42 +50,31 @@ def upsert_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
 
     The table is partitioned by the window's month.  A batch carries the
     current totals of the windows it changed, which with the lateness
-    allowance lie in the last days, so only one or two month partitions are
-    read and rewritten (dynamic partition overwrite).  The table holds one
-    row per hour and host, so a month partition stays small however large
-    the feed grows.  Replacing totals is idempotent, so a replayed batch
-    writes the same values again.
+    allowance lie in the last days, so only one or two months are read and
+    written anew.  The table holds one row per hour and host, so a month stays
+    small however large the feed grows.  All months switch in one commit (see
+    ``StreamTables``), and a committed batch is skipped when it is replayed.
     """
-    spark = batch.sparkSession
-    if batch_id <= _applied(spark, path):
+    tables = StreamTables(batch.sparkSession, path)
+    if batch_id <= tables.applied():
         return
-    # The batch is computed once (its stateful aggregation included) and saved;
-    # every later step reads the saved rows.
+    # The batch is computed once, its stateful aggregation included.
+    month = F.trunc(F.to_date("window_start"), "month")
     rows = checkpointed(batch.select(
         "window_start", "host", F.col("views").cast("bigint").alias("views"),
-        F.size("ids").cast("bigint").alias("visitors"),
-        F.trunc(F.to_date("window_start"), "month").alias("window_month")))
-    if rows.isEmpty():
-        write_text(spark, f"{path}/_applied", str(batch_id))
-        return
-    months = [r["window_month"] for r in rows.select("window_month").distinct().collect()]  # months touched
-    present = [m for m in months if path_exists(spark, f"{path}/table/window_month={m.isoformat()}")]
-    if present:
-        # Read only the touched months' folders, so no listing of the whole table is needed.
-        stored = spark.read.option("basePath", f"{path}/table").parquet(
-            *[f"{path}/table/window_month={m.isoformat()}" for m in present])
+        F.size("ids").cast("bigint").alias("visitors")))
+    months = [str(r["month"]) for r in rows.select(month.alias("month")).distinct().collect()]  # months touched
+    stored = tables.read("hourly", months)
+    if stored is not None:
         kept = stored.join(rows.select("window_start", "host"), ["window_start", "host"], "left_anti")
-        rows = checkpointed(kept.select(*rows.columns).unionByName(rows))  # saved before its source is replaced
-    (rows.repartition("window_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_month").parquet(f"{path}/table"))
-    write_text(spark, f"{path}/_applied", str(batch_id))
-
-
-def _applied(spark, path: str) -> int:
-    text = read_text(spark, f"{path}/_applied")
-    return int(text) if text else -1
+        rows = kept.select(*rows.columns).unionByName(rows)
+    written = {"hourly": tables.write("hourly", rows.withColumn("window_month", month), "window_month")} if months else {}
+    tables.commit(batch_id, written)
 
 
 def hourly_table(spark, path: str) -> DataFrame:
     """The stored hourly counts: ``(window_start, host, views, visitors)``."""
-    return spark.read.parquet(f"{path}/table").select("window_start", "host", "views", "visitors")
+    found = StreamTables(spark, path).read("hourly")
+    if found is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, host string, views bigint, visitors bigint")
+    return found.select("window_start", "host", "views", "visitors")
