@@ -34,7 +34,7 @@ def brute_ranges(rows):
     out = []
     for cust, g in _by_customer(rows, lambda r: (_nulls_last(r[3]), _nulls_last(r[4]))).items():
         for i, r in enumerate(g):
-            lo, hi = r[3], r[4]
+            lo, hi = r[3], r[4] or FAR
             last = i == len(g) - 1
             nxt = None if last else g[i + 1][3]
             size_ok = lo is not None and hi is not None and lo < hi
@@ -50,8 +50,8 @@ def brute_overlaps(rows):
     for cust, g in _by_customer(rows, lambda r: (_nulls_last(r[3]), _nulls_last(r[4]), r[0])).items():
         for i, r in enumerate(g):
             nxt = g[i + 1] if i + 1 < len(g) else None
-            invalid = r[3] is None or (r[4] is not None and r[4] < r[3])
-            overlaps = nxt is not None and nxt[3] is not None and (r[4] is None or nxt[3] <= r[4])
+            invalid = r[3] is None or (r[4] is not None and r[4] <= r[3])
+            overlaps = nxt is not None and nxt[3] is not None and (r[4] is None or nxt[3] < r[4])
             issue = ("invalid_and_overlaps_next" if invalid and overlaps else "invalid" if invalid
                      else "overlaps_next" if overlaps else None)
             if issue:
@@ -62,7 +62,7 @@ def brute_overlaps(rows):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_range_check_matches_loops(spark, scale):
     subs = spark.read.parquet(f"{data_dir(scale)}/subscriptions.parquet")
-    got = mutually_exclusive_ranges(subs, "valid_from", "valid_to", ["customer_id"])
+    got = mutually_exclusive_ranges(subs, "valid_from", "coalesce(valid_to, date'9999-12-31')", ["customer_id"])
     assert got.columns == ["customer_id", "lower_bound", "upper_bound", "next_lower_bound", "is_last_record",
                            "lower_bound_ok", "upper_bound_ok"]
     expected = brute_ranges(_subscriptions(scale))

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.helpers import bag_diff, data_dir
+from tidemark.jobs.history import customer_snapshot
 from tidemark.plans import attribution, history
 
 T = dt.datetime
@@ -41,10 +42,28 @@ def test_snapshot_merge_equals_full_build(spark):
 def test_subscription_overlaps(spark):
     subs = spark.createDataFrame(
         [(1, 7, "a", D(2019, 1, 1), D(2019, 1, 31)), (2, 7, "a", D(2019, 1, 31), None), (3, 7, "a", D(2019, 6, 1), None),
+         (7, 6, "a", D(2019, 1, 1), D(2019, 2, 1)), (8, 6, "a", D(2019, 1, 31), D(2019, 3, 1)), (9, 6, "a", D(2019, 4, 1), D(2019, 4, 1)),
          (4, 8, "b", D(2019, 5, 1), D(2019, 4, 1)), (5, 9, "c", None, None), (6, 9, "c", D(2019, 1, 1), D(2019, 2, 1))],
         "subscription_id bigint, customer_id bigint, plan string, valid_from date, valid_to date")
     got = {r.subscription_id: r.issue for r in history.subscription_overlaps(subs).collect()}
-    assert got == {1: "overlaps_next", 2: "overlaps_next", 4: "invalid", 5: "invalid"}
+    assert got == {2: "overlaps_next", 4: "invalid", 5: "invalid", 7: "overlaps_next", 9: "invalid"}
+
+
+def test_snapshot_job_keeps_loads_seconds_apart_and_follows_its_source(spark, tmp_path):
+    at = lambda second: dt.datetime(2019, 3, 1, 5, 0, second)
+    schema = "id bigint, first_name string, last_name string, email string, _etl_loaded_at timestamp_ntz"
+
+    def run(source, rows, location):
+        spark.createDataFrame([(i, "a", "b", mail, when) for i, mail, when in rows], schema).write.mode("overwrite").parquet(f"{source}/customers.parquet")
+        found = customer_snapshot(spark, str(source), location and str(location))
+        return sorted((r.id, r.email, r.valid_from, r.is_current) for r in found.collect())
+
+    first = [(1, "x", at(0)), (2, "y", at(25))]
+    assert run(tmp_path / "s", first, tmp_path / "state") == [(1, "x", at(0), True), (2, "y", at(25), True)]
+    later = [*first, (3, "late file", at(25)), (1, "z", at(50))]
+    want = [(1, "x", at(0), False), (1, "z", at(50), True), (2, "y", at(25), True), (3, "late file", at(25), True)]
+    assert run(tmp_path / "s", later, tmp_path / "state") == want
+    assert run(tmp_path / "s", first[:1], None) == [(1, "x", at(0), True)]
 
 
 def test_first_touch_attribution(spark):

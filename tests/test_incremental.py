@@ -54,9 +54,8 @@ def test_refresh_twice_changes_nothing(spark):
 def test_merge_updates_to_null_and_inserts(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id bigint, name string, amount bigint")
     delta = spark.createDataFrame([(2, "x", None), (3, "c", 30)], "id bigint, name string, amount bigint")
-    for rows in (None, 10):
-        merged = merge_by_key(target, delta, ["id"], ["amount"], delta_rows=rows)
-        assert sorted(tuple(r) for r in merged.collect()) == [(1, "a", 10), (2, "b", None), (3, "c", 30)]
+    merged = merge_by_key(target, delta, ["id"], ["amount"])
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, "a", 10), (2, "b", None), (3, "c", 30)]
 
 
 def test_refresh_rejects_repeated_keys_and_keeps_target(spark):

@@ -168,3 +168,13 @@ def test_star_through_alias_and_distinct_pivot(spark):
     out = reshape.pivot(df, ["size"], "color", ["red", "blue"], agg="count", then_value=F.col("color"),
                         else_value=None, distinct=True)
     assert _rows(out) == [("M", 0, 1), ("S", 1, 0)]
+
+
+def test_names_match_in_any_case(spark):
+    from tidemark.checks.generic import equality
+    from tidemark.operators.reshape import unpivot
+
+    a = spark.createDataFrame([(1, 1.234)], "id int, Price double")
+    b = spark.createDataFrame([(1, 1.231)], "id int, price double")
+    assert unpivot(a, exclude=["ID"]).columns == ["id", "field_name", "value"]
+    assert equality(a, b, precision=2).count() == 0 and equality(a, b).count() == 2

@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -83,3 +84,11 @@ def test_store_failures_replaces_copy(spark):
     sinks.store_failures(bad, "t1")
     again = sinks.store_failures(bad.union(bad), "t1")
     assert again.count() == 2
+
+
+def test_seed_csv_keeps_quotes_line_breaks_and_backslashes(spark, tmp_path):
+    text = ['say "hi"', "two\nlines", "ends in \\", " blank, comma ", '"\\"']
+    with open(tmp_path / "seed.csv", "w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([["id", "text"], *enumerate(text)])
+    rows = seeds.read_seed_csv(spark, str(tmp_path / "seed.csv"), {"id": "int"}).collect()
+    assert {r["id"]: r["text"] for r in rows} == dict(enumerate(text))

@@ -123,10 +123,10 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None = Non
 
     def prep(df: DataFrame, tag: str) -> DataFrame:
         out = []
-        types = dict((f.name, f.dataType) for f in df.schema.fields)
+        types = {f.name.lower(): f.dataType for f in df.schema.fields}
         for c in cols:
             col = F.col(c)
-            if precision is not None and isinstance(types.get(c), (T.FloatType, T.DoubleType, T.DecimalType)):
+            if precision is not None and isinstance(types.get(c.lower()), (T.FloatType, T.DoubleType, T.DecimalType)):
                 col = F.round(col, precision)
             out.append(col.alias(c))
         return df.select(*out, F.lit(tag).alias("__side"))
@@ -149,13 +149,14 @@ def expression_is_true(df: DataFrame, expression: str, column_name: str | None =
 _GAP_RULES = {"allowed": "<=", "not_allowed": "=", "required": "<"}
 
 
-def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_bound_column: str,
+def mutually_exclusive_ranges(df: DataFrame, lower_bound: str, upper_bound: str,
                               partition_by: list[str] = (), gaps: str = "allowed",
                               zero_length_range_allowed: bool = False,
                               bucket: Column | None = None) -> DataFrame:
     """Ranges that are invalid or collide with the next range of their partition.
 
-    Rows are ordered by lower then upper bound.  A range needs
+    Bounds are columns or SQL expressions, such as ``coalesce(valid_to, ...)``
+    for ranges without an end.  Rows are ordered by lower then upper bound.  A range needs
     ``lower < upper`` (``<=`` when zero length is allowed) and, unless it is
     the last, ``upper`` ``<=``, ``=`` or ``<`` the next lower bound for gaps
     ``allowed``, ``not_allowed`` or ``required``.  NULL bounds fail.
@@ -164,7 +165,7 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound_column: str, upper_boun
     """
     if gaps not in _GAP_RULES:
         raise ValueError(f"gaps must be one of {sorted(_GAP_RULES)}")
-    lo, hi = F.col(lower_bound_column), F.col(upper_bound_column)
+    lo, hi = F.expr(lower_bound), F.expr(upper_bound)
     base = df.select(*partition_by, lo.alias("lower_bound"), hi.alias("upper_bound"))
     with_next = neighbor(
         base, list(partition_by), [F.col("lower_bound").asc_nulls_last(), F.col("upper_bound").asc_nulls_last()],

@@ -1,25 +1,12 @@
-"""Reading a source folder's tables, and size-checked broadcasts."""
+"""Reading a source folder's tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.sources.raw import read_table
 
-# Largest row count a dimension may have to be broadcast to a join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of the source folder, as stored."""
     return read_table(spark, source_dir, name)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the plan to Spark.
-
-    The count scans only the first column of a small dimension.
-    """
-    n = df.select(df.columns[0]).count()
-    return F.broadcast(df) if n <= max_rows else df

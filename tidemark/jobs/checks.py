@@ -110,9 +110,9 @@ def check_expression_is_true(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_mutually_exclusive_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Subscription periods of a customer that are invalid or run into the next one."""
+    """Subscription periods of a customer that are invalid or run into the next one; running ones have no end."""
     s = table(spark, source_dir, "subscriptions")
-    return generic.mutually_exclusive_ranges(s, "valid_from", "valid_to", ["customer_id"], gaps="allowed",
+    return generic.mutually_exclusive_ranges(s, "valid_from", "coalesce(valid_to, date'9999-12-31')", ["customer_id"], gaps="allowed",
                                              zero_length_range_allowed=False)
 
 

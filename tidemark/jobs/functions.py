@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import functions as fn
-from tidemark.jobs._io import broadcast_if_small, table
+from tidemark.jobs._io import table
 
 
 def cents_to_dollars(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def width_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
 def haversine_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance from each ordering customer's home to the order's store.
 
-    Stores are a small dimension and are broadcast after a size check; the
+    Spark broadcasts the stores where their size allows; the
     orders-to-customers join is a shuffle join (AQE splits a hot customer).
     """
     o = table(spark, source_dir, "shop_orders").select("id", "user_id", "store_id")
@@ -63,7 +63,7 @@ def haversine_distance(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   F.col("lon").alias("s_lon"))
     joined = (
         o.join(c, o["user_id"] == c["cust_id"])
-        .join(broadcast_if_small(s), F.col("store_id") == F.col("s_id"))
+        .join(s, F.col("store_id") == F.col("s_id"))
     )
     return joined.select(
         F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "store_id",

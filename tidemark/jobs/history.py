@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import ntz_literal
 from tidemark.jobs._io import table
 from tidemark.jobs.marts import staged_orders, staged_payments
 from tidemark.plans import attribution, history
 from tidemark.plans.marts import fct_orders_unsorted
-from tidemark.sources.sinks import stored_table
+from tidemark.storage import VersionedTable, new_run_dir
 
 
 def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,20 +18,23 @@ def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.latest_orders(table(spark, source_dir, "shop_orders"))
 
 
-def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the loads newer than the stored snapshot into it (or build it) and commit a version."""
+def customer_snapshot(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the loads that the stored snapshot lacks into it and commit a version.
+
+    ``location`` is the folder of the stored snapshot; scheduled runs pass a
+    lasting one.  An empty or new location first gets the snapshot as it was
+    before the last day of loads.  Loads at the latest stored time are merged
+    again, since more of them may have arrived; repeats change nothing.
+    """
     loads = table(spark, source_dir, "customers")
-    # The stored snapshot belongs to one source folder.
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    target = stored_table(spark, f"customer_snapshot/{digest}")
-    if target.exists():
-        current = target.read()
-        latest = current.agg(F.max("valid_from").alias("m")).first()["m"]
-        new_loads = loads if latest is None else loads.where(F.col("_etl_loaded_at") > F.lit(latest))
-        snapshot = history.merge_snapshot(current, new_loads)
-    else:
-        snapshot = history.customer_snapshot(loads)
-    target.write(snapshot)
+    target = VersionedTable(spark, location or new_run_dir(spark, "customer_snapshot"))
+    if not target.exists():
+        last = loads.agg(F.max("_etl_loaded_at").alias("m")).first()["m"]
+        target.write(history.customer_snapshot(loads if last is None else loads.where(F.col("_etl_loaded_at") < ntz_literal(last.date()))))
+    current = target.read()
+    latest = current.agg(F.max("valid_from").alias("m")).first()["m"]
+    new_loads = loads if latest is None else loads.where(F.col("_etl_loaded_at") >= ntz_literal(latest))
+    target.write(history.merge_snapshot(current, new_loads))
     return target.read()
 
 

@@ -13,11 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.time import ntz_literal
 
 # Mark used when the target holds no dates.
 FLOOR_DATE = dt.date(1900, 1, 1)
-# Change sets up to this many rows are broadcast to the merge.
-BROADCAST_DELTA_ROWS = 2_000_000
 
 
 class RepeatedKeyError(ValueError):
@@ -34,7 +35,8 @@ def rows_after_mark(source: DataFrame, column: str, mark, full_refresh: bool = F
     """Rows strictly later than ``mark`` (NULLs never), or all rows on a full refresh."""
     if full_refresh:
         return source
-    return source.where(F.col(column) > F.lit(mark))
+    zone_free = isinstance(mark, dt.datetime) and isinstance(source.schema[column].dataType, T.TimestampNTZType)
+    return source.where(F.col(column) > (ntz_literal(mark) if zone_free else F.lit(mark)))
 
 
 def assert_unique_keys(delta: DataFrame, key: list[str]) -> None:
@@ -45,8 +47,7 @@ def assert_unique_keys(delta: DataFrame, key: list[str]) -> None:
         raise RepeatedKeyError(f"change set repeats key {example}")
 
 
-def merge_by_key(target: DataFrame, delta: DataFrame, key: list[str], update_columns: list[str] | None = None,
-                 delta_rows: int | None = None) -> DataFrame:
+def merge_by_key(target: DataFrame, delta: DataFrame, key: list[str], update_columns: list[str] | None = None) -> DataFrame:
     """Merge ``delta`` into ``target`` on ``key``.
 
     New keys are inserted with the delta's row; matched keys keep the
@@ -56,11 +57,9 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: list[str], update_col
     target's.  The caller should check the delta's keys first
     (``assert_unique_keys``).
 
-    Plan: with a small change set (``delta_rows`` at most
-    ``BROADCAST_DELTA_ROWS``) the target streams through a broadcast hash
-    join and only the keys of matched rows are shuffled to find the new
-    ones; otherwise one full outer join on the key.  A match marker, not
-    ``coalesce``, chooses each column, so a delta can set a value to NULL.
+    Plan: the target is joined to the change set, which Spark broadcasts if
+    its bytes allow, and only keys are shuffled to find the new rows.  A match
+    marker, not ``coalesce``, chooses each column, so a delta can set a value to NULL.
     """
     cols = target.columns
     update = set(update_columns) if update_columns is not None else set(cols) - set(key)
@@ -76,10 +75,6 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: list[str], update_col
             return F.when(in_d, F.col(f"__d_{c}")).otherwise(F.col(c)).alias(c)
         return F.when(in_t, F.col(c)).otherwise(F.col(f"__d_{c}")).alias(c)
 
-    if delta_rows is not None and delta_rows <= BROADCAST_DELTA_ROWS:
-        updated = t.join(F.broadcast(d), cond, "left").select(*[pick(c) for c in cols])
-        delta_keys = d.select(*[F.col(f"__d_{k}").alias(k) for k in key])
-        matched_keys = target.select(*key).join(F.broadcast(delta_keys), key, "left_semi").distinct()
-        new_rows = delta.select(*cols).join(matched_keys, key, "left_anti")
-        return updated.unionByName(new_rows)
-    return t.join(d, cond, "full").select(*[pick(c) for c in cols])
+    updated = t.join(d, cond, "left").select(*[pick(c) for c in cols])
+    matched_keys = target.select(*key).join(delta.select(*key), key, "left_semi").distinct()
+    return updated.unionByName(delta.select(*cols).join(matched_keys, key, "left_anti"))

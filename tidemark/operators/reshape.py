@@ -101,13 +101,14 @@ def unpivot(df: DataFrame, exclude: list[str] = (), remove: list[str] = (), fiel
             value_name: str = "value", cast_to: str = "string") -> DataFrame:
     """Turn the remaining columns into ``(field_name, value)`` rows, one scan.
 
-    ``exclude`` columns are kept as identifiers, ``remove`` columns dropped.
+    ``exclude`` columns are kept as identifiers, ``remove`` columns dropped;
+    the case of their names doesn't matter.
     Values are cast to ``cast_to`` first (dates print as ``yyyy-MM-dd``,
     booleans as ``true``/``false``); NULL values stay as rows.
     """
-    keep = [c for c in df.columns if c in set(exclude)]
-    dropped = set(exclude) | set(remove)
-    melt = [c for c in df.columns if c not in dropped]
+    kept, removed = ({c.lower() for c in names} for names in (exclude, remove))
+    keep = [c for c in df.columns if c.lower() in kept]
+    melt = [c for c in df.columns if c.lower() not in kept | removed]
     if not melt:
         raise ValueError("unpivot has no columns left to turn into rows")
     casted = df.select(*keep, *[F.col(c).cast(cast_to).alias(c) for c in melt])

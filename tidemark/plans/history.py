@@ -71,10 +71,11 @@ def merge_snapshot(snapshot: DataFrame, new_loads: DataFrame) -> DataFrame:
 def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
     """Subscription periods that are invalid or overlap the customer's next period.
 
-    Periods are ordered by start, then end (open ends last), then id.  End
-    days are inclusive, so a next period starting on or before this end
-    overlaps; an open (running) period overlaps any later period.  A period
-    is invalid with no start or with an end before its start.  Returns the
+    Periods are ordered by start, then end (open ends last), then id.  A
+    renewal may start on the day the last period ends; a next period that
+    starts earlier overlaps, and an open (running) period overlaps any later
+    one.  A period is invalid with no start or with an end on or before its
+    start.  Returns the
     period, the next period's id and start, and ``issue``:
     ``invalid``, ``overlaps_next`` or ``invalid_and_overlaps_next``.
     """
@@ -82,10 +83,10 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
     base = subscriptions.select("subscription_id", "customer_id", "plan", "valid_from", "valid_to")
     with_next = neighbor(base, ["customer_id"], order, "valid_from", "next_valid_from", "next")
     with_next = neighbor(with_next, ["customer_id"], order, "subscription_id", "next_subscription_id", "next")
-    invalid = F.col("valid_from").isNull() | (F.col("valid_to") < F.col("valid_from"))
+    invalid = F.col("valid_from").isNull() | (F.col("valid_to") <= F.col("valid_from"))
     has_next = F.col("next_subscription_id").isNotNull()
     overlaps = has_next & F.col("next_valid_from").isNotNull() & (
-        F.col("valid_to").isNull() | (F.col("next_valid_from") <= F.col("valid_to")))
+        F.col("valid_to").isNull() | (F.col("next_valid_from") < F.col("valid_to")))
     issue = (F.when(invalid & overlaps, "invalid_and_overlaps_next").when(invalid, "invalid")
              .when(overlaps, "overlaps_next"))
     return with_next.select(

@@ -58,7 +58,7 @@ def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_paymen
     delta = fct_orders_unsorted(rows_after_mark(stg_orders, "order_date", mark), stg_payments)
     delta = checkpointed(delta)  # computed once, read by the key check, the size check and the merge
     assert_unique_keys(delta, FACT_KEY)
-    merged = merge_by_key(current, delta, FACT_KEY, FACT_UPDATES, delta_rows=delta.count())
+    merged = merge_by_key(current, delta, FACT_KEY, FACT_UPDATES)
     target.write(merged)
     return target.read()
 

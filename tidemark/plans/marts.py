@@ -24,8 +24,6 @@ from tidemark.operators.generators import date_spine
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 # Payment status counted as paid.
 SUCCESS = "success"
-# Largest calendar that is broadcast to the join in customer_daily_orders.
-MAX_BROADCAST_DAYS = 1_000_000
 
 MONEY = DecimalType(28, 2)
 
@@ -140,16 +138,14 @@ def customer_daily_orders(
     joins have the calendar or its subset on the build side, which is
     bounded by the number of days.
     """
-    n_days = (end - start).days
     spine = date_spine(spark, "day", start, end).withColumnRenamed("date_day", "order_date")
     counts = (
         stg_orders.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
         .groupBy("customer_id", "order_date")
         .agg(F.count(F.lit(1)).alias("daily_order_count"))
     )
-    small = F.broadcast if n_days <= MAX_BROADCAST_DAYS else (lambda d: d)
     order_days = counts.select("order_date").distinct()
-    empty_days = spine.join(small(order_days), "order_date", "left_anti").select(
+    empty_days = spine.join(order_days, "order_date", "left_anti").select(
         "order_date",
         F.lit(None).cast("bigint").alias("customer_id"),
         F.lit(0).cast("bigint").alias("daily_order_count"),

@@ -14,11 +14,13 @@ def read_seed_csv(spark: SparkSession, path: str, column_types: dict[str, str] |
     then read once with the full schema, no inference.  Empty fields and
     empty quoted strings become NULL; text keeps its blanks.
     """
+    # Inside quotes a quote is doubled, and line breaks and backslashes are text.
+    reader = lambda: spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     overrides = {k.lower(): v for k, v in (column_types or {}).items()}
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    header = reader().option("inferSchema", False).csv(path).columns
     ddl = ", ".join(f"`{c}` {overrides.get(c.lower(), 'string')}" for c in header)
     df = (
-        spark.read.option("header", True)
+        reader()
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
