@@ -77,7 +77,21 @@ def test_replay_job_resumes_and_matches_loops(spark):
     from tidemark.jobs.marts import fct_orders_replay
 
     src = data_dir("sf0.001")
-    first = [tuple(r) for r in fct_orders_replay(spark, src).collect()]
-    again = [tuple(r) for r in fct_orders_replay(spark, src).collect()]
+    location = new_run_dir(spark, "replay-job")
+    first = [tuple(r) for r in fct_orders_replay(spark, src, location).collect()]
+    again = [tuple(r) for r in fct_orders_replay(spark, src, location).collect()]
     expected = brute_replay(pd.read_parquet(f"{src}/shop_orders.parquet"), pd.read_parquet(f"{src}/payments.parquet"))
     assert not bag_diff(first, expected) and not bag_diff(again, expected)
+
+
+def test_replay_goes_on_once_a_repeated_order_is_corrected(spark):
+    day = lambda n: dt.datetime(2018, 1, n)
+    rows = [(1, 7, day(1).date(), "placed", day(1)), (2, 7, day(5).date(), "placed", day(5)), (2, 8, day(5).date(), "placed", day(5)),
+            (3, 7, day(6).date(), "placed", day(6))]
+    schema = "order_id bigint, customer_id bigint, order_date date, status string, _etl_loaded_at timestamp_ntz"
+    payments = spark.createDataFrame([], "amount decimal(18,2), created timestamp_ntz, id string, order_id bigint, "
+                                         "payment_method string, status string, _batched_at timestamp_ntz")
+    target = VersionedTable(spark, new_run_dir(spark, "corrected"))
+    run = lambda loads: sorted(r["order_id"] for r in replay_fct_orders(target, spark.createDataFrame(loads, schema), payments, 1).collect())
+    assert run(rows) == [1] and run(rows) == [1]
+    assert run([r for r in rows if r[1] == 7]) == [1, 2, 3]

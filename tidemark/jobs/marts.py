@@ -192,17 +192,14 @@ def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_table(marts.fct_orders_unsorted(orders, payments), "fct_orders")
 
 
-def fct_orders_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_orders_replay(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Backfill the order facts by replaying every load day through the incremental refresh.
 
-    The target is kept per source folder, so running the job again resumes
-    after the last committed day (and finds nothing left to do).
+    The target starts empty, unless ``location`` names the folder of an earlier
+    run's; then the replay goes on after its last committed day.
     """
-    import hashlib
-
     from tidemark.plans.incremental import replay_fct_orders
-    from tidemark.sources.sinks import stored_table
+    from tidemark.storage import VersionedTable, new_run_dir
 
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    target = stored_table(spark, f"fct_orders_replay/{digest}")
+    target = VersionedTable(spark, location or new_run_dir(spark, "fct_orders_replay"))
     return replay_fct_orders(target, staged_orders(spark, source_dir), staged_payments(spark, source_dir))

@@ -150,9 +150,6 @@ def replay_changes(stg_orders: DataFrame, stg_payments: DataFrame, after: dt.dat
     return _with_amount(_groups(candidates), stg_payments), initial
 
 
-_STOPPED = "stopped"
-
-
 def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
                       days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
     """Replay every load day of ``stg_orders`` through the incremental refresh.
@@ -162,12 +159,11 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
     rows; then each batch of ``days_per_commit`` days is merged into the
     target and committed as one version tagged with its last day, so a
     restart resumes after the last committed day.  A day whose change set
-    repeats an order stops the replay with the target of the day before.
+    repeats an order stops the replay with the target of the day before; once
+    the data are corrected, the next run goes on from there.
     """
     spark = stg_orders.sparkSession
     tag = target.tag()
-    if tag and tag.endswith(_STOPPED):
-        return target.read()
     done = dt.date.fromisoformat(tag) if tag else None
     resumed = target.exists() and done is not None
     # Load days still to replay: one row per calendar day, collected to plan the batches.
@@ -199,10 +195,7 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
                            else all_changes.drop("batch").limit(0))
             if stopping:
                 day_changes = day_changes.where(F.col("day") < F.lit(stop_day))
-            label = batch[-1].isoformat() + (f"|{_STOPPED}" if stopping else "")
-            target.write(apply_changes(slots, day_changes), tag=label)
-        elif target.exists():
-            target.write(target.read(), tag=f"{stop_day.isoformat()}|{_STOPPED}")
+            target.write(apply_changes(slots, day_changes), tag=batch[-1].isoformat())
         if stopping:
             break
         slots = target.read()
