@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import replay_fct_orders as brute_replay
 from tests.helpers import bag_diff, data_dir
+from tidemark.functions.time import ntz_literal
 from tidemark.jobs.marts import staged
 from tidemark.operators.incremental import RepeatedKeyError, merge_by_key
 from tidemark.plans.incremental import refresh_fct_orders, replay_fct_orders
@@ -28,7 +29,7 @@ def test_replay_resumes_after_last_committed_day(spark):
     src = data_dir("sf0.001")
     _, orders, payments = staged(spark, src)
     root = new_run_dir(spark, "replay-resume")
-    early = orders.where(F.col("_etl_loaded_at") < F.lit(dt.datetime(2019, 1, 1)))
+    early = orders.where(F.col("_etl_loaded_at") < ntz_literal(dt.datetime(2019, 1, 1)))
     replay_fct_orders(VersionedTable(spark, root), early, payments, 200)
     table = VersionedTable(spark, root)
     first_tag = table.tag()
@@ -43,8 +44,8 @@ def test_refresh_twice_changes_nothing(spark):
     _, orders, payments = staged(spark, src)
     target = VersionedTable(spark, new_run_dir(spark, "refresh"))
     cut = dt.datetime(2019, 7, 1)
-    refresh_fct_orders(target, orders.where(F.col("_etl_loaded_at") < F.lit(cut)),
-                       payments.where(F.col("_batched_at") < F.lit(cut)))
+    refresh_fct_orders(target, orders.where(F.col("_etl_loaded_at") < ntz_literal(cut)),
+                       payments.where(F.col("_batched_at") < ntz_literal(cut)))
     once = [tuple(r) for r in refresh_fct_orders(target, orders, payments).collect()]
     twice = [tuple(r) for r in refresh_fct_orders(target, orders, payments).collect()]
     assert not bag_diff(once, twice)
