@@ -9,20 +9,24 @@ from tests.helpers import bag_diff, data_dir
 from tidemark.functions.time import ntz_literal
 from tidemark.jobs.marts import staged
 from tidemark.operators.incremental import RepeatedKeyError, merge_by_key
-from tidemark.plans.incremental import refresh_fct_orders, replay_fct_orders
+from tidemark.plans.incremental import fct_orders_as_of, refresh_fct_orders, replay_fct_orders, replayed_days
 from tidemark.storage import VersionedTable, new_run_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_replay_matches_day_by_day_refresh(spark, scale):
+def test_replay_commits_every_day_as_one_refresh_would(spark, scale):
     src = data_dir(scale)
     _, orders, payments = staged(spark, src)
-    for days_per_commit in (120, 2000):
-        target = VersionedTable(spark, new_run_dir(spark, "replay"))
-        got = [tuple(r) for r in replay_fct_orders(target, orders, payments, days_per_commit).collect()]
-        expected = brute_replay(pd.read_parquet(f"{src}/shop_orders.parquet"),
-                                pd.read_parquet(f"{src}/payments.parquet"))
-        assert not bag_diff(got, expected), bag_diff(got, expected)
+    target = VersionedTable(spark, new_run_dir(spark, "replay"))
+    got = [tuple(r) for r in replay_fct_orders(target, orders, payments).collect()]
+    raw_orders, raw_payments = pd.read_parquet(f"{src}/shop_orders.parquet"), pd.read_parquet(f"{src}/payments.parquet")
+    expected = brute_replay(raw_orders, raw_payments)
+    assert not bag_diff(got, expected), bag_diff(got, expected)
+    days = replayed_days(target)
+    for day in (days[0], days[1], days[len(days) // 2], days[-1]):
+        until = brute_replay(raw_orders[raw_orders["_etl_loaded_at"].dt.date <= day], raw_payments)
+        committed = [tuple(r) for r in fct_orders_as_of(target, day).collect()]
+        assert not bag_diff(committed, until), (day, bag_diff(committed, until))
 
 
 def test_replay_resumes_after_last_committed_day(spark):
@@ -30,15 +34,35 @@ def test_replay_resumes_after_last_committed_day(spark):
     _, orders, payments = staged(spark, src)
     root = new_run_dir(spark, "replay-resume")
     early = orders.where(F.col("_etl_loaded_at") < ntz_literal(dt.datetime(2019, 1, 1)))
-    replay_fct_orders(VersionedTable(spark, root), early, payments, 200)
+    replay_fct_orders(VersionedTable(spark, root), early, payments)
     table = VersionedTable(spark, root)
-    first_tag = table.tag()
-    resumed = replay_fct_orders(table, orders, payments, 200)
-    full = replay_fct_orders(VersionedTable(spark, new_run_dir(spark, "replay-full")), orders, payments, 200)
-    assert first_tag < table.tag()
+    first_days = replayed_days(table)
+    resumed = replay_fct_orders(table, orders, payments)
+    whole = VersionedTable(spark, new_run_dir(spark, "replay-full"))
+    full = replay_fct_orders(whole, orders, payments)
+    assert replayed_days(table) == replayed_days(whole) and replayed_days(table)[:len(first_days)] == first_days
     assert not bag_diff([tuple(r) for r in resumed.collect()], [tuple(r) for r in full.collect()])
 
 
+def test_replay_stopped_before_the_last_write_goes_on(spark, monkeypatch):
+    src = data_dir("sf0.001")
+    _, orders, payments = staged(spark, src)
+    early = orders.where(F.col("_etl_loaded_at") < ntz_literal(dt.datetime(2019, 1, 1)))
+    target, write = VersionedTable(spark, new_run_dir(spark, "replay-stop")), VersionedTable.write
+
+    def stop_at_second(self, *args, **kwargs):
+        if self.exists():
+            raise InterruptedError
+        return write(self, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "write", stop_at_second)
+        replay_fct_orders(target, early, payments)
+    got = [tuple(r) for r in replay_fct_orders(target, orders, payments).collect()]
+    expected = brute_replay(pd.read_parquet(f"{src}/shop_orders.parquet"), pd.read_parquet(f"{src}/payments.parquet"))
+    assert not bag_diff(got, expected)
+
+
 def test_refresh_twice_changes_nothing(spark):
     src = data_dir("sf0.001")
     _, orders, payments = staged(spark, src)
@@ -93,6 +117,6 @@ def test_replay_goes_on_once_a_repeated_order_is_corrected(spark):
     payments = spark.createDataFrame([], "amount decimal(18,2), created timestamp_ntz, id string, order_id bigint, "
                                          "payment_method string, status string, _batched_at timestamp_ntz")
     target = VersionedTable(spark, new_run_dir(spark, "corrected"))
-    run = lambda loads: sorted(r["order_id"] for r in replay_fct_orders(target, spark.createDataFrame(loads, schema), payments, 1).collect())
+    run = lambda loads: sorted(r["order_id"] for r in replay_fct_orders(target, spark.createDataFrame(loads, schema), payments).collect())
     assert run(rows) == [1] and run(rows) == [1]
     assert run([r for r in rows if r[1] == 7]) == [1, 2, 3]

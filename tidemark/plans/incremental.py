@@ -13,14 +13,16 @@ of every day are computed at once: the mark before day ``L`` is the greatest
 order date loaded before ``L`` (or the starting target's mark), so an order
 row can only enter the change set of its own load day, and only if its date
 is past that mark.  That is a per-day maximum, a running maximum over one
-row per day, a join and the usual aggregates.  The changes are then merged
-in batches of days; each batch commits one version tagged with its last
-day, and a restart resumes after the last committed day.
+row per day, a join and the usual aggregates.  They are stored once, in order
+of days, and the whole table is written only as the last day leaves it.  Every
+earlier day's version stays readable: it is the table from before the replay
+merged with the changes up to that day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Window
@@ -31,13 +33,11 @@ from tidemark.operators.incremental import (
     FLOOR_DATE, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
-from tidemark.storage import VersionedTable, checkpointed, path_exists
+from tidemark.storage import VersionedTable, checkpointed
 
 FACT_COLUMNS = ["order_date", "order_id", "customer_id", "amount"]
 FACT_KEY = ["order_id"]
 FACT_UPDATES = ["order_date", "amount"]
-# Days of loads replayed per committed version.
-DAYS_PER_COMMIT = 31
 
 
 def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
@@ -150,53 +150,55 @@ def replay_changes(stg_orders: DataFrame, stg_payments: DataFrame, after: dt.dat
     return _with_amount(_groups(candidates), stg_payments), initial
 
 
-def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
-                      days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
+def _replays(target: VersionedTable) -> list[tuple[int, dict]]:
+    """Number and log of each version that a replay committed, oldest first."""
+    tags = ((version, target.tag(version)) for version in target.versions())
+    return [(version, json.loads(tag)) for version, tag in tags if tag]
+
+
+def replayed_days(target: VersionedTable) -> list[dt.date]:
+    """The days that replays have committed, in order."""
+    return [dt.date.fromisoformat(day) for _, log in _replays(target) for day in log["days"]]
+
+
+def fct_orders_as_of(target: VersionedTable, day: dt.date) -> DataFrame:
+    """The target as the replay of ``day`` committed it."""
+    for version, log in _replays(target):
+        if day.isoformat() == log["days"][-1]:
+            return target.read(version)
+        if day.isoformat() in log["days"]:
+            changes = target.spark.read.parquet(log["changes"]).where(F.col("day") <= F.lit(day))
+            return apply_changes(target.read(log["from"]), changes)
+    raise KeyError(f"{day} has not been replayed")
+
+
+def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Replay every load day of ``stg_orders`` through the incremental refresh.
 
-    The change rows of all remaining days are computed once and written as
-    Parquet partitioned by batch number, so each batch reads only its own
-    rows; then each batch of ``days_per_commit`` days is merged into the
-    target and committed as one version tagged with its last day, so a
-    restart resumes after the last committed day.  A day whose change set
-    repeats an order stops the replay with the target of the day before; once
-    the data are corrected, the next run goes on from there.
+    Each day has a committed version of its own, which ``fct_orders_as_of``
+    reads, and a restart resumes after the last committed day.  A day whose
+    change set repeats an order stops the replay with the target of the day
+    before; once the data are corrected, the next run goes on from there.
     """
-    spark = stg_orders.sparkSession
     tag = target.tag()
-    done = dt.date.fromisoformat(tag) if tag else None
-    resumed = target.exists() and done is not None
-    # Load days still to replay: one row per calendar day, collected to plan the batches.
+    done = dt.date.fromisoformat(json.loads(tag)["days"][-1]) if tag else None
+    # Load days still to replay: one row per calendar day.
     days = [r["day"] for r in stg_orders.select(F.to_date("_etl_loaded_at").alias("day")).distinct()
             .where(F.col("day").isNotNull() & (F.lit(done).isNull() | (F.col("day") > F.lit(done))))
             .orderBy("day").collect()]
     if not days:
         return target.read()
-    current = target.read() if resumed else None
-    start_mark = high_water_mark(current, "order_date", FLOOR_DATE) if resumed else None
-    changes, initial = replay_changes(stg_orders, stg_payments, done if resumed else None, start_mark)
-
-    # Batch number of every day (one row per day, so broadcast), and the change rows by batch.
-    day_batches = spark.createDataFrame([(d, i // days_per_commit) for i, d in enumerate(days)],
-                                        "day date, batch int")
-    changes_path = f"{target.root}/_replay_changes/{uuid.uuid4().hex[:12]}"
-    changes.join(F.broadcast(day_batches), "day").write.partitionBy("batch").parquet(changes_path)
-    all_changes = spark.read.parquet(changes_path)
-    stop_day = all_changes.groupBy("day", "order_id").count().where(F.col("count") > 1) \
-        .agg(F.min("day").alias("d")).first()["d"]
-
-    slots = current if resumed else initial
-    for number, i in enumerate(range(0, len(days), days_per_commit)):
-        batch = [d for d in days[i:i + days_per_commit] if stop_day is None or d < stop_day]
-        stopping = stop_day is not None and (not batch or batch[-1] < days[min(i + days_per_commit, len(days)) - 1])
-        if batch:
-            part = f"{changes_path}/batch={number}"
-            day_changes = (spark.read.parquet(part) if path_exists(spark, part)
-                           else all_changes.drop("batch").limit(0))
-            if stopping:
-                day_changes = day_changes.where(F.col("day") < F.lit(stop_day))
-            target.write(apply_changes(slots, day_changes), tag=batch[-1].isoformat())
-        if stopping:
-            break
-        slots = target.read()
+    start_mark = high_water_mark(target.read(), "order_date", FLOOR_DATE) if done else None
+    changes, initial = replay_changes(stg_orders, stg_payments, done, start_mark)
+    if initial is not None:
+        target.write(initial.select(*FACT_COLUMNS), tag=json.dumps({"days": [days.pop(0).isoformat()]}))
+
+    folder = f"{target.root}/_changes/{uuid.uuid4().hex[:12]}"
+    changes.sortWithinPartitions("day").write.parquet(folder)
+    written = target.spark.read.schema(changes.schema).parquet(folder)
+    stop_day = written.groupBy("day", "order_id").count().where(F.col("count") > 1).agg(F.min("day").alias("d")).first()["d"]
+    days = [d for d in days if stop_day is None or d < stop_day]
+    if days:
+        log = {"days": [d.isoformat() for d in days], "from": target.current_version(), "changes": folder}
+        target.write(apply_changes(target.read(), written.where(F.col("day") <= F.lit(days[-1]))), tag=json.dumps(log))
     return target.read()

@@ -124,7 +124,7 @@ class VersionedTable:
 
     ``write`` never touches an existing version: it commits ``v=<n+1>``.
     ``read`` returns the newest committed version.  Optional per-version
-    tags (for example the last replayed day) are small marker files written
+    tags (for example the days replayed) are small marker files written
     before the data; a tag counts only once its version has committed.
     """
 
@@ -132,7 +132,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
+        """Numbers of the committed versions, oldest first."""
         found = []
         for name in list_subdirs(self.spark, self.root):
             if name.startswith(_VERSION_PREFIX):
@@ -145,7 +146,7 @@ class VersionedTable:
         return sorted(found)
 
     def current_version(self) -> int | None:
-        versions = self._versions()
+        versions = self.versions()
         return versions[-1] if versions else None
 
     def version_path(self, version: int) -> str:
