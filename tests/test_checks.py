@@ -158,6 +158,20 @@ def test_suite_counts_share_one_scan(spark):
     assert aggregates <= 4  # one for the row-level checks, the unique grouping (two phases) and its count
 
 
+def test_suite_mixes_modes_generic_checks_and_own_functions(spark):
+    orders = spark.createDataFrame([(1, 7, "placed"), (1, None, "x"), (2, None, "x")], "id int, user_id int, status string")
+    more = orders.union(orders)
+    report = run_suite([
+        SuiteCheck("users", orders, "not_null", "user_id"),
+        SuiteCheck("pairs", orders, generic.unique_combination, config=dict(columns=["id"]), warn_if="> 0", error_if="> 5"),
+        SuiteCheck("constant", orders, generic.not_constant, "status", where="id = 2"),
+        SuiteCheck("size", more, generic.fewer_rows_than, config=dict(b=orders), failure_column="row_count_delta"),
+        SuiteCheck("own", orders, lambda df, least: df.where(F.col("id") < least), config=dict(least=2), severity="warn"),
+    ])
+    assert _rows(report) == [("constant", 1, "error", "error"), ("own", 2, "warn", "warn"), ("pairs", 1, "error", "warn"),
+                             ("size", 3, "error", "error"), ("users", 2, "error", "error")]
+
+
 def test_model_stats_and_quality_report(spark):
     rows = [(i, None if i < 5 else i, dt.date(2019, 1, 1) + dt.timedelta(days=i), "s") for i in range(100)]
     rows.append((0, 1, None, None))

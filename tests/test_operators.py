@@ -44,6 +44,12 @@ def test_pivot_absent_cells_are_zero_and_names_slugified(spark):
     assert _rows(out) == [("L", 0, 0, 1), ("M", 1, 0, 0), ("S", 1, 1, 0)]
 
 
+def test_pivot_by_patterns(spark):
+    df = spark.createDataFrame([("S", "Red"), ("S", "dark red"), ("M", "blue")], "size string, color string")
+    assert _rows(reshape.pivot(df, ["size"], "color", ["%red", "b%"], cmp="ilike")) == [("M", 0, 1), ("S", 2, 0)]
+    assert _rows(reshape.pivot(df, ["size"], "color", ["%red", "b%"], cmp="like")) == [("M", 0, 1), ("S", 1, 0)]
+
+
 def test_unpivot_keeps_nulls_and_prints_text(spark):
     df = spark.createDataFrame([(1, dt.date(2018, 1, 2), None, True), (2, None, "b", False)],
                                "id int, created date, seg string, flag boolean")
@@ -128,6 +134,9 @@ def test_column_values_top_k_and_default(spark):
     df = spark.createDataFrame([("a",), ("b",), ("b",), (None,), (None,), ("c",)], "m string")
     got = [tuple(r) for r in column_values(df, "m", max_records=3).orderBy("rank").collect()]
     assert got == [("b", 2, 1), (None, 2, 2), ("a", 1, 3)]
+    by_name = column_values(df, "m", max_records=2, order_by=[F.col("value").desc_nulls_last()])
+    assert [r["value"] for r in by_name.orderBy("rank").collect()] == ["c", "b"]
+    assert column_values(df, "m", max_records=2, default=["none"]).count() == 2
     empty = column_values(df, "m", max_records=3, default=["none"], where="m = 'zzz'")
     assert [tuple(r) for r in empty.collect()] == [("none", 0, 1)]
 

@@ -92,9 +92,9 @@ def test_hourly_counts_over_many_batches(spark, scale):
     src = data_dir(scale)
     feed = _split(f"{src}/visits_web.parquet", 4, "_loaded_at")
     run = new_run_dir(spark, "test-hourly")
-    counts = visits.hourly_host_counts(visits.dedupe_visits(parquet_stream(spark, feed, max_files_per_trigger=1)))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, b: visits.upsert_hourly_batch(f"{run}/hourly", df, b))
+    stream = visits.dedupe_visits(parquet_stream(spark, feed, max_files_per_trigger=1))
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, b: visits.count_hourly_batch(f"{run}/hourly", df, b))
               .option("checkpointLocation", f"{run}/ck"))
     run_until_caught_up(writer)
     assert_matches_sql(visits.hourly_table(spark, f"{run}/hourly"), reference_sql("visits_hourly_stream"), src)

@@ -3,11 +3,13 @@
 Row-level checks on the same table are counted together in one aggregate of
 ``count_if`` columns, so a table is scanned once for all of them; checks
 that need a grouping or a join (unique, referential integrity, row count)
-count their own violation rows.  Offending rows can be stored per check.
+count their own violation rows.  So do generic checks and a user's own
+functions.  Offending rows can be stored per check.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -32,18 +34,30 @@ def _test(failures, spec: str):
 
 @dataclass
 class SuiteCheck:
+    """One check of a suite.
+
+    ``validation_type`` is a mode of ``validate`` or a function that returns
+    offending rows, such as those of ``checks.generic``.  A function is called
+    with the table, ``column_name`` if there is one, and ``config`` by name.
+    Its failures are its rows, or the sum of ``failure_column`` where given.
+    """
+
     name: str
     table: DataFrame
-    validation_type: str
+    validation_type: str | Callable[..., DataFrame]
     column_name: str | None = None
     config: dict = field(default_factory=dict)
     severity: str = "error"          # error | warn
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
     where: str | None = None
+    failure_column: str | None = None
 
-    def source(self) -> DataFrame:
-        return self.table.where(F.expr(self.where)) if self.where else self.table
+    def violations(self) -> DataFrame:
+        source = self.table.where(F.expr(self.where)) if self.where else self.table
+        if callable(self.validation_type):
+            return self.validation_type(source, *([self.column_name] if self.column_name else []), **self.config)
+        return validate(source, self.validation_type, self.column_name, **self.config)
 
 
 def _outcome(check: SuiteCheck, failures):
@@ -83,9 +97,9 @@ def run_suite(checks: list[SuiteCheck], store_failures_as: str | None = None) ->
     for check in checks:
         if check.validation_type in ROW_LEVEL_MODES:
             continue
-        rows = validate(check.source(), check.validation_type, check.column_name, **check.config)
         n = F.col("failures")
-        parts.append(rows.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        counted = F.coalesce(F.sum(check.failure_column), F.lit(0)) if check.failure_column else F.count(F.lit(1))
+        parts.append(check.violations().agg(counted.cast("bigint").alias("failures")).select(
             F.lit(check.name).alias("check_name"), "failures", F.lit(check.severity).alias("severity"),
             _outcome(check, n).alias("outcome")))
     report = parts[0]
@@ -95,6 +109,5 @@ def run_suite(checks: list[SuiteCheck], store_failures_as: str | None = None) ->
         from tidemark.sources.sinks import store_failures
 
         for check in checks:
-            rows = validate(check.source(), check.validation_type, check.column_name, **check.config)
-            store_failures(rows, f"{store_failures_as}/{check.name}")
+            store_failures(check.violations(), f"{store_failures_as}/{check.name}")
     return report

@@ -31,12 +31,11 @@ def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "
 
 def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "10 days",
                          location: str | None = None) -> DataFrame:
-    """Hourly views and visitors per host, upserted per micro-batch into a table partitioned by month."""
+    """Hourly views and visitors per host, kept up to date per micro-batch in a table partitioned by week."""
     run = location or new_run_dir(spark, "visits_hourly_stream")
-    counts = visits.hourly_host_counts(
-        visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: visits.upsert_hourly_batch(f"{run}/hourly", df, batch_id))
+    stream = visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness)
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, batch_id: visits.count_hourly_batch(f"{run}/hourly", df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))
     run_until_caught_up(writer)
     return visits.hourly_table(spark, f"{run}/hourly")

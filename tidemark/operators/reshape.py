@@ -57,6 +57,7 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 _COMPARE = {
     "=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<>": lambda c, v: c != v,
     "<": lambda c, v: c < v, "<=": lambda c, v: c <= v, ">": lambda c, v: c > v, ">=": lambda c, v: c >= v,
+    "like": F.like, "ilike": F.ilike,
 }
 _AGGS = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "avg": F.avg}
 
@@ -67,7 +68,8 @@ def pivot(df: DataFrame, group_by: list[str], column: str, values: list, agg: st
     """One conditional aggregate per value: ``agg(case when column cmp value then then_value else else_value)``.
 
     Rows that do not match contribute ``else_value`` (so a group without the
-    value gets 0, not NULL, for sums).  Column names are
+    value gets 0, not NULL, for sums).  ``cmp`` is a comparison, or ``like`` or
+    ``ilike`` with the values as patterns.  Column names are
     prefix + value + suffix, slugified unless ``quote_identifiers``.  The
     values are given, not discovered, so the schema is fixed at plan time.
     """

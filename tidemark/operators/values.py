@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ntz_literal
@@ -12,19 +12,20 @@ from tidemark.operators.ordering import with_row_position
 
 
 def column_values(df: DataFrame, column: str, max_records: int | None = None, default: list | None = None,
-                  where: str | None = None) -> DataFrame:
+                  where: str | None = None, order_by: list[Column] | None = None) -> DataFrame:
     """``(value, n_rows, rank)``: distinct values (NULL included), commonest first.
 
-    Ties go to the smaller value, NULL last.  With ``max_records`` only the
+    ``order_by`` gives another order, of ``value`` and ``n_rows``.  Ties go to the
+    smaller value, NULL last.  With ``max_records`` only the
     top k are kept (a distributed top-k).  When no row qualifies and a
     ``default`` list is given, its values are returned with ``n_rows`` 0.
     """
     src = df.where(F.expr(where)) if where else df
     counts = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    order = [F.col("n_rows").desc(), F.col("value").asc_nulls_last()]
+    order = [*(order_by or [F.col("n_rows").desc()]), F.col("value").asc_nulls_last()]
     if max_records is not None:
-        top = counts.orderBy(*order).limit(max_records)
-        ranked = with_row_position(top.coalesce(1), order, "rank")
+        counts = counts.orderBy(*order).limit(max_records)
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     else:
         ranked = with_row_position(counts, order, "rank")
     ranked = ranked.select("value", "n_rows", F.col("rank").cast("int").alias("rank"))

@@ -31,45 +31,34 @@ def dedupe_visits(stream: DataFrame, lateness: str = "10 days") -> DataFrame:
     )
 
 
-def hourly_host_counts(deduped: DataFrame) -> DataFrame:
-    """Running totals per one-hour tumbling window and lower-cased host.
-
-    ``views`` counts the (already unique) visits; ``ids`` keeps the set of
-    non-NULL customers so ``visitors`` is an exact distinct count.  Windows
-    older than the watermark are final and their state is dropped.
-    """
-    return deduped.groupBy(
-        F.window(EVENT_TIME, "1 hour").alias("__window"),
-        hour_start("visited_at").alias("window_start"),
-        F.lower(url_host("page_url")).alias("host"),
-    ).agg(F.count(F.lit(1)).alias("views"), F.collect_set("customer_id").alias("ids"))
-
-
-def upsert_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
-    """Replace the changed windows of the stored hourly table.
-
-    The table is partitioned by the window's month.  A batch carries the
-    current totals of the windows it changed, which with the lateness
-    allowance lie in the last days, so only one or two months are read and
-    written anew.  The table holds one row per hour and host, so a month stays
-    small however large the feed grows.  All months switch in one commit (see
-    ``StreamTables``), and a committed batch is skipped when it is replayed.
+def count_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch of de-duplicated visits to the stored hourly counts.
+
+    Two tables partitioned by week lie under ``path``: ``visitors`` has the views
+    of each hour, lower-cased host and customer, and ``hourly`` what follows from
+    it per hour and host.  A batch writes anew only the weeks that it has visits of,
+    which with the lateness allowance are the last ones.  Both tables switch in one
+    commit (see ``StreamTables``), and a committed batch is skipped when it is
+    replayed.  Visitors are rows, so a busy host's are counted in parallel.
     """
     tables = StreamTables(batch.sparkSession, path)
     if batch_id <= tables.applied():
         return
-    # The batch is computed once, its stateful aggregation included.
-    month = F.trunc(F.to_date("window_start"), "month")
-    rows = checkpointed(batch.select(
-        "window_start", "host", F.col("views").cast("bigint").alias("views"),
-        F.size("ids").cast("bigint").alias("visitors")))
-    months = [str(r["month"]) for r in rows.select(month.alias("month")).distinct().collect()]  # months touched
-    stored = tables.read("hourly", months)
-    if stored is not None:
-        kept = stored.join(rows.select("window_start", "host"), ["window_start", "host"], "left_anti")
-        rows = kept.select(*rows.columns).unionByName(rows)
-    written = {"hourly": tables.write("hourly", rows.withColumn("window_month", month), "window_month")} if months else {}
-    tables.commit(batch_id, written)
+    key = ["window_start", "host", "customer_id"]
+    new = checkpointed(  # computed once, the de-duplication included
+        batch.select(hour_start("visited_at").alias("window_start"), F.lower(url_host("page_url")).alias("host"), "customer_id")
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("views")))
+    week = F.coalesce(F.trunc(F.to_date("window_start"), "week").cast("string"), F.lit("none"))
+    weeks = [r["week"] for r in new.select(week.alias("week")).distinct().collect()]  # weeks touched
+    if not weeks:
+        tables.commit(batch_id, {})
+        return
+    stored = tables.read("visitors", weeks)
+    views = new if stored is None else new.unionByName(stored).groupBy(*key).agg(F.sum("views").alias("views"))
+    visitors = tables.write("visitors", views.withColumn("week", week), "week")
+    counts = batch.sparkSession.read.parquet(*visitors.values()).groupBy("window_start", "host").agg(
+        F.sum("views").alias("views"), F.count("customer_id").alias("visitors"))
+    tables.commit(batch_id, {"visitors": visitors, "hourly": tables.write("hourly", counts.withColumn("week", week), "week")})
 
 
 def hourly_table(spark, path: str) -> DataFrame:
