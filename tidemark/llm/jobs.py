@@ -35,7 +35,6 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), told.alias("told")).select("doc_id", "held_out", "told.*")
 
 
-
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and a digest of the spans of the first three kinds."""
     found = secrets.find_secrets(read_table(spark, source_dir, "documents").select("doc_id", "text"))

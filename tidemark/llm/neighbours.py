@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 @dataclass(frozen=True)
 class Index:
     """Parameters of the permutation index.
