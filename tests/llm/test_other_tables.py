@@ -39,6 +39,24 @@ def test_neighbours_are_found_and_exact_where_all_are_ranked(spark):
     assert {r["vec_id"] for r in few} == {1, 2} and neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_many_near_copies(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 32))
+    vectors[:2000] = (vectors[0] + 1e-4 * rng.normal(size=(2000, 32))) * rng.uniform(0.5, 2, (2000, 1))  # equal up to noise and scale
+    vectors = vectors[rng.permutation(6000)].astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    hits = {True: [], False: []}
+    for query in range(0, 6000, 20):
+        near = unit @ unit[query]
+        near[query] = -2
+        hits[near.max() > 0.999].append(len(found[query] & set(np.argsort(-near)[:5].tolist())) / 5)
+    assert len(hits[True]) > 50 and min(np.mean(hits[True]), np.mean(hits[False])) > 0.97
+
+
 def test_archives_give_back_every_page(spark):
     long = "".join(random.Random(2).choices("abc \r\n<>", k=300_000))
     html = ["<p>a</p>", None, "", "<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", long, "<p>a</p>"]

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 class Index:
     """Parameters of the permutation index.
 
-    ``pivots`` vectors are drawn by a hash of their id.  Each vector is posted
-    under its ``posted`` nearest pivots.  A query ranks ``share`` of a block's
-    vectors again, and ``least`` at least.  A block holds about ``block_rows``
-    vectors, or a quarter as many queries.
+    ``pivots`` vectors far from each other are chosen among ``drawn``, which are
+    drawn by a hash of their id.  Each vector is posted under its ``posted``
+    nearest pivots.  A query ranks ``share`` of a block's vectors again, ``least``
+    at least, and all others whose footrule distance is about as small.  A block
+    holds about ``block_rows`` vectors, or a quarter as many queries.
     """
 
     pivots: int = 256
+    drawn: int = 2048
     posted: int = 64
     share: float = 0.2
     least: int = 500
@@ -38,6 +40,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_out(drawn: np.ndarray, pivots: int) -> np.ndarray:
+    """Up to ``pivots`` of the drawn vectors, each the farthest from those before it, at length 1.
+
+    Near copies of one vector would tell nothing apart, and are left out as long as there are others.
+    """
+    drawn = _unit(drawn.astype(np.float64))
+    chosen, nearness = [0], drawn @ drawn[0]
+    while len(chosen) < pivots and nearness.min() < 1 - 1e-6:
+        chosen.append(int(nearness.argmin()))
+        nearness = np.maximum(nearness, drawn @ drawn[chosen[-1]])
+    return drawn[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, posted: int) -> np.ndarray:
     """Numbers of each vector's ``posted`` nearest pivots, nearest first."""
     return np.argsort(-(_unit(vectors) @ pivots.T), axis=1, kind="stable")[:, :posted]
@@ -68,9 +83,11 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         gain = np.concatenate([index.posted - np.maximum(place[f], at) for at, f in enumerate(files)])
         # With place ``posted`` for a pivot that one of the two lacks, footrule = constant - 2 * gain.
         score = np.bincount(np.concatenate([member[f] for f in files]), gain, len(ids))
-        at = np.arange(len(ids)) if len(ids) <= candidates + 1 else np.argpartition(-score, candidates)[: candidates + 1]
-        at = at[ids[at] != own]
-        cosine = (vectors[at] * query).sum(axis=1) / (lengths[at] * np.sqrt((query * query).sum()))
+        # Near copies differ by a few places, so one place for each posted pivot keeps such a group together.
+        cut = -np.partition(-score, candidates)[candidates] - index.posted if len(ids) > candidates else 0
+        at = np.flatnonzero((score >= cut) & (ids != own))
+        products = [(vectors[part] * query).sum(axis=1) for part in np.array_split(at, len(at) // 4096 + 1)]
+        cosine = np.concatenate(products) / (lengths[at] * np.sqrt((query * query).sum()))
         best = np.lexsort((ids[at], -cosine))[:k]
         found.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best], "score": cosine[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -94,8 +111,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, inde
     if sizes is None:
         return clean.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     clean = clean.where(F.size("embedding") == sizes["width"])
-    drawn = clean.select("embedding").orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(index.pivots).collect()
-    pivots = _unit(np.unique(np.array([r["embedding"] for r in drawn]), axis=0))
+    drawn = clean.select("embedding").orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(index.drawn).collect()
+    pivots = spread_out(np.array([r["embedding"] for r in drawn]), index.pivots)
 
     blocks = -(-sizes["n"] // index.block_rows)
     query_blocks = max(1, -(-sizes["queries"] * 4 // index.block_rows))
