@@ -57,6 +57,13 @@ def test_neighbours_are_found_among_many_near_copies(spark):
     assert len(hits[True]) > 50 and min(np.mean(hits[True]), np.mean(hits[False])) > 0.97
 
 
+def test_repeated_vectors_take_one_place_each(spark):
+    vectors = np.random.default_rng(4).normal(size=(40, 8)).tolist()
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors) for _ in range(7)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") < 10).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"), F.max("rank").alias("last"))
+    assert sorted(map(tuple, found.collect())) == [(i, 5, 5) for i in range(10)]
+
+
 def test_archives_give_back_every_page(spark):
     long = "".join(random.Random(2).choices("abc \r\n<>", k=300_000))
     html = ["<p>a</p>", None, "", "<p>a</p>", "é\r\n\r\nWARC/1.1\r\n", long, "<p>a</p>"]

@@ -65,8 +65,10 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     # Of equal vectors only those with the k + 1 smallest ids can be among the k nearest, the query's own left out.
     _, kind = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     by_kind = np.argsort(kind, kind="stable")
+    # Rows that repeat both id and vector count once.
+    by_kind = by_kind[np.r_[True, (np.diff(kind[by_kind]) != 0) | (np.diff(ids[by_kind]) != 0)]]
     kinds = kind[by_kind]
-    rank = np.arange(len(kind)) - np.searchsorted(kinds, kinds)
+    rank = np.arange(len(kinds)) - np.searchsorted(kinds, kinds)
     kept = np.sort(by_kind[rank <= k])
     vectors, ids = vectors[kept].astype(np.float64), ids[kept]
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
@@ -100,7 +102,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, inde
     ``is_query`` holds.  ``score`` is the cosine in double precision; ties go to
     the smaller id.  Vectors without an id, without a length, or with a null or
     non-finite component take no part, nor do those of another length than the
-    commonest.  A query finds fewer than k where there are no more vectors.
+    commonest.  Repeated rows count once.  A query finds fewer than k where there
+    are no more vectors.
 
     Vectors and queries are dealt into blocks of bounded size, and each pair of
     blocks is searched by itself.
