@@ -120,6 +120,22 @@ def test_replies_follow_what_they_quote(spark):
     assert quotes.reply_order(rows.limit(0)).count() == 0
 
 
+def test_trimmed_and_interleaved_quotes_find_their_source(spark):
+    # Turns of a conversation made up for the test.
+    turns = [
+        "Thanks. Hello all.",
+        "The ship leaves at noon. Bring a coat,\nas it is cold\non deck. Thanks. Who has the tickets?",
+        "> Bring a coat, as it\n> is cold on deck.\nI will.",
+        "> as it is cold\nHow cold?\n> Who has the tickets?\nI have them.",
+        "> The ship leaves at noon. [...] Thanks.\nSee you there.",
+        "> The ship leaves at night.\nReally?",
+        "> I have them.\nGood.",
+    ]
+    rows = spark.createDataFrame([(1, t, "user", text) for t, text in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = {r["turn"]: (r["thread"], r["reply_to"], r["n_quotes"], r["n_linked"]) for r in quotes.reply_order(rows).collect()}
+    assert found == {0: (0, None, 0, 0), 1: (1, None, 0, 0), 2: (1, 1, 1, 1), 3: (1, 1, 2, 2), 4: (1, 1, 1, 1), 5: (5, None, 1, 0), 6: (1, 3, 1, 1)}
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{source}/documents.parquet").withColumn("secrets", F.lit(1))

@@ -2,7 +2,8 @@
 
 Replies often repeat what they answer, as lines behind one ``>`` for each level of
 quoting.  Such passages are hashed and looked up among what the conversation's
-messages said themselves, which shows who answers whom.
+messages said themselves, which shows who answers whom.  Where a quote was trimmed
+or has comments between its lines, its sentences and lines are looked up instead.
 """
 
 from __future__ import annotations
@@ -18,21 +19,28 @@ from tidemark.llm.components import connected_components
 from tidemark.storage import checkpointed
 
 _QUOTED = re.compile(r"\s*((?:>\s*)+)(.*)", re.DOTALL)
+_SENTENCE_END = re.compile(r"(?<=[.!?]) | ?\[?(?:\.{3}|…)\]? ?|(?<=[。！？])")
 
 
-def passages(text: str | None) -> tuple[str, list[tuple[int, int]]]:
-    """A message's own text, and level and hash of each passage in it.
+def _hash(words: str) -> int:
+    return xxh64_intdigest(words) - (1 << 63)
+
+
+def passages(text: str | None) -> tuple[str, list[tuple[int, list[int]]]]:
+    """A message's own text, and level and hashes of each passage in it.
 
     A passage is a run of lines of one quote level (0: not quoted) without a blank
-    line.  Case and white space don't count in its hash, so re-wrapped quotes
-    still match.
+    line.  Its first hash is that of the whole; those of its sentences and lines
+    follow.  Case and white space don't count, so re-wrapped quotes still match.
     """
     own, found, run, run_level = [], [], [], 0
 
     def close() -> None:
-        words = " ".join(run).lower().split()
-        if words:
-            found.append((run_level, xxh64_intdigest(" ".join(words)) - (1 << 63)))
+        lines = [" ".join(line.lower().split()) for line in run]
+        whole = " ".join(filter(None, lines))
+        if whole:
+            parts = {part for part in (*_SENTENCE_END.split(whole), *lines) if part and any(map(str.isalnum, part))}
+            found.append((run_level, [_hash(whole), *map(_hash, parts - {whole})]))
         run.clear()
 
     for line in (text or "").split("\n"):
@@ -49,13 +57,13 @@ def passages(text: str | None) -> tuple[str, list[tuple[int, int]]]:
 
 
 def parsed(text: Column) -> Column:
-    """``own`` text and ``passages`` (``level``, ``hash``) of a message column."""
+    """``own`` text and ``passages`` (``level``, ``hashes``) of a message column."""
 
-    @F.arrow_udf("own string, passages array<struct<level: int, hash: long>>")
+    @F.arrow_udf("own string, passages array<struct<level: int, hashes: array<long>>>")
     def parse(texts: pa.Array) -> pa.Array:
         own, found = zip(*(passages(t.as_py()) for t in texts)) if len(texts) else ((), ())
-        kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64())]))
-        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array([[{"level": a, "hash": b} for a, b in f] for f in found], kind)], ["own", "passages"])
+        kind = pa.list_(pa.struct([("level", pa.int32()), ("hashes", pa.list_(pa.int64()))]))
+        return pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.array([[{"level": a, "hashes": b} for a, b in f] for f in found], kind)], ["own", "passages"])
 
     return parse(text)
 
@@ -64,8 +72,9 @@ def reply_order(messages: DataFrame) -> DataFrame:
     """Messages without quotes, sorted by conversation, thread and turn.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A quoted passage
-    comes from the first message of the conversation that said it itself.  A
-    message replies to the latest earlier source among the passages of its lowest
+    comes from the first message of the conversation that said it itself, as a
+    passage or else as a sentence or line.  If none said the whole, it comes from
+    the latest of the first messages that said its sentences and lines.  A message replies to the latest earlier source among the passages of its lowest
     quote level that has one (``reply_to``, a turn; null without one).  Messages
     joined by replies form a thread, named by its first turn, and every reply
     comes after what it answers.  ``n_quotes`` counts quoted passages and
@@ -75,10 +84,13 @@ def reply_order(messages: DataFrame) -> DataFrame:
     ``turn`` are threads of their own.  Repeated rows stay repeated.
     """
     said = checkpointed(messages.select("conv_id", "turn", "role", parsed(F.col("text")).alias("p")).select("conv_id", "turn", "role", "p.*"))
-    each = said.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("passages").alias("p")).select("conv_id", "turn", "p.*")
-    first = each.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    quoted = each.where("level > 0").groupBy("conv_id", "turn", "level", "hash").agg(F.count("*").alias("n"))
-    linked = quoted.join(first, ["conv_id", "hash"]).where("source < turn")
+    each = said.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("passages").alias("p"))
+    parts = each.select("conv_id", "turn", "p.level", F.col("p.hashes")[0].alias("hash"), F.explode("p.hashes").alias("part"))
+    first = parts.where("level = 0").groupBy("conv_id", "part").agg(F.min("turn").alias("said"), F.min(F.expr("if(part = hash, turn, null)")).alias("said_whole"))
+    quoted = parts.where("level > 0").groupBy("conv_id", "turn", "level", "hash", "part").agg(F.count("*").alias("n"))
+    latest = lambda source, where: F.max(F.when(F.expr(f"{source} < turn and {where}"), F.col(source)))
+    source = F.coalesce(latest("said_whole", "part = hash"), latest("said", "part = hash"), latest("said", "true"))
+    linked = quoted.join(first, ["conv_id", "part"], "left").groupBy("conv_id", "turn", "level", "hash").agg(F.max("n").alias("n"), source.alias("source")).where("source is not null")
     nearest = F.max(F.struct(-F.col("level"), "source"))["source"]
     replies = checkpointed(linked.groupBy("conv_id", "turn").agg(nearest.alias("reply_to"), F.sum("n").alias("n_linked")))
 
