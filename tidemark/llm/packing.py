@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: One token wherever a text has it, with the id after those of the ranks.
+SPECIAL = "<|endoftext|>"
+
 #: Follows each document.
 END_ID = 0
 
@@ -32,7 +35,7 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
 def attention_cost(tokens: int, model_width: int = 4096) -> float:
@@ -105,7 +108,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, block
         sequence, ids, tokens, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                own = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids.append(doc_id.as_py())
                 tokens.append(np.append(own, END_ID).astype("<u4"))
                 held += len(tokens[-1])
