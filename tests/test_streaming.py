@@ -76,6 +76,17 @@ def test_a_stream_job_goes_on_in_its_location(spark, job):
         assert_matches_sql(job(spark, src, location=location), reference_sql(job.__name__), src)
 
 
+@pytest.mark.parametrize("job", [streams.visits_hourly_stream, streams.visits_stream_dedupe])
+def test_no_visit_is_too_late(spark, monkeypatch, job):
+    """Files whose modification times run against their arrival order lose nothing."""
+    src, feed = data_dir("odd"), tempfile.mkdtemp(prefix="late-")
+    os.rename(_split(f"{src}/visits_web.parquet", 4, "_loaded_at"), f"{feed}/visits_web.parquet")
+    for i, name in enumerate(sorted(os.listdir(f"{feed}/visits_web.parquet"))):
+        os.utime(f"{feed}/visits_web.parquet/{name}", (1_700_000_000 - i, 1_700_000_000 - i))
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    assert_matches_sql(job(spark, feed), reference_sql(job.__name__), src)
+
+
 def test_hourly_counts_follow_the_wall_clock_in_a_half_hour_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")

@@ -12,28 +12,28 @@ from tidemark.sources.raw import table_path
 from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
+from tidemark.streaming.state import StreamTables
 
 # Files read into one micro-batch, so that a backlog is worked off in pieces.
 FILES_PER_BATCH = 1000
 
 
-def visits_stream_dedupe(spark: SparkSession, source_dir: str, lateness: str = "10 days",
-                         location: str | None = None) -> DataFrame:
-    """Append de-duplicated page views to a Parquet sink (exactly once via its log)."""
+def visits_stream_dedupe(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Append page views that aren't stored yet to a table, however late they come."""
     run = location or new_run_dir(spark, "visits_stream_dedupe")
-    stream = visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness)
-    columns = [c for c in stream.columns if c != visits.EVENT_TIME]
-    writer = (stream.select(*columns).writeStream.format("parquet").outputMode("append")
-              .option("path", f"{run}/table").option("checkpointLocation", f"{run}/checkpoint"))
+    stream = parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH)
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, batch_id: visits.store_batch(f"{run}/table", df, batch_id))
+              .option("checkpointLocation", f"{run}/checkpoint"))
     run_until_caught_up(writer)
-    return spark.read.parquet(f"{run}/table")
+    found = StreamTables(spark, f"{run}/table").read("visits")
+    return spark.createDataFrame([], stream.schema) if found is None else found
 
 
-def visits_hourly_stream(spark: SparkSession, source_dir: str, lateness: str = "10 days",
-                         location: str | None = None) -> DataFrame:
+def visits_hourly_stream(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Hourly views and visitors per host, kept up to date per micro-batch in a table partitioned by week."""
     run = location or new_run_dir(spark, "visits_hourly_stream")
-    stream = visits.dedupe_visits(parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH), lateness)
+    stream = parquet_stream(spark, table_path(source_dir, "visits_web"), FILES_PER_BATCH)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: visits.count_hourly_batch(f"{run}/hourly", df, batch_id))
               .option("checkpointLocation", f"{run}/checkpoint"))

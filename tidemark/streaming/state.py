@@ -6,6 +6,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.storage import list_subdirs, path_exists, read_text, write_text
 
@@ -33,6 +34,10 @@ class StreamTables:
         """The last committed batch, or -1."""
         return self._committed()["batch"]
 
+    def partitions(self, table: str) -> list[str]:
+        """The values of the table's partition column."""
+        return list(self._committed()["tables"].get(table, {}))
+
     def read(self, table: str, partitions: list[str] | None = None) -> DataFrame | None:
         """The table, or some of its partitions; None if there is nothing of them.
 
@@ -45,7 +50,7 @@ class StreamTables:
     def write(self, table: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Write new versions of the partitions in ``rows``; returns their places for ``commit``."""
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        rows.repartition(column).write.partitionBy(column).parquet(folder)
+        rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in list_subdirs(self.spark, folder) if "=" in name}
 
     def commit(self, batch_id: int, changed: dict[str, dict[str, str]]) -> None:
