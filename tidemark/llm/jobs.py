@@ -8,22 +8,24 @@ Parquet tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, neighbours, packing, quality_rules, resampling, secrets, simhash, warc
+from tidemark.llm import bpe, language, mixing, neighbours, packing, prefix_trie, quality_rules, resampling, secrets, simhash, warc, whitening
+from tidemark.llm.digests import digest_of_sorted
 from tidemark.sources.raw import read_table
 from tidemark.storage import checkpointed, new_run_dir
 
-#: Documents are packed with the vocabulary of this file in ``TOKENIZER_DIR``.
-VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Documents are tokenised with the vocabulary of this name in ``TOKENIZER_DIR``.
+VOCABULARY = "byte_bpe_50k"
 
 
-def vocabulary_path() -> str:
-    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(kind: str = "tiktoken") -> str:
+    """The vocabulary's file, as ranks (``tiktoken``) or with its merges (``json``), in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.{kind}")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,3 +95,56 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in sequences of 1024 tokens."""
     pieces = packing.pack_documents(read_table(spark, source_dir, "documents"), vocabulary_path(), capacity=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text that they decode to."""
+    path = vocabulary_path("json")
+    encoded = read_table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components, whitened, one row a component."""
+    table = whitening.gridded(read_table(spark, source_dir, "embeddings")).where("grid is not null")
+    grids = whitening.distinct_grids(table)
+    fitted = whitening.fit(grids, most=16)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*(F.lit(float(v / fitted.total_variance)) for v in fitted.variances))
+    rows = table.select("vec_id", whitening.whiten(fitted, F.col("grid")).alias("found"))
+    return rows.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(fitted, grids)).alias("identity_error"),
+    )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, with what sharing it saves and a digest of the conversations that end there.
+
+    ``conversations`` names all of them by ``conv_id``, also those without turns.
+    """
+    sequences = prefix_trie.turn_sequences(turns, conversations)
+    nodes = prefix_trie.prefix_nodes(sequences)
+    digests = digest_of_sorted(sequences, "sequence", "conv_id").withColumn("ending", F.lit(True))
+    # Nodes where none ends are joined by their own id, so that they don't meet in one task.
+    name = F.coalesce("ends", F.col("conv_id").cast("string"))
+    found = nodes.join(digests, (name == F.col("sequence")) & (F.col("ends").isNotNull() == F.col("ending")), "left")
+    none = hashlib.sha256().hexdigest()
+    return found.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("sha256", F.lit(none)).alias("ends_sha256"),
+    )
