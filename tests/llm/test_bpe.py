@@ -28,8 +28,8 @@ def test_ids_equal_those_of_the_library(vocabulary, library):
     rng = random.Random(1)
     draw = lambda: chr(rng.choice([rng.randrange(32, 127), 32, 10, rng.randrange(0x300, 0xD800), rng.randrange(0xE000, 0x110000)]))
     for text in ["".join(draw() for _ in range(rng.randrange(60))) for _ in range(500)]:
-        ids = vocabulary.encode(text).tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids
+        ids = vocabulary.encode(text)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         assert vocabulary.decode(ids) == text
 
 
@@ -37,7 +37,7 @@ def test_characters_split_as_in_the_library(vocabulary):
     for start in range(0, 0x30000, 0x400):
         if not 0xD800 <= start < 0xE000:
             text = "".join(f"a{chr(c)}1{chr(c)}{chr(c)}. " for c in range(start, start + 0x400))
-            assert list(vocabulary.words(text)) == [text[a:b] for _, (a, b) in vocabulary.splitter.pre_tokenize_str(text)]
+            assert sum(vocabulary.words(text), []) == [text[a:b] for _, (a, b) in vocabulary.splitter.pre_tokenize_str(text)]
 
 
 def test_merge_takes_the_lowest_rank_first_and_then_the_leftmost():

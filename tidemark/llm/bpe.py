@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,9 +86,12 @@ class Vocabulary(dict):
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"])
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.byte_ids = [ids[letter] for letter, _ in sorted(byte_of.items(), key=lambda item: item[1])]
-        self.strings = {i: bytes(map(byte_of.__getitem__, s)) for s, i in ids.items()}
         self.added = {token["content"]: token["id"] for token in described["added_tokens"]}
-        self.strings |= {i: s.encode() for s, i in self.added.items()}
+        self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
+        strings = {i: bytes(map(byte_of.__getitem__, s)) for s, i in ids.items()} | {i: s.encode() for s, i in self.added.items()}
+        in_order = [strings.get(i, b"") for i in range(max(strings) + 2)]  # the last one is for unknown ids
+        self.strings, self.string_lengths = np.frombuffer(b"".join(in_order), np.uint8), np.array([len(s) for s in in_order])
+        self.string_ends = np.cumsum(self.string_lengths)
         self.splitter = ByteLevel(add_prefix_space=False)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -98,27 +102,36 @@ class Vocabulary(dict):
             self[word] = found
         return found
 
-    def words(self, text: str) -> Iterator[str]:
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The words of a text, a piece at a time."""
         start = 0
         while start < len(text):
             cut = _CUT.search(text, start + _PIECE_CHARACTERS)
             piece = text[start : cut.start() if cut else None]
-            if _DISPUTED.search(piece):
-                yield from (piece[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(piece))
-            else:
-                yield from WORDS.findall(piece)
+            disputed = _DISPUTED.search(piece)
+            yield [piece[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(piece)] if disputed else WORDS.findall(piece)
             start += len(piece)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text.  Added tokens, such as one for the end of a text, count wherever their strings occur."""
-        pattern = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
-        pieces = re.split(f"({pattern})", text) if pattern else [text]
-        ids = ([self.added[piece]] if piece in self.added else chain.from_iterable(map(self.__getitem__, self.words(piece))) for piece in pieces)
-        return np.fromiter(chain.from_iterable(ids), np.int32)
+        ids = [np.zeros(0, np.int32)]
+        for piece in re.split(self.added_pattern, text) if self.added else [text]:
+            if piece in self.added:
+                ids.append(np.array([self.added[piece]], np.int32))
+            else:
+                ids += (np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32) for words in self.words(piece))
+        return np.concatenate(ids)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids.  Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(self.strings.get(i, b"") for i in ids).decode(errors="replace")
+        joined, last = [], len(self.string_ends) - 1
+        for first in range(0, len(ids), _PIECE_CHARACTERS):
+            some = ids[first : first + _PIECE_CHARACTERS]
+            some = np.where((some < 0) | (some > last), last, some)
+            ends, length = self.string_ends[some], self.string_lengths[some]
+            place = np.arange(length.sum()) + np.repeat(ends - np.cumsum(length), length)
+            joined.append(self.strings[place].tobytes())
+        return b"".join(joined).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
@@ -134,7 +147,8 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = [vocabulary(file).encode(text.as_py() or "") for text in texts]
+        known = vocabulary(file)
+        ids = [known.encode(text.as_py() or "") for text in texts]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
 
@@ -148,6 +162,8 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array([vocabulary(file).decode(ids.as_py() or []) for ids in rows], pa.string())
+        known, flat = vocabulary(file), pc.fill_null(rows.flatten(), -1).to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+        return pa.array([known.decode(flat[start:end]) for start, end in zip([0, *ends], ends)], pa.string())
 
     return decoded(ids)
