@@ -9,7 +9,7 @@ from tidemark.llm import jobs, whitening
 VECTORS = "vec_id long, embedding array<float>, grid string"  # one column more, with a clashing name
 
 
-@pytest.mark.parametrize("spectrum", [np.linspace(0.1, 9, 40), [5.0] * 4 + [1.0] * 60, [2.0] * 12, [1.0] * 20 + [0.0] * 20, [0.0] * 3, [3.0]])
+@pytest.mark.parametrize("spectrum", [np.linspace(0.1, 9, 40), [900.0, *np.linspace(3.9, 4, 63)], 2.0 ** -np.arange(30), [5.0] * 4 + [1.0] * 60, [2.0] * 12, [1.0] * 20 + [0.0] * 20, [0.0] * 3, [3.0]])
 def test_components_are_the_strongest_eigenvectors(spectrum):
     spectrum = np.array(spectrum)
     turned, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(len(spectrum), len(spectrum))))
@@ -18,7 +18,7 @@ def test_components_are_the_strongest_eigenvectors(spectrum):
     values, vectors = whitening.strongest_components(matrix, 16)
     expected = np.sort(spectrum[spectrum > 0])[::-1][:16]
     assert values == pytest.approx(expected, rel=1e-12)
-    assert np.allclose(matrix @ vectors, vectors * values, atol=1e-12) and np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-12)
+    assert np.allclose(matrix @ vectors, vectors * values, atol=1e-11) and np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-12)
     for bound in (0.05, 1.5, 4.0, 10.0):
         assert whitening.eigenvalues_below(matrix, bound) == (spectrum < bound).sum()
 

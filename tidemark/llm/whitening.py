@@ -77,15 +77,19 @@ def eigenvalues_below(matrix: np.ndarray, bound: float) -> int:
 
 
 def eigenpairs_between(matrix: np.ndarray, low: float, high: float, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues of a symmetric matrix from ``low`` to ``high``, falling, and their eigenvectors as columns."""
+    """Eigenvalues of a symmetric matrix from ``low`` to ``high``, falling, and their eigenvectors as columns.
+
+    Eigenvalues close outside the interval are damped little, so the projected vectors have room for them too.
+    """
     size, norm = len(matrix), np.abs(matrix).sum(axis=1).max()
-    wanted = eigenvalues_below(matrix, high) - eigenvalues_below(matrix, low)
+    between = lambda low, high: eigenvalues_below(matrix, high) - eigenvalues_below(matrix, low)
+    wanted = between(low, high)
     if not wanted:
         return np.zeros(0), np.zeros((size, 0))
     centre, radius = (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_POINTS)
     turns = np.exp(1j * np.pi / 2 * (nodes + 1))
-    basis = np.random.default_rng(seed).normal(size=(size, min(size, wanted + wanted // 2 + 4)))
+    basis = np.random.default_rng(seed).normal(size=(size, min(size, between(low - radius / 2, high + radius / 2) + 4)))
     settled = False
     for _ in range(_MOST_ROUNDS):
         basis = sum(
@@ -119,8 +123,13 @@ def strongest_components(covariance: np.ndarray, most: int) -> tuple[np.ndarray,
             low, high = (middle, high) if count >= most else (low, middle)
             if most <= count <= most + max(2, most // 4):
                 break
-    values, vectors = eigenpairs_between(covariance, low, top) if top > 0 else (np.zeros(0), np.zeros((size, 0)))
-    return values[:most], vectors[:, :most]
+    found = [np.zeros((size, 0))]
+    while 0 < low < top:  # intervals that double, as one strong direction may outweigh all others
+        found.append(eigenpairs_between(covariance, low, 2 * low)[1])
+        low *= 2
+    basis, _ = np.linalg.qr(np.hstack(found))
+    values, mixture = np.linalg.eigh(basis.T @ covariance @ basis)
+    return values[::-1][:most], (basis @ mixture)[:, ::-1][:, :most]
 
 
 def on_grid(vectors: pa.Array, steps: int, origin: int) -> tuple[np.ndarray, np.ndarray]:
