@@ -8,7 +8,7 @@ from tests.helpers import assert_matches_sql, data_dir
 from tidemark.jobs import reference_sql, reference_sql_names
 
 _MODULES = [importlib.import_module(f"tidemark.jobs.{m}")
-            for m in ("marts", "functions", "operators", "checks", "history", "streams")]
+            for m in ("marts", "functions", "operators", "checks", "history", "reports", "streams")]
 
 
 def _job(name):

@@ -168,8 +168,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower_bound: str, upper_bound: str,
     lo, hi = F.expr(lower_bound), F.expr(upper_bound)
     base = df.select(*partition_by, lo.alias("lower_bound"), hi.alias("upper_bound"))
     with_next = neighbor(
-        base, list(partition_by), [F.col("lower_bound").asc_nulls_last(), F.col("upper_bound").asc_nulls_last()],
-        "lower_bound", "next_lower_bound", direction="next", bucket=bucket, last_flag="is_last_record",
+        base, list(partition_by), ["lower_bound", "upper_bound"],
+        "lower_bound", "next_lower_bound", direction="next", bucket=bucket, last_flag="is_last_record", nulls_last=True,
     )
     lower = F.col("lower_bound")
     upper = F.col("upper_bound")
@@ -253,7 +253,7 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
     first row of a group passes; a repeated value fails.
     """
     prev = f"previous_{column}"
-    order = order_by or [F.col(column)]
+    order = order_by or [column]
     base = df.select(*group_by, column)
     with_prev = neighbor(base, list(group_by), order, column, prev, "previous", bucket=bucket)
     if datepart:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import ntz_literal
 from tidemark.jobs._io import table
 from tidemark.jobs.marts import staged_orders, staged_payments
-from tidemark.plans import attribution, history
+from tidemark.plans import attribution, history, sessions
 from tidemark.plans.marts import fct_orders_unsorted
 from tidemark.storage import VersionedTable, new_run_dir
 
@@ -57,6 +57,9 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessionized_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of logged-in page views, split by 30 minutes of inactivity."""
-    from tidemark.plans.sessions import sessionize
+    return sessions.sessionize(table(spark, source_dir, "visits_web"))
 
-    return sessionize(table(spark, source_dir, "visits_web"))
+
+def app_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each customer on the site and in the app together."""
+    return sessions.app_sessions(*(table(spark, source_dir, name) for name in ("visits_web", "visits_app", "app_logins")))

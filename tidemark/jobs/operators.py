@@ -178,12 +178,10 @@ def deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def window_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Previous visit time of each logged-in visit, split by day so the kiosk
-    account's views spread over many tasks."""
+    """Previous visit time of each logged-in visit.  The kiosk account's views spread over many tasks."""
     v = table(spark, source_dir, "visits_web").where(F.col("customer_id").isNotNull()) \
         .select("visit_id", "customer_id", "visited_at")
-    return neighbor(v, ["customer_id"], [F.col("visited_at"), F.col("visit_id")], "visited_at",
-                    "previous_visited_at", "previous", bucket=F.to_date("visited_at"))
+    return neighbor(v, ["customer_id"], ["visited_at", "visit_id"], "visited_at", "previous_visited_at", "previous")
 
 
 def window_lead(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ coarse, order-preserving function of the ordering, such as the day of a
 timestamp -- and runs the window per ``(key, bucket)``.  Only the edge rows
 of a bucket need the neighbouring bucket: the last row of each bucket is
 kept in a summary (one row per key and bucket), the summary gets its own
-window over buckets, and the result is joined back.  Without a bucket the
-plain window is used.
+window over buckets, and the result is joined back.  Where the order is given
+by column names, large tables are cut into even buckets by themselves (see
+``tidemark.operators.ranges``); otherwise the plain window is used.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.ranges import order_bucket
 
 def _cols(names) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -24,23 +26,29 @@ def _cols(names) -> list[Column]:
 def neighbor(
     df: DataFrame,
     partition_by: list[str],
-    order_by: list[Column],
+    order_by: list[str | Column],
     value: str,
     name: str,
     direction: str = "previous",
     bucket: Column | None = None,
     last_flag: str | None = None,
+    nulls_last: bool = False,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the previous (or next) row in the partition.
 
     ``bucket`` must be non-decreasing along ``order_by`` within a partition
     and never NULL.  ``last_flag``, if given, names a boolean column that is
-    true on the last row of each partition.
+    true on the last row of each partition.  ``order_by`` may hold column names,
+    for ascending order with NULLs first, or last if ``nulls_last``.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     shift = F.lag if direction == "previous" else F.lead
     parts = _cols(partition_by)
+    if all(isinstance(c, str) for c in order_by):
+        bucket = order_bucket(df, order_by, nulls_last, rows_per_bucket) if bucket is None else bucket
+        order_by = [F.col(c).asc_nulls_last() if nulls_last else F.col(c) for c in order_by]
     if bucket is None:
         w = Window.partitionBy(*parts).orderBy(*order_by)
         out = df.withColumn(name, shift(F.col(value)).over(w))
@@ -123,6 +131,7 @@ def carry_forward(
     value: str,
     name: str,
     bucket: Column | None = None,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the last non-NULL ``value`` at or before each row of its partition.
 
@@ -131,11 +140,13 @@ def carry_forward(
     computed per ``(partition, bucket)``; rows before the first non-NULL
     value of their bucket take the last non-NULL value of the nearest
     earlier bucket, found through a summary of one row per bucket, so a hot
-    partition is spread over many tasks.
+    partition is spread over many tasks.  Large tables are cut into even
+    buckets where none are given.
     """
     parts = _cols(partition_by)
     order = [F.col(c) for c in order_by]
     upto = (Window.unboundedPreceding, Window.currentRow)
+    bucket = order_bucket(df, order_by, rows_per_bucket=rows_per_bucket) if bucket is None else bucket
     if bucket is None:
         w = Window.partitionBy(*parts).orderBy(*order).rowsBetween(*upto)
         return df.withColumn(name, F.last(F.col(value), ignorenulls=True).over(w))

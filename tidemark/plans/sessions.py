@@ -1,11 +1,13 @@
-"""Visit sessions: a customer's page views split by periods of inactivity."""
+"""Visit sessions: what customers do on the site and in the app, split by periods of inactivity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.web import url_host
+from tidemark.operators.asof import as_of_join
+from tidemark.operators.periods import sessions
 
 # Minutes of inactivity after which the next view starts a new session.
 SESSION_GAP_MINUTES = 30
@@ -14,63 +16,33 @@ SESSION_GAP_MINUTES = 30
 def sessionize(visits_web: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """``(customer_id, session_start, session_end, views, landing_host)`` per session.
 
-    Logged-in views are de-duplicated on ``visit_id`` and ordered by
-    ``visited_at`` then ``visit_id``; a view more than ``gap_minutes`` after
-    the previous one starts a session.  The landing host is the lower-cased
-    host of the session's first view.
-
-    One pass, split by visit day so the kiosk account's views spread over
-    many tasks: a window per (customer, day) finds the session starts inside
-    the day; one summary row per (customer, day) -- first view, last view
-    time, last start -- gets a small window per customer that settles the
-    day's first view and the session carried in from earlier days; only the
-    views before a day's first inner start join that summary.  The big side
-    is shuffled once for the window and once, combined map-side, for the
-    final grouping.
+    Logged-in views count once per ``visit_id``; a view more than ``gap_minutes`` after
+    the previous one starts a session.  The landing host is the lower-cased host of the
+    session's first view, by time and then ``visit_id``.
     """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     views = (
         visits_web.where(F.col("customer_id").isNotNull())
         .select("customer_id", "visit_id", "visited_at", F.lower(url_host("page_url")).alias("host"))
         .dropDuplicates(["visit_id"])
-        .withColumn("day", F.to_date("visited_at"))
     )
-    row = F.struct(F.col("visited_at").alias("start"), F.col("visit_id").alias("first_visit"), F.col("host"))
-    w = Window.partitionBy("customer_id", "day").orderBy("visited_at", "visit_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("visited_at").over(w)
-    inner_start = F.when(prev.isNotNull() & (F.col("visited_at") > prev + gap), row)
-    views = views.withColumn("__inner_start", inner_start)
-    views = views.withColumn("__running", F.last("__inner_start", ignorenulls=True).over(upto))
+    measures = {"views": (F.count(F.lit(1)), F.sum), "landing": (F.min(F.struct("visited_at", "visit_id", "host")), F.min)}
+    found = sessions(views, ["customer_id"], "visited_at", gap_minutes, measures)
+    return found.select("customer_id", "session_start", "session_end", "views", F.col("landing.host").alias("landing_host"))
 
-    # One row per customer and day, grouped on the window's own partitioning.
-    order = F.struct("visited_at", "visit_id")
-    days = views.groupBy("customer_id", "day").agg(
-        F.min(F.struct("visited_at", "visit_id", "host")).alias("__first"),
-        F.max("visited_at").alias("__last_time"),
-        F.max_by("__inner_start", F.when(F.col("__inner_start").isNotNull(), order)).alias("__last_inner"),
-    )
-    per_customer = Window.partitionBy("customer_id").orderBy("day")
-    earlier = per_customer.rowsBetween(Window.unboundedPreceding, -1)
-    first_row = F.struct(F.col("__first.visited_at").alias("start"), F.col("__first.visit_id").alias("first_visit"),
-                         F.col("__first.host").alias("host"))
-    prev_last = F.lag("__last_time").over(per_customer)
-    days = days.withColumn("__first_starts", prev_last.isNull() | (F.col("__first.visited_at") > prev_last + gap))
-    days = days.withColumn("__end_session", F.coalesce(F.col("__last_inner"),
-                                                       F.when(F.col("__first_starts"), first_row)))
-    days = days.select(
-        F.col("customer_id").alias("__c"), F.col("day").alias("__d"),
-        F.when(F.col("__first_starts"), first_row)
-        .otherwise(F.last("__end_session", ignorenulls=True).over(earlier)).alias("__head"),
-    )
-    found = views.where(F.col("__running").isNotNull()).select(
-        "customer_id", "visited_at", F.col("__running").alias("__session"))
-    heads = views.where(F.col("__running").isNull()).join(
-        days, (F.col("customer_id") == F.col("__c")) & (F.col("day") == F.col("__d"))
-    ).select("customer_id", "visited_at", F.col("__head").alias("__session"))
-    sessions = found.unionByName(heads).groupBy("customer_id", "__session").agg(
-        F.max("visited_at").alias("session_end"), F.count(F.lit(1)).alias("views"))
-    return sessions.select(
-        "customer_id", F.col("__session.start").alias("session_start"), "session_end", "views",
-        F.col("__session.host").alias("landing_host"),
-    )
+
+def app_sessions(visits_web: DataFrame, visits_app: DataFrame, app_logins: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """``(customer_id, session_start, session_end, web_views, app_events)`` of sessions across site and app.
+
+    An app event without a customer belongs to the one who last logged in on its device, at
+    that time or before; of logins at the same time, the greatest ``login_id`` counts.  Views
+    and events that belong to no customer are left out, and re-delivered rows count once.
+    """
+    views = visits_web.where(F.col("customer_id").isNotNull()).select("customer_id", "visit_id", F.col("visited_at").alias("at")).distinct()
+    events = visits_app.select("customer_id", "event_id", "device_id", F.col("occurred_at").alias("at")).distinct()
+    logins = app_logins.select("login_id", "device_id", "customer_id", "logged_in_at").distinct()
+    anonymous = events.where(F.col("customer_id").isNull()).drop("customer_id")
+    tied = as_of_join(anonymous, logins, ["device_id"], "at", "logged_in_at", ["customer_id"], ["login_id"])
+    in_app = events.unionByName(tied).where(F.col("customer_id").isNotNull())
+    both = views.select("customer_id", "at", F.lit(True).alias("web")).unionAll(in_app.select("customer_id", "at", F.lit(False)))
+    measures = {"web_views": (F.count_if("web"), F.sum), "app_events": (F.count_if(~F.col("web")), F.sum)}
+    return sessions(both, ["customer_id"], "at", gap_minutes, measures)
