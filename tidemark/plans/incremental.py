@@ -33,6 +33,7 @@ from tidemark.operators.incremental import (
     FLOOR_DATE, assert_unique_keys, high_water_mark, merge_by_key, rows_after_mark,
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
+from tidemark.sources.bucketed import BucketedTable
 from tidemark.storage import VersionedTable, checkpointed
 
 FACT_COLUMNS = ["order_date", "order_id", "customer_id", "amount"]
@@ -40,13 +41,14 @@ FACT_KEY = ["order_id"]
 FACT_UPDATES = ["order_date", "amount"]
 
 
-def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
+def refresh_fct_orders(target: BucketedTable | VersionedTable, stg_orders: DataFrame, stg_payments: DataFrame,
                        full_refresh: bool = False, lookback_days: int = 0) -> DataFrame:
     """Refresh the stored fact table and return the committed result.
 
     ``lookback_days`` moves the mark back so orders that arrive late, or on
     the mark's own day, are picked up too; their rows are then updated by
-    the merge.  The default of 0 selects strictly after the mark.
+    the merge.  The default of 0 selects strictly after the mark.  A bucketed
+    target is rewritten only where orders changed, a plain one as a whole.
     """
     if full_refresh or not target.exists():
         target.write(fct_orders_unsorted(stg_orders, stg_payments))
@@ -56,6 +58,9 @@ def refresh_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_paymen
     if lookback_days:
         mark = mark - dt.timedelta(days=lookback_days)
     delta = fct_orders_unsorted(rows_after_mark(stg_orders, "order_date", mark), stg_payments)
+    if isinstance(target, BucketedTable):
+        target.merge(delta, FACT_UPDATES)
+        return target.read()
     delta = checkpointed(delta)  # computed once, read by the key check, the size check and the merge
     assert_unique_keys(delta, FACT_KEY)
     merged = merge_by_key(current, delta, FACT_KEY, FACT_UPDATES)
