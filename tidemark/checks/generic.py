@@ -140,6 +140,12 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None = Non
         F.when(F.col("__in_a") == 1, "a_minus_b").otherwise("b_minus_a").alias("which_diff"), *cols)
 
 
+def equality_failures() -> Column:
+    """Aggregate over ``equality``'s rows: their number, and by how much one side has more of them."""
+    sides = [F.count_if(F.col("which_diff") == side) for side in ("a_minus_b", "b_minus_a")]
+    return F.count(F.lit(1)) + F.abs(sides[0] - sides[1])
+
+
 def expression_is_true(df: DataFrame, expression: str, column_name: str | None = None) -> DataFrame:
     """Whole rows where the expression is false; NULL passes."""
     expr = f"{column_name} {expression}" if column_name else expression

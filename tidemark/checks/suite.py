@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.checks.validate import ROW_LEVEL_MODES, row_predicate, validate
@@ -39,7 +39,8 @@ class SuiteCheck:
     ``validation_type`` is a mode of ``validate`` or a function that returns
     offending rows, such as those of ``checks.generic``.  A function is called
     with the table, ``column_name`` if there is one, and ``config`` by name.
-    Its failures are its rows, or the sum of ``failure_column`` where given.
+    Its failures are its rows, the sum of ``failure_column`` or the aggregate ``failure_count``
+    over them, where given.
     """
 
     name: str
@@ -52,6 +53,13 @@ class SuiteCheck:
     error_if: str = "!= 0"
     where: str | None = None
     failure_column: str | None = None
+    failure_count: Column | None = None
+
+    def counted(self) -> Column:
+        """The aggregate of the offending rows that counts the failures."""
+        if self.failure_count is not None:
+            return self.failure_count
+        return F.coalesce(F.sum(self.failure_column), F.lit(0)) if self.failure_column else F.count(F.lit(1))
 
     def violations(self) -> DataFrame:
         source = self.table.where(F.expr(self.where)) if self.where else self.table
@@ -70,6 +78,13 @@ def _outcome(check: SuiteCheck, failures):
     return F.when(passed, "pass").when(_test(failures, check.warn_if), "warn").otherwise("pass")
 
 
+def outcome_of(check: SuiteCheck, failures: int) -> str:
+    """``pass``, ``warn`` or ``error`` for a number of failures."""
+    if failures and check.severity == "error" and _test(failures, check.error_if):
+        return "error"
+    return "warn" if failures and _test(failures, check.warn_if) else "pass"
+
+
 def run_suite(checks: list[SuiteCheck], store_failures_as: str | None = None) -> DataFrame:
     """``(check_name, failures, severity, outcome)``, one row per check.
 
@@ -98,8 +113,7 @@ def run_suite(checks: list[SuiteCheck], store_failures_as: str | None = None) ->
         if check.validation_type in ROW_LEVEL_MODES:
             continue
         n = F.col("failures")
-        counted = F.coalesce(F.sum(check.failure_column), F.lit(0)) if check.failure_column else F.count(F.lit(1))
-        parts.append(check.violations().agg(counted.cast("bigint").alias("failures")).select(
+        parts.append(check.violations().agg(check.counted().cast("bigint").alias("failures")).select(
             F.lit(check.name).alias("check_name"), "failures", F.lit(check.severity).alias("severity"),
             _outcome(check, n).alias("outcome")))
     report = parts[0]

@@ -7,11 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.checks import generic, validate
+from tidemark.checks import audit, generic, validate
+from tidemark.checks.suite import SuiteCheck, run_suite
 from tidemark.jobs._io import table
+from tidemark.operators.windows import first_row_per_group
+from tidemark.plans import marts, quarantine, staging
+from tidemark.storage import new_run_dir
 
 # Order statuses the shop accepts.
 ORDER_STATUSES = ["placed", "shipped", "completed", "returned", "return_pending"]
+# A running subscription has no end.
+OPEN_END = "coalesce(valid_to, date'9999-12-31')"
+# Which orders must belong to which stores.
+LIVE_ORDERS_OPEN_STORES = dict(from_condition="status <> 'cancelled'", to_condition="opened_on <= DATE'2019-12-31'")
 
 
 def validate_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +120,7 @@ def check_expression_is_true(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_mutually_exclusive_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscription periods of a customer that are invalid or run into the next one; running ones have no end."""
     s = table(spark, source_dir, "subscriptions")
-    return generic.mutually_exclusive_ranges(s, "valid_from", "coalesce(valid_to, date'9999-12-31')", ["customer_id"], gaps="allowed",
+    return generic.mutually_exclusive_ranges(s, "valid_from", OPEN_END, ["customer_id"], gaps="allowed",
                                              zero_length_range_allowed=False)
 
 
@@ -147,8 +155,7 @@ def check_relationships_where(spark: SparkSession, source_dir: str) -> DataFrame
     """Stores of live orders that are missing among the stores opened by 2019."""
     return generic.relationships_where(table(spark, source_dir, "shop_orders"), "store_id",
                                        table(spark, source_dir, "stores"), "store_id",
-                                       from_condition="status <> 'cancelled'",
-                                       to_condition="opened_on <= DATE'2019-12-31'")
+                                       **LIVE_ORDERS_OPEN_STORES)
 
 
 def check_sequential_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,8 +177,6 @@ def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, source_dir: str, store_failures_as: str | None = None) -> DataFrame:
     """The orders suite: unique ids, known customers, sane dates, accepted
     statuses (a warning) and present customers (warn above 0, error above 100)."""
-    from tidemark.checks.suite import SuiteCheck, run_suite
-
     orders = table(spark, source_dir, "shop_orders")
     customers = table(spark, source_dir, "customers")
     checks = [
@@ -185,3 +190,39 @@ def check_suite(spark: SparkSession, source_dir: str, store_failures_as: str | N
         SuiteCheck("validate_not_null", orders, "not_null", "user_id", warn_if="> 0", error_if="> 100"),
     ]
     return run_suite(checks, store_failures_as)
+
+
+def source_audit(spark: SparkSession, source_dir: str, location: str | None = None, stop_build: bool = False) -> DataFrame:
+    """Audit the raw sources before the nightly build.
+
+    The report and all offending rows are stored at ``location``.  With ``stop_build``
+    an outcome ``error`` raises ``AuditFailed`` once they are.
+    """
+    source = lambda name: table(spark, source_dir, name)
+    payments, customers, subscriptions = source("payments"), source("customers"), source("subscriptions")
+    above_zero = dict(warn_if="> 0", error_if="> 0")
+    latest = first_row_per_group(customers, ["id"], ["_etl_loaded_at"], descending=True)
+    negative = lambda rows: marts.negative_payment_totals(staging.stg_payments(rows))
+    checks = [
+        SuiteCheck("validate_unique", payments, "unique", "id", **above_zero),
+        SuiteCheck("check_accepted_range", payments, generic.accepted_range, "amount", dict(min_value=0, max_value=1000000),
+                   where="status = 'success'", warn_if="> 0", error_if="> 100"),
+        SuiteCheck("check_mutually_exclusive_ranges", subscriptions, generic.mutually_exclusive_ranges, None,
+                   dict(lower_bound="valid_from", upper_bound=OPEN_END, partition_by=["customer_id"]), **above_zero),
+        SuiteCheck("check_equality", customers, generic.equality, None,
+                   dict(b=latest, compare_columns=["id", "first_name", "last_name", "email"]), failure_count=generic.equality_failures(), **above_zero),
+        SuiteCheck("negative_payment_totals", payments, negative, **above_zero),
+        SuiteCheck("validate_email_format", customers, "email_format", "email", severity="warn", **above_zero),
+        SuiteCheck("check_relationships_where", source("shop_orders"), generic.relationships_where, "store_id",
+                   dict(to=source("stores"), field="store_id", **LIVE_ORDERS_OPEN_STORES), severity="warn", **above_zero),
+        SuiteCheck("check_equal_rowcount", source("visits_web"), generic.equal_rowcount, None,
+                   dict(b=source("visits_app"), group_by=["customer_id"]), severity="warn", failure_column="diff_count", **above_zero),
+    ]
+    report = audit.run_audit(checks, location)
+    return (audit.require_passed(report) if stop_build else report).drop("error")
+
+
+def source_quarantine(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store clean and quarantined orders and payments apart, and list the quarantined with the rules that they break."""
+    sources = (table(spark, source_dir, name) for name in ("shop_orders", "payments", "customers"))
+    return quarantine.split_sources(*sources, location or new_run_dir(spark, "quarantine"))
