@@ -15,13 +15,13 @@ ODD_TEXTS = [None, "", " ", "\n\n \t a", "a<|endoftext|><|endoftext|> b", "it's
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    with open(vocabulary_path("json"), "rb") as file:
+    with open(vocabulary_path(), "rb") as file:
         return bpe.Vocabulary(file.read())
 
 
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(vocabulary_path("json"))
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def test_ids_equal_those_of_the_library(vocabulary, library):
@@ -49,7 +49,7 @@ def test_merge_takes_the_lowest_rank_first_and_then_the_leftmost():
 
 def test_columns_of_odd_texts_and_unknown_ids(spark, library):
     rows = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
-    path = vocabulary_path("json")
+    path = vocabulary_path()
     encoded = rows.select("doc_id", "text", bpe.encode(F.col("text"), path).alias("ids"))
     for row in encoded.withColumn("decoded", bpe.decode(F.col("ids"), path)).collect():
         assert row["ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids

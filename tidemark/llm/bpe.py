@@ -94,6 +94,11 @@ class Vocabulary(dict):
         self.string_ends = np.cumsum(self.string_lengths)
         self.splitter = ByteLevel(add_prefix_space=False)
 
+    def string(self, token: int) -> bytes:
+        """The bytes that a token stands for."""
+        end = self.string_ends[token]
+        return self.strings[end - self.string_lengths[token] : end].tobytes()
+
     def __missing__(self, word: str) -> tuple[int, ...]:
         found = merge([self.byte_ids[b] for b in word.encode()], self.merges)
         if len(word) <= _LONGEST_HELD:

@@ -19,13 +19,13 @@ from tidemark.llm.digests import digest_of_sorted
 from tidemark.sources.raw import read_table
 from tidemark.storage import checkpointed, new_run_dir
 
-#: Documents are tokenised with the vocabulary of this name in ``TOKENIZER_DIR``.
-VOCABULARY = "byte_bpe_50k"
+#: Documents are tokenised with the vocabulary of this file in ``TOKENIZER_DIR``.
+VOCABULARY = "byte_bpe_50k.json"
 
 
-def vocabulary_path(kind: str = "tiktoken") -> str:
-    """The vocabulary's file, as ranks (``tiktoken``) or with its merges (``json``), in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.{kind}")
+def vocabulary_path() -> str:
+    """The vocabulary's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and a digest of the text that they decode to."""
-    path = vocabulary_path("json")
+    path = vocabulary_path()
     encoded = read_table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
     joined = F.array_join(F.col("ids").cast("array<string>"), ",")
     return encoded.select(

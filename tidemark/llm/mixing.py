@@ -138,7 +138,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int
     target = targets([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))], most_repeats)
     plan = [(r["source"], r["size"], t, t / r["size"] if r["size"] else 0.0, -(-r["n"] // block_rows)) for r, t in zip(found, target)]
     plan = docs.sparkSession.createDataFrame(plan, "of string, source_size long, target double, ratio double, blocks long")
-    units = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).select(
+    units = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", "size", "source_size", "target", F.floor("ratio").alias("copies"), (F.col("ratio") - F.floor("ratio")).alias("chance"), "blocks"
     )
 

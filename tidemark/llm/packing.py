@@ -9,8 +9,8 @@ so that only the last sequence or so of a block is padded.
 
 from __future__ import annotations
 
-import base64
 import heapq
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,11 +20,10 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-#: How byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tidemark.llm.bpe import WORDS, Vocabulary, vocabulary
 
-#: One token wherever a text has it, with the id after those of the ranks.
-SPECIAL = "<|endoftext|>"
+#: Texts with so many blanks or line breaks in a row are more than ``tiktoken`` can split.
+_LONG_BLANK = re.compile(r"\s{10000}")
 
 #: Follows each document.
 END_ID = 0
@@ -33,9 +32,18 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
+def _encoding(file: bytes) -> tuple[Vocabulary, tiktoken.Encoding]:
+    """The vocabulary, and the same for ``tiktoken``, which is several times as fast."""
+    known = vocabulary(file)
+    ids = [*known.byte_ids, *(new for _, new in sorted(known.merges.values()))]
+    if sorted(known.byte_ids) != list(range(256)) or ids[256:] != list(range(256, len(ids))):
+        raise ValueError("the vocabulary's ids don't follow its merges")
+    return known, tiktoken.Encoding("byte_bpe", pat_str=WORDS.pattern, mergeable_ranks={known.string(i): i for i in ids}, special_tokens=known.added)
+
+
+def _ids(file: bytes, text: str) -> np.ndarray:
+    known, encoding = _encoding(file)
+    return known.encode(text) if _LONG_BLANK.search(text) else encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def attention_cost(tokens: int, model_width: int = 4096) -> float:
@@ -74,10 +82,10 @@ def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int,
     return pieces
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, block_tokens: int = 4_000_000) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, capacity: int = 1024, block_tokens: int = 4_000_000) -> DataFrame:
     """Token pieces of each document with their place in sequences of at most ``capacity`` tokens.
 
-    ``vocabulary`` is the path of a byte-level BPE rank file (``.tiktoken``),
+    ``path`` is that of a byte-level BPE vocabulary (see ``tidemark.llm.bpe``),
     read on the driver.  A document's tokens are its text's and a final id 0; a
     null text counts as empty.  ``ids`` holds a piece's tokens as little-endian
     32-bit integers.  Repeated rows and rows without an id are packed like others.
@@ -86,8 +94,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, block
     read, so nothing is shuffled and a task holds one block.  ``sequence_id``
     carries the number of the Spark partition in its upper half.
     """
-    with open(vocabulary, "rb") as file:
-        ranks = file.read()
+    with open(path, "rb") as opened:
+        file = opened.read()
 
     def place(ids: list, tokens: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         pieces = assign([len(t) for t in tokens], capacity)
@@ -104,11 +112,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, block
         return pa.RecordBatch.from_pydict(rows), first + max(sequence) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         sequence, ids, tokens, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                own = _ids(file, text.as_py() or "")
                 ids.append(doc_id.as_py())
                 tokens.append(np.append(own, END_ID).astype("<u4"))
                 held += len(tokens[-1])

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re._constants as syntax
 import re._parser as parser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -115,6 +115,33 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return by_document.select(F.col("doc_id").alias("of"), F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each long value of an array combined with all before it, for an associative function such as a sum.
+
+    Appending to an array copies it, so the array is worked through in blocks of about the
+    square root of its length.
+    """
+    longs = "array<long>"
+
+    def along(block: Column) -> Column:
+        add = lambda done, value: F.array_append(done, F.when(F.size(done) == 0, value).otherwise(combine(F.element_at(done, -1), value)))
+        return F.aggregate(block, F.array().cast(longs), add)
+
+    def joined(blocks: Column) -> Column:
+        ends = along(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return _let(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, i: F.transform(
+            block, lambda value: F.when(i == 0, value).otherwise(combine(F.get(ends, i - 1), value))))))
+
+    width = F.ceil(F.sqrt(F.size(values))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: along(F.slice(values, at, width)))
+    return F.when(F.size(values) == 0, F.array().cast(longs)).otherwise(_let(blocks, joined))
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Start, order, kind and end of each match, in characters; the end is exclusive.
 
@@ -123,18 +150,16 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """
     pattern = F.lit(rule.pattern)
     whole, measured = (F.regexp_extract_all(text, pattern, F.lit(group)) for group in (0, rule.measured))
-    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), whole.alias("whole"), measured.alias("measured"))
-    spans = "array<struct<start:long,order:int,kind:string,end:long>>"
+    lengths = lambda strings: F.transform(strings, lambda s: F.length(s).cast("long"))
+    found = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("before"), lengths(whole).alias("whole"), lengths(measured).alias("measured"))
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["before"])
-        end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.length(match["measured"]) >= max(1, rule.least)
-        return F.struct(end.alias("at"), F.when(long_enough, F.array_append(state["spans"], span)).otherwise(state["spans"]).cast(spans).alias("spans"))
+    def placed(matches: Column) -> Column:
+        ends = _running(F.transform(matches, lambda m: m["before"] + F.coalesce(m["whole"], F.lit(0))), lambda a, b: a + b)
+        span = lambda m, end: F.struct((end - m["whole"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+        return F.array_compact(F.zip_with(matches, ends, lambda m, end: F.when(m["measured"] >= max(1, rule.least), span(m, end))))
 
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(spans).alias("spans"))
-    return F.when(F.rlike(text, pattern), F.aggregate(found, none, add, lambda state: state["spans"])).otherwise(F.array().cast(spans))
+    none = F.array().cast("array<struct<start:long,order:int,kind:string,end:long>>")
+    return F.when(F.rlike(text, pattern), _let(found, placed)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -165,13 +190,29 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """The text with a mask in place of each stretch that secrets cover."""
+    """The text with a mask in place of each stretch that secrets cover.
+
+    What lies between is taken from blocks of the text, as finding a place in a long text means reading all before it.
+    """
+    size = 4096
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+    def masked(both: Column) -> Column:
+        blocks, secrets = both["blocks"], both["secrets"]
+        covered = _running(F.transform(secrets, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+
+        def clear(start: Column, end: Column) -> Column:
+            first = F.floor(start / size).cast("int")
+            across = F.slice(blocks, first + 1, F.ceil(end / size).cast("int") - first)
+            return F.when(end > start, F.substring(F.array_join(across, ""), (start % size + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+        def pieces(covered: Column) -> Column:
+            before = lambda i: F.coalesce(F.get(covered, i - 1), F.lit(0))
+            parts = F.transform(secrets, lambda s, i: F.when((i == 0) | (s["start"] >= before(i)), F.concat(clear(before(i), s["start"]), F.lit(mask))))
+            rest = clear(F.element_at(covered, -1), both["length"])
+            return F.concat(F.array_join(parts, ""), rest)
 
-    def cover(state: Column, secret: Column) -> Column:
-        clear = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(secret["start"] - state["at"], F.lit(0)).cast("int"))
-        new = F.when(secret["start"] >= state["at"], F.concat(state["out"], clear, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], secret["end"]).alias("at"), new.alias("out"))
+        return _let(covered, pieces)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, cover, rest)).otherwise(text)
+    parts = F.struct(blocks.alias("blocks"), secrets.alias("secrets"), F.length(text).cast("long").alias("length"))
+    return F.when(F.size(secrets) > 0, _let(parts, masked)).otherwise(text)
