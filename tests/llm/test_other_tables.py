@@ -153,3 +153,10 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, source).count() == 0
+
+
+def test_repeated_replies_count_their_links_once(spark):
+    # Made-up messages: the reply is stored twice.
+    rows = [(1, 0, "user", "Where is the ship?"), *[(1, 1, "user", "> Where is the ship?\nIn the harbour.")] * 2]
+    found = quotes.reply_order(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert [(r["turn"], r["n_quotes"], r["n_linked"]) for r in found] == [(0, 0, 0), (1, 1, 1), (1, 1, 1)]

@@ -84,7 +84,8 @@ def reply_order(messages: DataFrame) -> DataFrame:
     ``turn`` are threads of their own.  Repeated rows stay repeated.
     """
     said = checkpointed(messages.select("conv_id", "turn", "role", parsed(F.col("text")).alias("p")).select("conv_id", "turn", "role", "p.*"))
-    each = said.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode("passages").alias("p"))
+    once = said.where("conv_id is not null and turn is not null").select("conv_id", "turn", "passages").distinct()  # repeated rows quote once
+    each = once.select("conv_id", "turn", F.explode("passages").alias("p"))
     parts = each.select("conv_id", "turn", "p.level", F.col("p.hashes")[0].alias("hash"), F.explode("p.hashes").alias("part"))
     first = parts.where("level = 0").groupBy("conv_id", "part").agg(F.min("turn").alias("said"), F.min(F.expr("if(part = hash, turn, null)")).alias("said_whole"))
     quoted = parts.where("level > 0").groupBy("conv_id", "turn", "level", "hash", "part").agg(F.count("*").alias("n"))
