@@ -11,6 +11,7 @@ from tidemark.jobs import reference_sql, streams
 from tidemark.storage import new_run_dir
 from tidemark.streaming import payments, visits
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
+from tidemark.streaming.state import StreamTables
 
 
 def _split(src_file: str, n_parts: int, order_by: str) -> str:
@@ -103,7 +104,7 @@ def test_hourly_counts_over_many_batches(spark, scale):
     src = data_dir(scale)
     feed = _split(f"{src}/visits_web.parquet", 4, "_loaded_at")
     run = new_run_dir(spark, "test-hourly")
-    stream = visits.dedupe_visits(parquet_stream(spark, feed, max_files_per_trigger=1))
+    stream = parquet_stream(spark, feed, max_files_per_trigger=1)
     writer = (stream.writeStream
               .foreachBatch(lambda df, b: visits.count_hourly_batch(f"{run}/hourly", df, b))
               .option("checkpointLocation", f"{run}/ck"))
@@ -111,13 +112,28 @@ def test_hourly_counts_over_many_batches(spark, scale):
     assert_matches_sql(visits.hourly_table(spark, f"{run}/hourly"), reference_sql("visits_hourly_stream"), src)
 
 
-def test_dedupe_restart_adds_nothing(spark):
+def test_stored_visits_stay_in_few_pieces(spark, monkeypatch):
+    """Many small batches, with re-deliveries, and a restart that finds nothing new."""
+    monkeypatch.setattr(visits, "MOST_PIECES", 2)
     src = data_dir("odd")
-    feed = _split(f"{src}/visits_web.parquet", 3, "_loaded_at")
+    feed = _split(f"{src}/visits_web.parquet", 5, "visit_id")
     run = new_run_dir(spark, "test-dedupe")
-    for _ in range(2):  # the second run restarts from the checkpoint and finds no new files
-        stream = visits.dedupe_visits(parquet_stream(spark, feed, max_files_per_trigger=1))
-        cols = [c for c in stream.columns if c != visits.EVENT_TIME]
-        run_until_caught_up(stream.select(*cols).writeStream.format("parquet")
-                            .option("path", f"{run}/table").option("checkpointLocation", f"{run}/ck"))
-    assert_matches_sql(spark.read.parquet(f"{run}/table"), reference_sql("visits_stream_dedupe"), src)
+    for _ in range(2):
+        stream = parquet_stream(spark, feed, max_files_per_trigger=1)
+        run_until_caught_up(stream.writeStream.foreachBatch(lambda df, b: visits.store_batch(f"{run}/table", df, b))
+                            .option("checkpointLocation", f"{run}/ck"))
+    tables = StreamTables(spark, f"{run}/table")
+    weeks = [piece.split(".")[0] for piece in tables.partitions("visits")]
+    assert max(map(weeks.count, weeks)) <= 2
+    assert_matches_sql(tables.read("visits"), reference_sql("visits_stream_dedupe"), src)
+
+
+def test_full_payment_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(payments, "ROWS_PER_BUCKET", 100)
+    src = data_dir("odd")
+    feed = _split(f"{src}/payments.parquet", 3, "_batched_at")
+    state = payments.PaymentState(spark, new_run_dir(spark, "test-pay-split"), buckets=2)
+    for i, name in enumerate(sorted(os.listdir(feed))):
+        state.apply(spark.read.parquet(os.path.join(feed, name)), i)
+    assert state.buckets == 16 and state.applied() == 2
+    assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)

@@ -20,17 +20,6 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_utc(ts: str | Column) -> Column:
-    """The instant at which a clock in UTC shows a ``timestamp_ntz`` value, to the second.
-
-    For event times of streams, whose windows follow UTC hours: it depends on no
-    session time zone.
-    """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    days = F.unix_date(F.to_date(c)).cast("bigint")
-    return F.timestamp_seconds(days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
-
-
 def hour_start(ts: str | Column) -> Column:
     """Start of the hour of a ``timestamp_ntz`` value, from its wall-clock fields.
 

@@ -20,24 +20,23 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import first_row_per_group
 from tidemark.plans.marts import MONEY, SUCCESS
-from tidemark.storage import checkpointed, read_text, write_text
+from tidemark.storage import checkpointed
 from tidemark.streaming.state import StreamTables
 
 LATEST_COLUMNS = ["id", "orderid", "status", "amount", "_batched_at"]
-# Buckets of the state tables when none are given; a batch rewrites only the buckets it touches.
+# Buckets of the state tables at first, if none are given; a batch rewrites only the buckets it touches.
 DEFAULT_BUCKETS = 64
-# Rows per bucket aimed at when the bucket count is sized from the data.
+# Rows per bucket aimed at; once the buckets of a batch hold twice as many, all are split.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def buckets_for(rows: int) -> int:
     """Bucket count for a state of about ``rows`` rows."""
-    return max(1, min(MAX_BUCKETS, -(-int(rows) // ROWS_PER_BUCKET)))
+    return max(1, -(-int(rows) // ROWS_PER_BUCKET))
 
 
 def _bucket(column: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+    return F.concat(F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
 
 def order_totals(latest: DataFrame) -> DataFrame:
@@ -57,13 +56,23 @@ class PaymentState(StreamTables):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         super().__init__(spark, root)
-        # The bucket count is fixed when the state is created and kept with it.
-        stored = read_text(spark, f"{self.root}/_buckets")
-        if stored:
-            self.buckets = int(stored)
-        else:
-            self.buckets = buckets or DEFAULT_BUCKETS
-            write_text(spark, f"{self.root}/_buckets", str(self.buckets))
+        self._first_buckets = buckets or DEFAULT_BUCKETS
+
+    @property
+    def buckets(self) -> int:
+        """How many buckets each table has now."""
+        stored = self.partitions("latest")
+        return int(stored[0].split("-")[-1]) if stored else self._first_buckets
+
+    def _split_full_buckets(self, batch_id: int, written: dict[str, str]) -> None:
+        """Double the buckets once those just written hold too much.  Readers switch in one commit."""
+        if self.spark.read.parquet(*written.values()).count() <= 2 * ROWS_PER_BUCKET * len(written):
+            return
+        buckets, changed = 2 * self.buckets, {}
+        for table, key in (("latest", "id"), ("totals", "orderid")):
+            stored = self.read(table)
+            changed[table] = dict.fromkeys(self.partitions(table)) | ({} if stored is None else self.write(table, stored.withColumn("bucket", _bucket(key, buckets)), "bucket"))
+        self.commit(batch_id, changed)
 
     def totals(self) -> DataFrame:
         """The per-order table: ``(orderid, success_amount, n_payments)``."""
@@ -79,15 +88,15 @@ class PaymentState(StreamTables):
 
     def _touched(self, table: str, rows: DataFrame) -> DataFrame | None:
         """The stored rows of the buckets that ``rows`` fall into."""
-        buckets = [str(r["bucket"]) for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` values
-        return self.read(table, buckets)
+        return self.read(table, [r["bucket"] for r in rows.select("bucket").distinct().collect()])  # at most as many as buckets
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch at or below the last committed one is skipped."""
         if batch_id <= self.applied():
             return
+        buckets = self.buckets
         incoming = first_row_per_group(batch.select(*LATEST_COLUMNS), ["id"], ["_batched_at"], descending=True)
-        incoming = checkpointed(incoming.withColumn("bucket", _bucket("id", self.buckets)))
+        incoming = checkpointed(incoming.withColumn("bucket", _bucket("id", buckets)))
         if incoming.isEmpty():
             self.commit(batch_id, {})
             return
@@ -99,7 +108,7 @@ class PaymentState(StreamTables):
         # Read by the row write and by both sides of the contributions.
         changed = checkpointed(incoming.join(old, "id", "left").where(
             F.col("old_at").isNull() | (F.col("_batched_at") > F.col("old_at"))))
-        kept = stored.join(changed.select("id"), "id", "left_anti").withColumn("bucket", _bucket("id", self.buckets))
+        kept = stored.join(changed.select("id"), "id", "left_anti").withColumn("bucket", _bucket("id", buckets))
         latest = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket"))
 
         def contribution(order, status, amount, sign):
@@ -112,8 +121,10 @@ class PaymentState(StreamTables):
         sums = [F.sum(c).alias(c) for c in ("n_payments", "n_amount", "sum_cents")]
         deltas = contribution("orderid", "status", "amount", 1).unionByName(
             contribution("old_orderid", "old_status", "old_amount", -1)).groupBy("orderid").agg(*sums)
-        deltas = checkpointed(deltas.withColumn("bucket", _bucket("orderid", self.buckets)))
+        deltas = checkpointed(deltas.withColumn("bucket", _bucket("orderid", buckets)))
         current = self._touched("totals", deltas)
         totals = deltas.drop("bucket") if current is None else current.unionByName(deltas.drop("bucket"))
-        totals = totals.groupBy("orderid").agg(*sums).withColumn("bucket", _bucket("orderid", self.buckets))
-        self.commit(batch_id, {"latest": self.write("latest", latest, "bucket"), "totals": self.write("totals", totals, "bucket")})
+        totals = totals.groupBy("orderid").agg(*sums).withColumn("bucket", _bucket("orderid", buckets))
+        written = {"latest": self.write("latest", latest, "bucket"), "totals": self.write("totals", totals, "bucket")}
+        self.commit(batch_id, written)
+        self._split_full_buckets(batch_id, written["latest"])

@@ -24,10 +24,10 @@ class StreamTables:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _committed(self) -> dict:
-        batches = [int(name) for name in list_subdirs(self.spark, f"{self.root}/commits")]
-        for batch in sorted(batches, reverse=True):
-            if path_exists(self.spark, f"{self.root}/commits/{batch}/_SUCCESS"):
-                return {"batch": batch, "tables": json.loads(read_text(self.spark, f"{self.root}/commits/{batch}/tables"))}
+        commits = [int(name) for name in list_subdirs(self.spark, f"{self.root}/commits")]
+        for number in sorted(commits, reverse=True):
+            if path_exists(self.spark, f"{self.root}/commits/{number}/_SUCCESS"):
+                return json.loads(read_text(self.spark, f"{self.root}/commits/{number}/state"))
         return {"batch": -1, "tables": {}}
 
     def applied(self) -> int:
@@ -53,9 +53,14 @@ class StreamTables:
         rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in list_subdirs(self.spark, folder) if "=" in name}
 
-    def commit(self, batch_id: int, changed: dict[str, dict[str, str]]) -> None:
-        """Switch readers to the new partitions of all tables."""
+    def commit(self, batch_id: int, changed: dict[str, dict[str, str | None]]) -> None:
+        """Switch readers to the new partitions of all tables; a place of None drops a partition.
+
+        A batch may be followed by more commits of the same id, which only move its rows.
+        """
         tables = self._committed()["tables"]
         merged = {name: tables.get(name, {}) | changed.get(name, {}) for name in tables.keys() | changed.keys()}
-        write_text(self.spark, f"{self.root}/commits/{batch_id}/tables", json.dumps(merged))
-        write_text(self.spark, f"{self.root}/commits/{batch_id}/_SUCCESS", "")
+        kept = {name: {value: place for value, place in places.items() if place} for name, places in merged.items()}
+        number = max(map(int, list_subdirs(self.spark, f"{self.root}/commits")), default=-1) + 1
+        write_text(self.spark, f"{self.root}/commits/{number}/state", json.dumps({"batch": batch_id, "tables": kept}))
+        write_text(self.spark, f"{self.root}/commits/{number}/_SUCCESS", "")

@@ -1,10 +1,7 @@
 """Page-view streams: de-duplication and hourly counts per host.
 
-Stored visits tell which of a batch are new, so files may come in any order.
-
-Event time is ``visited_at``.  Watermarks need an instant type, so a
-``timestamp`` copy of the wall-clock ``timestamp_ntz`` column, read as UTC, drives the
-watermark while outputs keep the original type.
+Stored visits tell which of a batch are new, so files may come in any order and no
+visit comes too late.
 """
 
 from __future__ import annotations
@@ -12,25 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import as_utc, hour_start
+from tidemark.functions.time import hour_start
 from tidemark.functions.web import url_host
 from tidemark.storage import checkpointed
 from tidemark.streaming.state import StreamTables
 
-EVENT_TIME = "__event_time"
-
-
-def dedupe_visits(stream: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """One row per ``visit_id``: re-deliveries within the lateness allowance are dropped.
-
-    State per visit id is evicted once the watermark passes its event time
-    plus the allowance, so state stays bounded by the allowance window.
-    """
-    return (
-        stream.withColumn(EVENT_TIME, as_utc("visited_at"))
-        .withWatermark(EVENT_TIME, lateness)
-        .dropDuplicatesWithinWatermark(["visit_id"])
-    )
+# Pieces of a week's visits, one a batch, above which they are merged.
+MOST_PIECES = 16
 
 
 def _week(time: str) -> Column:
@@ -52,11 +37,24 @@ def _write_new(tables: StreamTables, batch: DataFrame, batch_id: int) -> dict[st
     return tables.write("visits", new.withColumn("__part", F.concat(_week("visited_at"), F.lit(f".{batch_id}"))), "__part")
 
 
+def _merge_pieces(tables: StreamTables) -> None:
+    """Write the visits of weeks that lie in many pieces as one piece a week."""
+    weeks: dict[str, list[str]] = {}
+    for piece in tables.partitions("visits"):
+        weeks.setdefault(piece.split(".")[0], []).append(piece)
+    many = [piece for pieces in weeks.values() if len(pieces) > MOST_PIECES for piece in pieces]
+    if many:
+        batch = tables.applied()
+        merged = tables.read("visits", many).withColumn("__part", F.concat(_week("visited_at"), F.lit(f".to{batch}")))
+        tables.commit(batch, {"visits": dict.fromkeys(many) | tables.write("visits", merged, "__part")})
+
+
 def store_batch(path: str, batch: DataFrame, batch_id: int) -> None:
     """Append a batch's new visits to the table under ``path``; a committed batch is skipped when it is replayed."""
     tables = StreamTables(batch.sparkSession, path)
     if batch_id > tables.applied():
         tables.commit(batch_id, {"visits": _write_new(tables, batch, batch_id)})
+        _merge_pieces(tables)
 
 
 def count_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
@@ -89,6 +87,7 @@ def count_hourly_batch(path: str, batch: DataFrame, batch_id: int) -> None:
     counts = batch.sparkSession.read.parquet(*visitors.values()).groupBy("window_start", "host").agg(
         F.sum("views").alias("views"), F.count("customer_id").alias("visitors"))
     tables.commit(batch_id, {"visits": visits, "visitors": visitors, "hourly": tables.write("hourly", counts.withColumn("week", week), "week")})
+    _merge_pieces(tables)
 
 
 def hourly_table(spark, path: str) -> DataFrame:
