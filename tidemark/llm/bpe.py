@@ -157,7 +157,7 @@ def encode(text: Column, path: str) -> Column:
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
 
-    return encoded(text)
+    return encoded.asNondeterministic()(text)  # else Spark encodes again wherever the ids are used
 
 
 def decode(ids: Column, path: str) -> Column:
