@@ -1,5 +1,6 @@
 """Streams fed several files, one per micro-batch, against their SQL over the whole table."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,8 @@ import pytest
 from tests.helpers import assert_matches_sql, data_dir
 from tidemark.jobs import reference_sql, streams
 from tidemark.storage import new_run_dir
-from tidemark.streaming import payments, visits
+from tidemark.streaming import overdue, payments, visits
+from tidemark.streaming import state as state_tables
 from tidemark.streaming.source import parquet_stream, run_until_caught_up
 from tidemark.streaming.state import StreamTables
 
@@ -70,7 +72,7 @@ def test_payments_batch_stopped_after_a_write_runs_again(spark, monkeypatch, wri
     assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
 
 
-@pytest.mark.parametrize("job", [streams.payments_stream_upsert, streams.visits_hourly_stream, streams.visits_stream_dedupe])
+@pytest.mark.parametrize("job", [streams.payments_stream_upsert, streams.overdue_orders_stream, streams.visits_hourly_stream, streams.visits_stream_dedupe])
 def test_a_stream_job_goes_on_in_its_location(spark, job):
     src, location = data_dir("sf0.001"), new_run_dir(spark, "test-location")
     for _ in range(2):  # the second run finds nothing new
@@ -129,7 +131,7 @@ def test_stored_visits_stay_in_few_pieces(spark, monkeypatch):
 
 
 def test_full_payment_buckets_are_split(spark, monkeypatch):
-    monkeypatch.setattr(payments, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(state_tables, "ROWS_PER_BUCKET", 100)
     src = data_dir("odd")
     feed = _split(f"{src}/payments.parquet", 3, "_batched_at")
     state = payments.PaymentState(spark, new_run_dir(spark, "test-pay-split"), buckets=2)
@@ -137,3 +139,35 @@ def test_full_payment_buckets_are_split(spark, monkeypatch):
         state.apply(spark.read.parquet(os.path.join(feed, name)), i)
     assert state.buckets == 16 and state.applied() == 2
     assert_matches_sql(state.totals(), reference_sql("payments_stream_upsert"), src)
+
+
+def test_overdue_orders_whatever_arrives_first(spark, monkeypatch):
+    """Small batches of both tables, the latest first, with buckets split, replayed batches and rows sent again."""
+    monkeypatch.setattr(state_tables, "ROWS_PER_BUCKET", 200)
+    src = data_dir("odd")
+    feeds = [_split(f"{src}/{table}.parquet", 3, time) for table, time in (("shop_orders", "_etl_loaded_at"), ("payments", "_batched_at"))]
+    parts = [[spark.read.parquet(os.path.join(feed, name)) for name in sorted(os.listdir(feed), reverse=True)] for feed in feeds]
+    state = overdue.OverdueOrders(spark, new_run_dir(spark, "test-overdue"), buckets=2)
+    batches = [overdue.joint_feed(orders.limit(0) if i % 2 else orders, paid if i % 2 else paid.limit(0))
+               for orders, paid in zip(*parts) for i in (0, 1)]
+    for i, batch in enumerate([*batches, batches[0], batches[-1]]):
+        state.apply(batch, i)
+        state.apply(batch, i)
+    assert state.buckets > 2
+    assert_matches_sql(state.overdue(), reference_sql("overdue_orders_stream"), src)
+
+
+def test_a_late_delivery_of_a_payment_in_time_clears_its_order(spark):
+    at = lambda day, hour=0: dt.datetime(2020, 1, day, hour)
+    orders = spark.createDataFrame([(1, 7, at(1).date(), at(1)), (2, 8, at(1).date(), at(1)), (3, 9, None, at(1))],
+                                   "id bigint, user_id bigint, order_date date, _etl_loaded_at timestamp_ntz")
+    payment = lambda *rows: spark.createDataFrame(list(rows), "id string, orderid bigint, status string, created timestamp_ntz, _batched_at timestamp_ntz")
+    state = overdue.OverdueOrders(spark, new_run_dir(spark, "test-late"), buckets=2)
+    listed = lambda: sorted((r["order_id"], r["paid_at"], r["failed_attempts"]) for r in state.overdue().collect())
+    state.apply(overdue.joint_feed(orders, payment(("a", 1, "fail", at(1), at(1)), ("b", 2, "success", at(3), at(3)))), 0)
+    assert listed() == [(1, None, 1), (2, at(3), 0)]
+    state.apply(overdue.joint_feed(orders.limit(0), payment(("c", 1, "success", at(2, 23), at(9)))), 1)
+    assert listed() == [(2, at(3), 0)]
+    # The payment turns out to belong to the other order.
+    state.apply(overdue.joint_feed(orders.limit(0), payment(("c", 2, "success", at(2, 23), at(10)))), 2)
+    assert listed() == [(1, None, 1)]

@@ -18,25 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import first_row_per_group
 from tidemark.plans.marts import MONEY, SUCCESS
 from tidemark.storage import checkpointed
-from tidemark.streaming.state import StreamTables
+from tidemark.streaming.state import KeyedStreamTables
 
 LATEST_COLUMNS = ["id", "orderid", "status", "amount", "_batched_at"]
-# Buckets of the state tables at first, if none are given; a batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-# Rows per bucket aimed at; once the buckets of a batch hold twice as many, all are split.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def buckets_for(rows: int) -> int:
-    """Bucket count for a state of about ``rows`` rows."""
-    return max(1, -(-int(rows) // ROWS_PER_BUCKET))
-
-
-def _bucket(column: str, buckets: int):
-    return F.concat(F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+SUMS = ["n_payments", "n_amount", "sum_cents"]
 
 
 def order_totals(latest: DataFrame) -> DataFrame:
@@ -51,28 +38,19 @@ def order_totals(latest: DataFrame) -> DataFrame:
     )
 
 
-class PaymentState(StreamTables):
+def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """What payments add to their orders' totals, or take away if ``sign`` is -1."""
+    return versions.where((F.col("status") == F.lit(SUCCESS)) & F.col("orderid").isNotNull()).select(
+        "orderid", F.lit(sign).cast("bigint").alias("n_payments"),
+        (F.col("amount").isNotNull().cast("bigint") * F.lit(sign)).alias("n_amount"),
+        (F.coalesce(F.col("amount"), F.lit(0)) * F.lit(sign)).alias("sum_cents"))
+
+
+class PaymentState(KeyedStreamTables):
     """The bucketed state of the payments stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        super().__init__(spark, root)
-        self._first_buckets = buckets or DEFAULT_BUCKETS
-
-    @property
-    def buckets(self) -> int:
-        """How many buckets each table has now."""
-        stored = self.partitions("latest")
-        return int(stored[0].split("-")[-1]) if stored else self._first_buckets
-
-    def _split_full_buckets(self, batch_id: int, written: dict[str, str]) -> None:
-        """Double the buckets once those just written hold too much.  Readers switch in one commit."""
-        if self.spark.read.parquet(*written.values()).count() <= 2 * ROWS_PER_BUCKET * len(written):
-            return
-        buckets, changed = 2 * self.buckets, {}
-        for table, key in (("latest", "id"), ("totals", "orderid")):
-            stored = self.read(table)
-            changed[table] = dict.fromkeys(self.partitions(table)) | ({} if stored is None else self.write(table, stored.withColumn("bucket", _bucket(key, buckets)), "bucket"))
-        self.commit(batch_id, changed)
+        super().__init__(spark, root, {"latest": "id", "totals": "orderid"}, buckets)
 
     def totals(self) -> DataFrame:
         """The per-order table: ``(orderid, success_amount, n_payments)``."""
@@ -86,45 +64,19 @@ class PaymentState(StreamTables):
             F.col("n_payments").cast("bigint").alias("n_payments"),
         )
 
-    def _touched(self, table: str, rows: DataFrame) -> DataFrame | None:
-        """The stored rows of the buckets that ``rows`` fall into."""
-        return self.read(table, [r["bucket"] for r in rows.select("bucket").distinct().collect()])  # at most as many as buckets
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; a batch at or below the last committed one is skipped."""
         if batch_id <= self.applied():
             return
-        buckets = self.buckets
-        incoming = first_row_per_group(batch.select(*LATEST_COLUMNS), ["id"], ["_batched_at"], descending=True)
-        incoming = checkpointed(incoming.withColumn("bucket", _bucket("id", buckets)))
-        if incoming.isEmpty():
-            self.commit(batch_id, {})
-            return
-        stored = self._touched("latest", incoming)
-        if stored is None:
-            stored = incoming.drop("bucket").limit(0)
-        old = stored.select("id", F.col("_batched_at").alias("old_at"), F.col("orderid").alias("old_orderid"),
-                            F.col("status").alias("old_status"), F.col("amount").alias("old_amount"))
-        # Read by the row write and by both sides of the contributions.
-        changed = checkpointed(incoming.join(old, "id", "left").where(
-            F.col("old_at").isNull() | (F.col("_batched_at") > F.col("old_at"))))
-        kept = stored.join(changed.select("id"), "id", "left_anti").withColumn("bucket", _bucket("id", buckets))
-        latest = kept.unionByName(changed.select(*LATEST_COLUMNS, "bucket"))
-
-        def contribution(order, status, amount, sign):
-            ok = (F.col(status) == F.lit(SUCCESS)) & F.col(order).isNotNull()
-            return changed.where(ok).select(
-                F.col(order).alias("orderid"), F.lit(sign).cast("bigint").alias("n_payments"),
-                (F.col(amount).isNotNull().cast("bigint") * F.lit(sign)).alias("n_amount"),
-                (F.coalesce(F.col(amount), F.lit(0)) * F.lit(sign)).alias("sum_cents"))
-
-        sums = [F.sum(c).alias(c) for c in ("n_payments", "n_amount", "sum_cents")]
-        deltas = contribution("orderid", "status", "amount", 1).unionByName(
-            contribution("old_orderid", "old_status", "old_amount", -1)).groupBy("orderid").agg(*sums)
-        deltas = checkpointed(deltas.withColumn("bucket", _bucket("orderid", buckets)))
-        current = self._touched("totals", deltas)
-        totals = deltas.drop("bucket") if current is None else current.unionByName(deltas.drop("bucket"))
-        totals = totals.groupBy("orderid").agg(*sums).withColumn("bucket", _bucket("orderid", buckets))
-        written = {"latest": self.write("latest", latest, "bucket"), "totals": self.write("totals", totals, "bucket")}
+        changed, latest = self.newer("latest", batch.select(*LATEST_COLUMNS), "_batched_at")
+        sums = [F.sum(c).alias(c) for c in SUMS]
+        deltas = _contributions(changed, 1).unionByName(
+            _contributions(changed.where("old is not null").select("old.*"), -1)).groupBy("orderid").agg(*sums)
+        deltas = checkpointed(self.bucketed(deltas, "orderid"))
+        totals, stored = deltas.drop("bucket"), self.read("totals", self.touched(deltas))
+        if stored is not None:
+            totals = totals.unionByName(stored).groupBy("orderid").agg(*sums)
+        written = {"latest": self.write("latest", latest, "bucket"),
+                   "totals": self.write("totals", self.bucketed(totals, "orderid"), "bucket")}
         self.commit(batch_id, written)
-        self._split_full_buckets(batch_id, written["latest"])
+        self.split_full_buckets(batch_id, written)
