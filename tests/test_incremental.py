@@ -9,6 +9,7 @@ from tests.helpers import bag_diff, data_dir
 from tidemark.functions.time import ntz_literal
 from tidemark.jobs.marts import staged
 from tidemark.operators.incremental import RepeatedKeyError, merge_by_key
+from tidemark.plans import incremental
 from tidemark.plans.incremental import fct_orders_as_of, refresh_fct_orders, replay_fct_orders, replayed_days
 from tidemark.storage import VersionedTable, new_run_dir
 
@@ -63,6 +64,28 @@ def test_replay_stopped_before_the_last_write_goes_on(spark, monkeypatch):
     assert not bag_diff(got, expected)
 
 
+def test_replay_stopped_between_two_days_keeps_the_days_before(spark, monkeypatch):
+    src = data_dir("sf0.001")
+    _, orders, payments = staged(spark, src)
+    raw_orders, raw_payments = pd.read_parquet(f"{src}/shop_orders.parquet"), pd.read_parquet(f"{src}/payments.parquet")
+    target, commit, commits = VersionedTable(spark, new_run_dir(spark, "replay-days")), incremental.make_folder, []
+
+    def stop_at_tenth(session, path):
+        if len(commits) == 9:
+            raise InterruptedError
+        commits.append(commit(session, path))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "make_folder", stop_at_tenth)
+        replay_fct_orders(target, orders, payments)
+    loads = sorted(set(raw_orders["_etl_loaded_at"].dt.date))
+    assert replayed_days(target) == loads[:10]  # the first build and nine days
+    until = brute_replay(raw_orders[raw_orders["_etl_loaded_at"].dt.date <= loads[9]], raw_payments)
+    assert not bag_diff([tuple(r) for r in fct_orders_as_of(target, loads[9]).collect()], until)
+    got = [tuple(r) for r in replay_fct_orders(target, orders, payments).collect()]
+    assert not bag_diff(got, brute_replay(raw_orders, raw_payments)) and replayed_days(target) == loads
+
+
 def test_refresh_twice_changes_nothing(spark):
     src = data_dir("sf0.001")
     _, orders, payments = staged(spark, src)

@@ -14,9 +14,10 @@ order date loaded before ``L`` (or the starting target's mark), so an order
 row can only enter the change set of its own load day, and only if its date
 is past that mark.  That is a per-day maximum, a running maximum over one
 row per day, a join and the usual aggregates.  They are stored once, in order
-of days, and the whole table is written only as the last day leaves it.  Every
-earlier day's version stays readable: it is the table from before the replay
-merged with the changes up to that day.
+of days.  Then each day commits by a mark of its own, from which on its version
+can be read: the table from before the replay merged with the changes up to that
+day.  The whole table is written only as the last day leaves it.  A run that is
+stopped in between keeps the days that it has committed.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tidemark.operators.incremental import (
 )
 from tidemark.plans.marts import MONEY, SUCCESS, fct_orders_unsorted
 from tidemark.sources.bucketed import BucketedTable
-from tidemark.storage import VersionedTable, checkpointed
+from tidemark.storage import VersionedTable, checkpointed, list_subdirs, make_folder
 
 FACT_COLUMNS = ["order_date", "order_id", "customer_id", "amount"]
 FACT_KEY = ["order_id"]
@@ -155,10 +156,34 @@ def replay_changes(stg_orders: DataFrame, stg_payments: DataFrame, after: dt.dat
     return _with_amount(_groups(candidates), stg_payments), initial
 
 
-def _replays(target: VersionedTable) -> list[tuple[int, dict]]:
-    """Number and log of each version that a replay committed, oldest first."""
+def _unwritten(target: VersionedTable) -> dict | None:
+    """Log of a replay whose days have commits that the stored table doesn't include yet."""
+    version = target.current_version()
+    for name in list_subdirs(target.spark, f"{target.root}/_changes"):
+        folder = f"{target.root}/_changes/{name}"
+        days = sorted(list_subdirs(target.spark, f"{folder}/days")) if name.startswith(f"{version}-") else []
+        if days:
+            return {"days": days, "from": version, "changes": f"{folder}/rows"}
+    return None
+
+
+def _changed(target: VersionedTable, log: dict, day: str) -> DataFrame:
+    """The table from before a replay with its changes up to ``day``."""
+    changes = target.spark.read.parquet(log["changes"]).where(F.col("day") <= F.lit(day).cast("date"))
+    return apply_changes(target.read(log["from"]), changes)
+
+
+def _write_committed_days(target: VersionedTable) -> None:
+    log = _unwritten(target)
+    if log:
+        target.write(_changed(target, log, log["days"][-1]), tag=json.dumps(log))
+
+
+def _replays(target: VersionedTable) -> list[tuple[int | None, dict]]:
+    """Log of each replay, oldest first, with the number of the version that it wrote, if it came to that."""
     tags = ((version, target.tag(version)) for version in target.versions())
-    return [(version, json.loads(tag)) for version, tag in tags if tag]
+    last = _unwritten(target)
+    return [(version, json.loads(tag)) for version, tag in tags if tag] + ([(None, last)] if last else [])
 
 
 def replayed_days(target: VersionedTable) -> list[dt.date]:
@@ -169,11 +194,10 @@ def replayed_days(target: VersionedTable) -> list[dt.date]:
 def fct_orders_as_of(target: VersionedTable, day: dt.date) -> DataFrame:
     """The target as the replay of ``day`` committed it."""
     for version, log in _replays(target):
-        if day.isoformat() == log["days"][-1]:
+        if version and day.isoformat() == log["days"][-1]:
             return target.read(version)
         if day.isoformat() in log["days"]:
-            changes = target.spark.read.parquet(log["changes"]).where(F.col("day") <= F.lit(day))
-            return apply_changes(target.read(log["from"]), changes)
+            return _changed(target, log, day.isoformat())
     raise KeyError(f"{day} has not been replayed")
 
 
@@ -185,6 +209,7 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
     change set repeats an order stops the replay with the target of the day
     before; once the data are corrected, the next run goes on from there.
     """
+    _write_committed_days(target)  # of a run that was stopped
     tag = target.tag()
     done = dt.date.fromisoformat(json.loads(tag)["days"][-1]) if tag else None
     # Load days still to replay: one row per calendar day.
@@ -198,12 +223,12 @@ def replay_fct_orders(target: VersionedTable, stg_orders: DataFrame, stg_payment
     if initial is not None:
         target.write(initial.select(*FACT_COLUMNS), tag=json.dumps({"days": [days.pop(0).isoformat()]}))
 
-    folder = f"{target.root}/_changes/{uuid.uuid4().hex[:12]}"
-    changes.sortWithinPartitions("day").write.parquet(folder)
-    written = target.spark.read.schema(changes.schema).parquet(folder)
+    folder = f"{target.root}/_changes/{target.current_version()}-{uuid.uuid4().hex[:12]}"
+    changes.sortWithinPartitions("day").write.parquet(f"{folder}/rows")
+    written = target.spark.read.schema(changes.schema).parquet(f"{folder}/rows")
     stop_day = written.groupBy("day", "order_id").count().where(F.col("count") > 1).agg(F.min("day").alias("d")).first()["d"]
-    days = [d for d in days if stop_day is None or d < stop_day]
-    if days:
-        log = {"days": [d.isoformat() for d in days], "from": target.current_version(), "changes": folder}
-        target.write(apply_changes(target.read(), written.where(F.col("day") <= F.lit(days[-1]))), tag=json.dumps(log))
+    for day in days:
+        if stop_day is None or day < stop_day:
+            make_folder(target.spark, f"{folder}/days/{day}")
+    _write_committed_days(target)
     return target.read()

@@ -18,6 +18,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
@@ -68,8 +69,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 # --- Hadoop file system access (works for file:, hdfs:, s3a: ... paths) ---
 
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    # Named in full, as looking a class up package by package takes tens of milliseconds.
+    jpath = JavaClass("org.apache.hadoop.fs.Path", spark.sparkContext._gateway._gateway_client)(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, jpath
 
@@ -88,6 +89,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, the cheapest mark that a step is done."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (markers only; never table data)."""
     fs, jpath = _fs_and_path(spark, path)
