@@ -87,6 +87,14 @@ def test_sessions_go_on_over_buckets(spark, size):
     assert not bag_diff(_rows(found), [tuple(e) for e in expected])
 
 
+def test_tasks_of_sessions_do_not_grow_with_the_table(spark):
+    made = [(i % 2 * (i % 500), START + dt.timedelta(hours=i)) for i in range(6000)]  # made-up events, each a session; half are of one customer
+    df = spark.createDataFrame(made, "customer int, at timestamp_ntz")
+    found = periods.sessions(df, ["customer"], "at", 30, {"n": (F.count("*"), F.sum)}, rows_per_bucket=300)
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 6000 and max(tasks) <= 900
+
+
 def test_merged_periods_cover_the_same_days(spark):
     rng, day = random.Random(6), lambda n: None if n is None else dt.date(2018, 1, 1) + dt.timedelta(days=n)
     made = [(rng.randrange(9), rng.choice([None, *range(60)]), rng.choice([None, *range(60)])) for _ in range(60)] + [(20, 1, 5), (20, 5, 7), (20, 8, 8), (20, 9, 3)]

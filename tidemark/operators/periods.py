@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranges import order_bucket
+from tidemark.operators.ranges import even_buckets
+
+# Tasks for each bucket of events.  Their number follows the rows, so that a task's memory
+# doesn't grow with the table; left alone, Spark merges small shuffled rows into tasks of millions.
+_TASKS_PER_BUCKET = 4
 
 
 def sessions(events: DataFrame, by: list[str], time: str, gap_minutes: int, measures: dict[str, tuple[Column, Callable]],
@@ -22,22 +26,22 @@ def sessions(events: DataFrame, by: list[str], time: str, gap_minutes: int, meas
     the last session of a bucket can go on in another, so only these meet again.
     """
     events = events.where(F.col(time).isNotNull())
-    bucket, gap = order_bucket(events, [time], rows_per_bucket=rows_per_bucket), F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    (bucket, buckets), gap = even_buckets(events, [time], rows_per_bucket=rows_per_bucket), F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    spread = lambda rows, *keys: rows if bucket is None or not keys else rows.repartition(_TASKS_PER_BUCKET * buckets, *keys)
     starts = lambda start, end_before: F.when(end_before.isNull() | (start > end_before + gap), 1).otherwise(0)
-    keyed = events.withColumn("__bucket", F.lit(0) if bucket is None else bucket)
+    keyed = spread(events.withColumn("__bucket", F.lit(0) if bucket is None else bucket), *by, "__bucket")
     along = Window.partitionBy(*by, "__bucket").orderBy(time)
-    numbered = keyed.withColumn("__starts", starts(F.col(time), F.lag(time).over(along)))
+    numbered = keyed.withColumns({"__starts": starts(F.col(time), F.lag(time).over(along)), "__last": F.lead(F.lit(1)).over(along).isNull()})
     numbered = numbered.withColumn("__session", F.sum("__starts").over(along.rowsBetween(Window.unboundedPreceding, 0)))
     bounds = [F.min(time).alias("session_start"), F.max(time).alias("session_end")]
-    found = numbered.groupBy(*by, "__bucket", "__session").agg(*bounds, *(first.alias(name) for name, (first, _) in measures.items()))
+    found = numbered.groupBy(*by, "__bucket", "__session").agg(*bounds, F.max("__last").alias("__last"), *(first.alias(name) for name, (first, _) in measures.items()))
     columns = [*by, "session_start", "session_end", *measures]
     if bucket is None:
         return found.select(columns)
 
-    last = F.lead("__session").over(Window.partitionBy(*by, "__bucket").orderBy("__session")).isNull()
-    found = found.withColumn("__edge", last | (F.col("__session") == 1))
+    found = found.withColumn("__edge", F.col("__last") | (F.col("__session") == 1))
     over_buckets = Window.partitionBy(*by).orderBy("session_start", "session_end")
-    edges = found.where("__edge").withColumn("__starts", starts(F.col("session_start"), F.lag("session_end").over(over_buckets)))
+    edges = spread(found.where("__edge"), *by).withColumn("__starts", starts(F.col("session_start"), F.lag("session_end").over(over_buckets)))
     edges = edges.withColumn("__session", F.sum("__starts").over(over_buckets.rowsBetween(Window.unboundedPreceding, 0)))
     joined = edges.groupBy(*by, "__session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *(join(name).alias(name) for name, (_, join) in measures.items()))

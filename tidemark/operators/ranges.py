@@ -31,10 +31,15 @@ def order_bucket(df: DataFrame, order_by: list[str], nulls_last: bool = False, r
     None for a table of less than two buckets.  Counts ``df`` and reads a sample of the
     ordering columns, so costly inputs are better stored first.
     """
+    return even_buckets(df, order_by, nulls_last, rows_per_bucket)[0]
+
+
+def even_buckets(df: DataFrame, order_by: list[str], nulls_last: bool = False, rows_per_bucket: int | None = None) -> tuple[Column | None, int]:
+    """``order_bucket`` and how many buckets there are."""
     rows = df.count()
     buckets = min(MOST_BUCKETS, rows // (rows_per_bucket or ROWS_PER_BUCKET))
     if buckets < 2:
-        return None
+        return None, 1
     values = [value for c in order_by for value in ((F.col(c).isNull(), F.col(c)) if nulls_last else (F.col(c),))]
     key = F.struct(*(value.alias(f"k{i}") for i, value in enumerate(values)))
     sample = df.select(key.alias("key")).sample(min(1.0, _SAMPLED_PER_BUCKET * buckets / rows), seed=0)
@@ -44,4 +49,4 @@ def order_bucket(df: DataFrame, order_by: list[str], nulls_last: bool = False, r
     cuts = F.from_json(F.lit(found.first()["cuts"]), T.ArrayType(sample.schema["key"].dataType).simpleString(), _FORMATS)
     # A binary search for the number of cut points at or before the row.
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(buckets.bit_length()))))
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at)), buckets
