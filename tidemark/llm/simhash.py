Near duplicates (op5): hash word shingles in one pass

Symptom: Grouping near duplicates takes 307 CPU seconds a GB of documents, most of them in Python.
Evidence: On 0.51 GB, the stage that computes fingerprints takes 104 of about 165 task seconds. For every shingle it adds up word lengths, cuts a piece out of the joined text and runs the loop in Python code.
Fix: Shingles are joined and hashed by chained iterators, without a list of word positions, and bits are counted in 32-bit sums. Fingerprints stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 521 -> 486 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 12418 -> 4448 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 618 -> 168 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 400 -> 353 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -9,7 +9,7 @@ count, so no link is missed.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -38,14 +38,13 @@ def simhash(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    start = list(accumulate((len(w) + 1 for w in words), initial=0))
     width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(width))))
+    hashes = map(xxh64_intdigest, shingles, repeat(seed))
     ones, n = np.zeros(64, np.int64), len(words) - width + 1
-    for first in range(0, n, _HASHED_AT_ONCE):
-        last = min(n, first + _HASHED_AT_ONCE)
-        h = np.array([xxh64_intdigest(joined[a : b - 1], seed) for a, b in zip(start[first:last], start[first + width :])], "<u8")
-        ones += np.unpackbits(h.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    for _ in range(0, n, _HASHED_AT_ONCE):
+        h = np.fromiter(islice(hashes, _HASHED_AT_ONCE), "<u8")
+        ones += np.unpackbits(h.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
