Near duplicates (op5): find close fingerprints in a tile faster

Symptom: Comparing fingerprints takes 47 task seconds on 0.51 GB of documents, and this part grows with the square of their number.
Evidence: Timed by themselves, the exclusive-or, the bit count and the comparison take under half of the time; the rest goes into nonzero() on a two-dimensional array. Pairs within one tile were also compared twice.
Fix: Hits are looked up in the flattened array, and rows of a tile only meet those after them. Every pair is still compared exactly, and the groups are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 521 -> 486 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 12418 -> 4448 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 618 -> 168 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 400 -> 353 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -80,12 +80,15 @@ def link_tiles(left: np.ndarray, right: np.ndarray | None, radius: int) -> np.nd
     label = np.arange(len(left) + (0 if right is None else len(right)))
     step = max(1, _COMPARED_AT_ONCE // max(1, len(other)))
     for row in range(0, len(left), step):
-        near = np.bitwise_count(left[row : row + step, None] ^ other[None, :]) <= radius
-        a, b = np.nonzero(near)
+        first = row if right is None else 0  # within a tile, earlier rows have met these
+        near = np.bitwise_count(left[row : row + step, None] ^ other[None, first:]) <= radius
+        # Several times as fast as nonzero() on two dimensions.
+        a, b = np.divmod(np.flatnonzero(near), near.shape[1])
+        a, b = a + row, b + first
         if right is None:
-            a, b = a[a + row < b], b[a + row < b]
+            a, b = a[a < b], b[a < b]
         if len(a):
-            _merge(label, a + row, b + shift)
+            _merge(label, a, b + shift)
     return label
 
 
