@@ -57,6 +57,33 @@ def test_neighbours_are_found_among_many_near_copies(spark):
     assert len(hits[True]) > 50 and min(np.mean(hits[True]), np.mean(hits[False])) > 0.97
 
 
+def test_blocks_are_ranked_by_footrule_and_then_by_cosine():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(400, 12))
+    vectors[:120] = (vectors[0] + 1e-6 * rng.normal(size=(120, 12))) * rng.uniform(0.5, 2, (120, 1))  # equal up to noise and scale
+    vectors, ids = vectors.astype(np.float32), rng.permutation(400)
+    vectors[-1] *= np.float32(1e-12)
+    index = neighbours.Index(pivots=30, posted=9, share=0.1, least=20)
+    pivots = neighbours.spread_out(vectors, index.pivots)
+    places = [{p: at for at, p in enumerate(own)} for own in neighbours.nearest_pivots(vectors.astype(float), pivots, index.posted).tolist()]
+
+    def score(a, b):
+        return sum(index.posted - max(a[p], b[p]) for p in a.keys() & b.keys())
+
+    want = []
+    for query in range(0, 400, 9):
+        near = [score(places[query], other) for other in places]
+        cut = sorted(near, reverse=True)[40] - index.posted
+        exact = vectors.astype(float), vectors[query].astype(float)
+        cosine = (exact[0] * exact[1]).sum(axis=1) / (np.sqrt((exact[0] ** 2).sum(axis=1)) * np.sqrt((exact[1] ** 2).sum()))
+        found = sorted((-cosine[i], ids[i]) for i in range(400) if near[i] >= cut and i != query)
+        want += [(ids[query], i, -far) for far, i in found[:5]]
+    found = neighbours.search_block(vectors[::9], ids[::9], vectors, ids, pivots, 5, index)
+    assert list(found.itertuples(index=False, name=None)) == want
+    none = neighbours.search_block(vectors[:1], ids[:1], vectors[:1], ids[:1], pivots, 5, index)
+    assert none.empty and neighbours.search_block(vectors[:0], ids[:0], vectors, ids, pivots, 5, index).empty
+
+
 def test_repeated_vectors_take_one_place_each(spark):
     vectors = np.random.default_rng(4).normal(size=(40, 8)).tolist()
     table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors) for _ in range(7)], "vec_id long, embedding array<float>")

Nearest neighbours (op6): rank candidates with whole-array sums

Symptom: The search takes 1214 CPU seconds a GB of vectors, 1015 of them in Python, and this part grows with the square of their number.
Evidence: On 51,282 vectors, searching blocks takes 23 of about 27 task seconds. A query spends about 4 of its 10 ms on collecting 320,000 postings one by one, and 5 ms on exact cosines and sorting for 7,000 candidates of which 5 are returned.
Fix: Each pivot's file is an array of small weights, so a query adds up the files of its own pivots directly. Cosines in single precision leave out candidates that can't be among the nearest; the rest get exact cosines as before. Ids and scores stay the same to the last bit.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 196 -> 177 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4073 -> 1041 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 337 -> 77 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 0.6 GB of input CPU 163 -> 166 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -74,25 +74,35 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     lengths = np.sqrt((vectors * vectors).sum(axis=1))
 
     posted = nearest_pivots(vectors, pivots, index.posted)
-    by_pivot = np.argsort(posted.ravel(), kind="stable")
-    member, place = np.divmod(by_pivot, posted.shape[1])
-    bounds = np.searchsorted(posted.ravel()[by_pivot], np.arange(len(pivots) + 1))
-
-    found = []
+    # A pivot's file has a weight for each vector: ``posted`` less the pivot's place, or 0 where the vector lacks it.
+    by_place = (index.posted - np.arange(posted.shape[1])).astype(np.min_scalar_type(index.posted))[:, None]
+    files = np.zeros((len(pivots), len(ids)), by_place.dtype)
+    files[posted.T, np.arange(len(ids))] = by_place
+    asked = np.repeat(by_place, len(ids), axis=1)
+
+    unit = (vectors / lengths[:, None]).astype(np.float32)
+    slack = (unit.shape[1] + 8) * np.finfo(np.float32).eps  # more than two cosines in single precision are off by
+    found_ids, found_scores = [], []
     candidates = max(index.least, int(index.share * len(ids)))
     for query, own, near in zip(queries.astype(np.float64), query_ids, nearest_pivots(queries, pivots, index.posted)):
-        files = [slice(bounds[p], bounds[p + 1]) for p in near]
-        gain = np.concatenate([index.posted - np.maximum(place[f], at) for at, f in enumerate(files)])
-        # With place ``posted`` for a pivot that one of the two lacks, footrule = constant - 2 * gain.
-        score = np.bincount(np.concatenate([member[f] for f in files]), gain, len(ids))
+        # With place ``posted`` for a pivot that one of the two lacks, footrule = constant - 2 * score.
+        score = np.minimum(files[near], asked).sum(axis=0, dtype=np.int32)
         # Near copies differ by a few places, so one place for each posted pivot keeps such a group together.
         cut = -np.partition(-score, candidates)[candidates] - index.posted if len(ids) > candidates else 0
         at = np.flatnonzero((score >= cut) & (ids != own))
+        length = np.sqrt((query * query).sum())
+        if len(at) > k:
+            # Single precision tells which candidates can be among the k nearest.
+            rough = unit.take(at, axis=0) @ (query / length).astype(np.float32)
+            at = at[rough >= np.partition(rough, -k)[-k] - slack]
         products = [(vectors[part] * query).sum(axis=1) for part in np.array_split(at, len(at) // 4096 + 1)]
-        cosine = np.concatenate(products) / (lengths[at] * np.sqrt((query * query).sum()))
+        cosine = np.concatenate(products) / (lengths[at] * length)
         best = np.lexsort((ids[at], -cosine))[:k]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[at][best], "score": cosine[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found_ids.append(ids[at][best])
+        found_scores.append(cosine[best])
+    if not found_ids:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    return pd.DataFrame({"query_id": np.repeat(query_ids, [*map(len, found_ids)]), "vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)})
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, index: Index = Index()) -> DataFrame:
