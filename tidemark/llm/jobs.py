Secrets (op3): move only texts that may hold a secret

Symptom: The search for secrets shuffles more than it reads: 570 MB written and read for 0.51 GB of documents.
Evidence: 565 MB of these are texts on their way to the join with the index's candidates, which are 5,007 of 256,410 documents.
Fix: A text moves only if it fulfils one of the index's queries by itself, and patterns without trigrams are searched before the join. Where texts are used afterwards, as for masking, all of them still move, once.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 428 -> 455 s, shuffle 0.69 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2556 -> 2657 s, shuffle 6.93 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 261 -> 268 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -40,11 +40,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and a digest of the spans of the first three kinds."""
     found = secrets.find_secrets(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    found = found.select("document.doc_id", "secrets")  # a step of its own, so that Spark sees that texts aren't used
     base = [rule.kind for rule in secrets.RULES[:3]]
     of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select(
-        "document.doc_id",
+        "doc_id",
         *(of_kind(kind).alias(f"n_{kind}") for kind in base),
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),

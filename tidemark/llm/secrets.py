@@ -102,15 +102,20 @@ def postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     return lowered.select("doc_id", F.explode(present).alias("trigram"))
 
 
+def _fulfilled(query: Query, has: Callable[[str], Column]) -> Column:
+    """Whether a document fulfils a query, where ``has`` tells if it has a trigram."""
+    alternative = lambda trigrams: reduce(Column.__and__, map(has, sorted(trigrams)))
+    one_of = lambda group: reduce(Column.__or__, map(alternative, sorted(group, key=sorted)))
+    return reduce(Column.__and__, map(one_of, query))
+
+
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     """``doc_id`` and the ``kinds`` of rule whose query the document's postings fulfil.
 
     Postings are gathered by document, so a frequent trigram burdens no task.
     """
     has = lambda t: F.array_contains("trigrams", t)
-    alternative = lambda trigrams: reduce(Column.__and__, map(has, sorted(trigrams)))
-    one_of = lambda group: reduce(Column.__or__, map(alternative, sorted(group, key=sorted)))
-    kinds = [F.when(reduce(Column.__and__, map(one_of, query)), F.lit(kind)) for kind, query in queries.items()]
+    kinds = [F.when(_fulfilled(query, has), F.lit(kind)) for kind, query in queries.items()]
     by_document = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
     return by_document.select(F.col("doc_id").alias("of"), F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
@@ -168,25 +173,32 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     ``docs`` has ``doc_id`` and ``text``.  Secrets are structs of ``start``,
     ``order`` (of the rule), ``kind`` and ``end``, by start and then order; a null
     text has none.  Matches of one rule don't overlap, those of several may.
-    Repeated ids are searched for whatever one of their texts calls for.
-    Documents join the candidates by id, which moves the texts unless the table is
-    bucketed by it or Spark finds the candidates small.
+    Documents join the candidates by id.  Texts that fulfil a query by themselves move
+    along to be searched; the others move only if ``document.text`` is used later on.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
-    text = F.coalesce("document.text", F.lit(""))
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
+
+    def searched(text: str, by_index: bool) -> list[Column]:
+        spans = {order: _spans(F.coalesce(text, F.lit("")), rule, order) for order, rule in enumerate(rules) if (rule.kind in indexed) == by_index}
+        return [F.when(F.array_contains("kinds", rules[order].kind), found) if by_index else found for order, found in spans.items()]
+
+    rows = docs.select("doc_id", F.struct("*").alias("document"), F.array(*searched("text", False)).alias("spans"), F.lower("text").alias("lowered"))
     if indexed:
         trigrams = sorted({t for query in indexed.values() for group in query for way in group for t in way})
         found = candidates(postings(docs, trigrams), indexed)
-        rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
-    else:
-        rows = rows.withColumn("kinds", F.array().cast("array<string>"))
-    searched = [
-        F.when(F.array_contains("kinds", rule.kind), _spans(text, rule, order)) if rule.kind in indexed else _spans(text, rule, order)
-        for order, rule in enumerate(rules)
-    ]
-    return rows.select("document", F.array_sort(F.flatten(F.array_compact(F.array(*searched)))).alias("secrets"))
+        fulfils = reduce(Column.__or__, (_fulfilled(query, lambda t: F.contains("lowered", F.lit(t))) for query in indexed.values()))
+        left_out = F.when(F.col("fulfils"), None).otherwise(F.col("document.text"))
+        rows = (
+            rows.select("doc_id", "document", "spans", fulfils.alias("fulfils"))
+            .select("doc_id", "spans", F.col("document").withField("text", left_out).alias("document"), F.when(F.col("fulfils"), F.col("document.text")).alias("moved"))
+            .join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .select(
+                F.col("document").withField("text", F.coalesce("moved", "document.text")).alias("document"),
+                F.concat("spans", F.array_compact(F.array(*searched("moved", True)))).alias("spans"),
+            )
+        )
+    return rows.select("document", F.array_sort(F.flatten("spans")).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
